@@ -9,7 +9,7 @@ date becomes NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import (AMOUNT_TYPE, BATCH_REF_DIGITS, CARD_NUMBER_WIDTH, CARD_TYPES, MID_DIGITS, NAME_WIDTH,
@@ -62,26 +62,40 @@ def reject_reason(mid: Column, batch_ref_num: Column, batch_date: Column, trans_
             .when(amount(trans_amount).isNull(), F.lit("bad_amount")))
 
 
-def conformed_columns() -> list[Column]:
-    """Typed columns of a mapped record; all NULL when the record is rejected."""
-    reason = reject_reason(F.col("mid"), F.col("batch_ref_num"), F.col("batch_date"), F.col("trans_amount"))
-    ok = reason.isNull()
+def conform(mapped: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed columns of mapped records with their reject reason; all NULL when rejected.
 
-    def keep(c: Column, name: str) -> Column:
+    Values are parsed once in a first projection and judged in a second one,
+    so no parse is repeated per output column.
+    """
+    parsed = mapped.select(
+        "file_id", "record_no", *keep, "mid", "dba", "batch_ref_num", "trans_type", "trans_card_type",
+        "trans_card_num",
+        strict_date(F.col("batch_date")).alias("_batch_date"),
+        strict_date(F.col("trans_date")).alias("_trans_date"),
+        amount(F.col("trans_amount")).alias("_amount"))
+    reason = (F.when(~digits(F.col("mid"), MID_DIGITS), F.lit("bad_mid"))
+              .when(~digits(F.col("batch_ref_num"), BATCH_REF_DIGITS), F.lit("bad_batch_ref"))
+              .when(F.col("_batch_date").isNull(), F.lit("bad_batch_date"))
+              .when(F.col("_amount").isNull(), F.lit("bad_amount")))
+    judged = parsed.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
+
+    def value(c: Column, name: str) -> Column:
         return F.when(ok, c).alias(name)
 
-    return [
-        keep(F.col("mid"), "mid"),
-        keep(F.substring("dba", 1, NAME_WIDTH), "name"),
-        keep(F.col("batch_ref_num"), "batch_ref_num"),
-        keep(strict_date(F.col("batch_date")), "batch_date"),
-        keep(strict_date(F.col("trans_date")), "transaction_date"),
-        keep(enum_member(F.col("trans_type"), TRANSACTION_TYPES), "type"),
-        keep(enum_member(F.col("trans_card_type"), CARD_TYPES), "card_type"),
-        keep(F.substring("trans_card_num", 1, CARD_NUMBER_WIDTH), "card_number"),
-        keep(amount(F.col("trans_amount")), "amount"),
-        reason.alias("reason"),
-    ]
+    return judged.select(
+        "file_id", "record_no", *keep,
+        value(F.col("mid"), "mid"),
+        value(F.substring("dba", 1, NAME_WIDTH), "name"),
+        value(F.col("batch_ref_num"), "batch_ref_num"),
+        value(F.col("_batch_date"), "batch_date"),
+        value(F.col("_trans_date"), "transaction_date"),
+        value(enum_member(F.col("trans_type"), TRANSACTION_TYPES), "type"),
+        value(enum_member(F.col("trans_card_type"), CARD_TYPES), "card_type"),
+        value(F.substring("trans_card_num", 1, CARD_NUMBER_WIDTH), "card_number"),
+        value(F.col("_amount"), "amount"),
+        "reason")
 
 
 def batch_key(mid: Column, batch_ref_num: Column, batch_date: Column) -> Column:

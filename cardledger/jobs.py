@@ -110,14 +110,27 @@ def resolve_batch_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The transactions table after appending the backlog's loaded records (tagged by file)."""
+    """The transactions table after appending the backlog's loaded records, tagged by their file.
+
+    The new rows are written as a segment (partitioned by import id) of a
+    copy of the stored ledger, and the table is read back.
+    """
+    from .schema import LEDGER_SCHEMAS
+
     plan = _plan(spark, tables_dir)
-    stored_keys = plan.ledger.batches.select(F.col("id").alias("batch_id"), F.col("batch_id").alias("batch_key"))
-    stored = plan.ledger.transactions.join(stored_keys, "batch_id", "left").select(
+    numbered = ip.NumberedImport(plan)
+    store = _seeded_store(spark, tables_dir, "append")
+    base = store.state()
+    segments = {k: list(v) for k, v in base.segments.items()}
+    segments["merchants"].append(store.write_segment("merchants", numbered.merchants))
+    segments["batches"].append(store.write_segment("batches", numbered.batches.drop("ext_merchant_id")))
+    tx = numbered.transactions().select(*LEDGER_SCHEMAS["transactions"].fieldNames())
+    segments["transactions"].append(store.write_segment("transactions", tx))
+    store.commit(base, segments=segments)
+    ledger = store.read()
+    keys = ledger.batches.select(F.col("id").alias("batch_id"), F.col("batch_id").alias("batch_key"))
+    return ledger.transactions.join(keys, "batch_id", "left").select(
         "batch_key", "transaction_date", "type", "card_type", "card_number", "amount", "import_id")
-    new = plan.loaded_records.select("batch_key", "transaction_date", "type", "card_type", "card_number",
-                                     "amount", F.col("file_id").alias("import_id"))
-    return stored.unionByName(new)
 
 
 def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,3 +257,109 @@ def approx_top_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_merchants_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distinct_merchants_per_day(read_ledger(spark, tables_dir))
+
+
+# ------------------------------------------------- jobs that write a ledger
+# These seed a fresh store under the session's work folder from the given
+# ledger tables, run the change there and read the result back.
+
+def _seeded_store(spark: SparkSession, tables_dir: str, name: str):
+    from .plans.ingest import create_ledger
+    from .session import scratch_path
+    from .sources.ledger_store import LedgerStore
+
+    store = LedgerStore(spark, scratch_path(spark, name))
+    create_ledger(store, read_ledger(spark, tables_dir))
+    return store
+
+
+def create_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the ledger tables in a new store, seeded from the given ledger; a second call changes nothing."""
+    from .plans.ingest import create_ledger as create
+    from .sources.ledger_store import LedgerStore
+
+    store = _seeded_store(spark, tables_dir, "ledger")
+    again = LedgerStore(spark.newSession(), store.root)
+    return create(again, read_ledger(spark, tables_dir)).select("table_name", "row_count")
+
+
+def import_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of importing each received file by itself onto the stored ledger (nothing is written)."""
+    plan = _plan(spark, tables_dir, ip.ALONE)
+    ids = ip.file_import_ids(plan.headers, "0" * 14)
+    return plan.file_counts.join(ids, "file_id").select(
+        "file_id", "import_id", "rows_read", "rows_loaded", "rows_rejected")
+
+
+def import_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import every received file in arrival order onto a copy of the stored ledger."""
+    from .plans.ingest import import_backlog as run
+
+    store = _seeded_store(spark, tables_dir, "backlog")
+    return run(store, read_reports(spark, tables_dir))
+
+
+def import_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import all received files as one import onto a copy of the stored ledger."""
+    from .plans.ingest import import_folder as run
+
+    store = _seeded_store(spark, tables_dir, "folder")
+    return run(store, read_reports(spark, tables_dir), "folder-import-000000001")
+
+
+def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop a backlog run halfway with one file half written, resume it, and report the table sizes."""
+    from .plans import ingest
+
+    store = _seeded_store(spark, tables_dir, "resume")
+    rep = read_reports(spark, tables_dir)
+    n_files = rep.files.count()
+    step = max(1, n_files // 6)
+    ingest.import_backlog(store, rep, files_per_commit=step, stop_after=3)
+    nxt = (rep.files.join(store.table("import_log").select("file_id"), "file_id", "left_anti")
+           .orderBy("received_at", "file_id").select("file_id").first())
+    if nxt is not None:
+        ingest.write_partial_import(store, rep, nxt["file_id"])
+    ingest.resume(store, rep, files_per_commit=step)
+    return ingest.table_counts(store)
+
+
+def rollback_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove the import of the oldest transaction from a copy of the stored ledger; the rest remain."""
+    from .plans.ingest import rollback
+    from .sources.ledger_store import LedgerStore
+
+    store = _seeded_store(spark, tables_dir, "rollback")
+    rollback(store, reports.first_import_id(store.read()))
+    return LedgerStore(spark.newSession(), store.root).read().transactions
+
+
+def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete merchants whose id ends in 7 with their batches and transactions; list what remains."""
+    from .plans.ingest import cascade_delete as run
+
+    store = _seeded_store(spark, tables_dir, "cascade-delete")
+    gone = store.read().merchants.where(F.col("id") % 10 == 7).select("id")
+    run(store, gone)
+    return cascade.transactions_with_owners(store.read())
+
+
+def cascade_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add 10^17 to every merchant id and rewrite the batches that refer to them."""
+    from .plans.ingest import cascade_update as run
+
+    store = _seeded_store(spark, tables_dir, "cascade-update")
+    id_map = store.read().merchants.select(F.col("id").alias("old_id"),
+                                           (F.col("id") + F.lit(10 ** 17)).alias("new_id"))
+    run(store, id_map)
+    return cascade.batches_with_merchants(store.read())
+
+
+def export_ledger_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the ledger into an embedded Derby database in bounded batches and read the counts back."""
+    from .session import scratch_path
+    from .sources import jdbc
+
+    url = jdbc.derby_url(scratch_path(spark, "derby"))
+    jdbc.export_ledger(read_ledger(spark, tables_dir), url, jdbc.DERBY_PROPERTIES)
+    return jdbc.read_back_counts(spark, url, jdbc.DERBY_PROPERTIES)

@@ -116,3 +116,44 @@ def ledger_integrity(ledger: Ledger) -> DataFrame:
     ]
     out = reduce(DataFrame.unionByName, parts)
     return out.select("check", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
+
+
+# The same checks as plain SQL over ledger_merchants, ledger_batches and
+# ledger_txns, for comparison on an independent engine.
+
+DUPLICATE_TRANSACTIONS_SQL = """
+SELECT batch_id, transaction_date, type, card_type, card_number, amount, import_id,
+       count(*) AS copies, min(id) AS min_id
+FROM ledger_txns
+GROUP BY batch_id, transaction_date, type, card_type, card_number, amount, import_id
+HAVING count(*) >= 2
+"""
+
+RELOADED_IMPORTS_SQL = """
+WITH content AS (
+  SELECT import_id, min(id) AS first_id, count(*) AS rows,
+         list(struct_pack(b := batch_id, d := transaction_date, t := type, c := card_type, n := card_number,
+                           a := amount)
+              ORDER BY batch_id, transaction_date NULLS FIRST, type, card_type, card_number, amount) AS rows_list
+  FROM ledger_txns GROUP BY import_id)
+SELECT x.import_id, arg_min(y.import_id, y.first_id) AS duplicate_of, x.rows
+FROM content x JOIN content y ON x.rows_list = y.rows_list AND y.first_id < x.first_id
+GROUP BY x.import_id, x.rows
+"""
+
+LEDGER_INTEGRITY_SQL = """
+SELECT 'dup_merchant_id' AS "check", count(*) - count(DISTINCT id) AS violations FROM ledger_merchants
+UNION ALL SELECT 'dup_ext_merchant_id', count(*) - count(DISTINCT ext_merchant_id) FROM ledger_merchants
+UNION ALL SELECT 'dup_batch_id_text', count(*) - count(DISTINCT batch_id) FROM ledger_batches
+UNION ALL SELECT 'dup_batch_ref_date', count(*) - count(DISTINCT (batch_ref_num, batch_date)) FROM ledger_batches
+UNION ALL SELECT 'orphan_batches', count(*) FROM ledger_batches b
+  WHERE NOT EXISTS (SELECT 1 FROM ledger_merchants m WHERE m.id = b.merchant_id)
+UNION ALL SELECT 'orphan_txns', count(*) FROM ledger_txns t
+  WHERE NOT EXISTS (SELECT 1 FROM ledger_batches b WHERE b.id = t.batch_id)
+UNION ALL SELECT 'bad_batch_key', count(*) FROM ledger_batches b JOIN ledger_merchants m ON b.merchant_id = m.id
+  WHERE b.batch_id IS DISTINCT FROM (m.ext_merchant_id || '_' || b.batch_ref_num || '_' || strftime(b.batch_date, '%Y-%m-%d'))
+UNION ALL SELECT 'bad_type', count(*) FROM ledger_txns WHERE coalesce(type NOT IN ('Sale', 'Refund', ''), true)
+UNION ALL SELECT 'bad_card_type', count(*) FROM ledger_txns
+  WHERE coalesce(card_type NOT IN ('VI', 'DC', 'AX', 'MC', ''), true)
+UNION ALL SELECT 'null_transaction_date', count(*) FROM ledger_txns WHERE transaction_date IS NULL
+"""

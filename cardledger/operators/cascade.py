@@ -58,3 +58,20 @@ def transactions_with_owners(ledger: Ledger) -> DataFrame:
     m = ledger.merchants.select(F.col("id").alias("merchant_id"), "ext_merchant_id")
     return (ledger.transactions.select("id", "batch_id").join(b, "batch_id", "left")
             .join(m, "merchant_id", "left").select("id", "batch_id", "merchant_id", "ext_merchant_id"))
+
+
+# The default cascades as plain SQL, for comparison on an independent engine.
+
+CASCADE_DELETE_SQL = """
+SELECT t.id, t.batch_id, b.merchant_id, m.ext_merchant_id
+FROM ledger_txns t
+LEFT JOIN ledger_batches b ON t.batch_id = b.id
+LEFT JOIN ledger_merchants m ON b.merchant_id = m.id
+WHERE NOT EXISTS (SELECT 1 FROM ledger_batches d WHERE d.id = t.batch_id
+                  AND d.merchant_id IN (SELECT id FROM ledger_merchants WHERE id % 10 = 7))
+"""
+
+CASCADE_UPDATE_SQL = """
+SELECT b.id, b.merchant_id + 100000000000000000 AS merchant_id, m.ext_merchant_id
+FROM ledger_batches b LEFT JOIN ledger_merchants m ON b.merchant_id = m.id
+"""

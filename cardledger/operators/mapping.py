@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.conform import conformed_columns
+from ..functions.conform import conform
 from ..functions.parsing import BOM, has_quoted_line_break, split_record, strip_bom
 from ..schema import DEFAULT_MAPPING, FIELDS
 from ..session import spread
@@ -119,8 +119,7 @@ def map_columns(reports: Reports) -> DataFrame:
 def conformed_records(reports: Reports, headers: DataFrame | None = None,
                       keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed records with their reject reason (NULL when valid)."""
-    mapped = mapped_records(reports, headers, keep)
-    return mapped.select("file_id", "record_no", *keep, *conformed_columns())
+    return conform(mapped_records(reports, headers, keep), keep)
 
 
 def conform_types(reports: Reports) -> DataFrame:

@@ -284,3 +284,146 @@ def median_import_id(ledger: Ledger) -> str | None:
     if n == 0:
         return None
     return ranked.where(F.col("pos") == (n - 1) // 2).first()["import_id"]
+
+
+# ---------------------------------------------------------------------------
+# The same reports as plain SQL over tables named ledger_merchants,
+# ledger_batches and ledger_txns, with the jobs' default parameters. Tests run
+# them on an independent engine and compare.
+
+BUSIEST_BATCH_SQL = """
+WITH busiest AS (
+  SELECT batch_id FROM ledger_txns GROUP BY batch_id ORDER BY count(*) DESC, batch_id LIMIT 1)
+"""
+
+BATCH_TRANSACTIONS_SQL = BUSIEST_BATCH_SQL + """
+SELECT t.transaction_date, t.type, t.card_type, t.card_number, t.amount
+FROM ledger_txns t
+JOIN ledger_batches b ON t.batch_id = b.id
+JOIN ledger_merchants m ON b.merchant_id = m.id
+JOIN (SELECT b2.batch_date, b2.batch_ref_num, m2.ext_merchant_id
+      FROM busiest x JOIN ledger_batches b2 ON b2.id = x.batch_id
+      JOIN ledger_merchants m2 ON b2.merchant_id = m2.id) p
+  ON b.batch_date = p.batch_date AND b.batch_ref_num = p.batch_ref_num AND m.ext_merchant_id = p.ext_merchant_id
+"""
+
+BATCH_CARD_STATS_SQL = BUSIEST_BATCH_SQL + """
+SELECT t.card_type, count(*) AS transactions_count, min(t.type) AS type,
+       CAST(sum(t.amount) AS DECIMAL(28,2)) AS total
+FROM ledger_txns t
+JOIN ledger_batches b ON t.batch_id = b.id
+JOIN ledger_merchants m ON b.merchant_id = m.id
+JOIN (SELECT b2.batch_date, b2.batch_ref_num, m2.ext_merchant_id
+      FROM busiest x JOIN ledger_batches b2 ON b2.id = x.batch_id
+      JOIN ledger_merchants m2 ON b2.merchant_id = m2.id) p
+  ON b.batch_date = p.batch_date AND b.batch_ref_num = p.batch_ref_num AND m.ext_merchant_id = p.ext_merchant_id
+GROUP BY t.card_type
+"""
+
+MERCHANT_STATS_SQL = """
+SELECT count(*) AS transactions_count, CAST(sum(t.amount) AS DECIMAL(28,2)) AS total
+FROM ledger_txns t
+JOIN ledger_batches b ON t.batch_id = b.id AND b.batch_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'
+JOIN ledger_merchants m ON b.merchant_id = m.id AND m.ext_merchant_id = '740000000000000077'
+GROUP BY m.id
+"""
+
+ALL_MERCHANT_STATS_SQL = """
+SELECT m.ext_merchant_id, m.name, count(*) AS transactions_count, CAST(sum(t.amount) AS DECIMAL(28,2)) AS total
+FROM ledger_txns t
+JOIN ledger_batches b ON t.batch_id = b.id AND b.batch_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'
+JOIN ledger_merchants m ON b.merchant_id = m.id
+GROUP BY m.id, m.ext_merchant_id, m.name
+"""
+
+TOP_MERCHANTS_BY_COUNT_SQL = """
+SELECT ext_merchant_id, name, total, transactions_count FROM (""" + ALL_MERCHANT_STATS_SQL + """) s
+ORDER BY transactions_count DESC, ext_merchant_id LIMIT 10
+"""
+
+TOP_MERCHANTS_BY_AMOUNT_SQL = """
+SELECT ext_merchant_id, name, total, transactions_count FROM (""" + ALL_MERCHANT_STATS_SQL + """) s
+ORDER BY total DESC, ext_merchant_id LIMIT 10
+"""
+
+ALL_BATCH_CARD_STATS_SQL = """
+SELECT m.ext_merchant_id, b.batch_date, b.batch_ref_num, t.card_type, count(*) AS transactions_count,
+       min(t.type) AS type, CAST(sum(t.amount) AS DECIMAL(28,2)) AS total
+FROM ledger_txns t
+JOIN ledger_batches b ON t.batch_id = b.id
+JOIN ledger_merchants m ON b.merchant_id = m.id
+GROUP BY m.ext_merchant_id, b.batch_date, b.batch_ref_num, t.card_type
+"""
+
+TOP_MERCHANTS_BY_MONTH_SQL = """
+SELECT month, rank, ext_merchant_id, name, total, transactions_count FROM (
+  SELECT month, ext_merchant_id, name, total, transactions_count,
+         CAST(row_number() OVER (PARTITION BY month ORDER BY total DESC, ext_merchant_id) AS INTEGER) AS rank
+  FROM (SELECT strftime(b.batch_date, '%Y-%m') AS month, m.ext_merchant_id, m.name,
+               CAST(sum(t.amount) AS DECIMAL(28,2)) AS total, count(*) AS transactions_count
+        FROM ledger_txns t JOIN ledger_batches b ON t.batch_id = b.id
+        JOIN ledger_merchants m ON b.merchant_id = m.id
+        GROUP BY 1, m.id, m.ext_merchant_id, m.name) s) r
+WHERE rank <= 10
+"""
+
+DAILY_CARD_TYPE_TOTALS_SQL = """
+SELECT b.batch_date, t.card_type, count(*) AS transactions_count,
+       count(*) FILTER (WHERE t.type = 'Refund') AS refunds,
+       CAST(sum(t.amount) AS DECIMAL(28,2)) AS total,
+       CAST(sum(t.amount) FILTER (WHERE t.amount > 0) AS DECIMAL(28,2)) AS gross_sales
+FROM ledger_txns t JOIN ledger_batches b ON t.batch_id = b.id
+GROUP BY b.batch_date, t.card_type
+"""
+
+IMPORT_HISTORY_SQL = """
+SELECT t.import_id, count(*) AS rows, CAST(sum(t.amount) AS DECIMAL(28,2)) AS total,
+       count(DISTINCT t.batch_id) AS batches, min(t.id) AS first_id, max(t.id) AS last_id,
+       min(b.batch_date) AS min_batch_date, max(b.batch_date) AS max_batch_date
+FROM ledger_txns t LEFT JOIN ledger_batches b ON t.batch_id = b.id
+GROUP BY t.import_id
+"""
+
+LEDGER_AS_OF_IMPORT_SQL = """
+WITH firsts AS (SELECT import_id, min(id) AS first_id FROM ledger_txns GROUP BY import_id),
+     ranked AS (SELECT import_id, first_id, row_number() OVER (ORDER BY first_id, import_id) - 1 AS pos,
+                       count(*) OVER () AS n FROM firsts),
+     cut AS (SELECT first_id FROM ranked WHERE pos = (n - 1) // 2)
+SELECT m.ext_merchant_id, count(*) AS transactions_count, CAST(sum(t.amount) AS DECIMAL(28,2)) AS total
+FROM ledger_txns t
+JOIN firsts f ON t.import_id = f.import_id
+JOIN ledger_batches b ON t.batch_id = b.id
+JOIN ledger_merchants m ON b.merchant_id = m.id
+WHERE f.first_id <= (SELECT first_id FROM cut)
+GROUP BY m.ext_merchant_id
+"""
+
+REFUND_SIGN_MISMATCH_SQL = """
+SELECT t.id, m.ext_merchant_id, t.type, t.amount, t.import_id
+FROM ledger_txns t JOIN ledger_batches b ON t.batch_id = b.id JOIN ledger_merchants m ON b.merchant_id = m.id
+WHERE (t.type = 'Refund' AND t.amount > 0) OR (t.type = 'Sale' AND t.amount < 0)
+"""
+
+MERCHANT_ACTIVITY_SQL = """
+WITH per_batch AS (SELECT batch_id, count(*) AS n, sum(amount) AS amount FROM ledger_txns GROUP BY batch_id)
+SELECT m.ext_merchant_id, m.name, count(b.id) AS batches, count(DISTINCT b.batch_date) AS active_days,
+       min(b.batch_date) AS first_batch_date, max(b.batch_date) AS last_batch_date,
+       CAST(coalesce(sum(p.n), 0) AS BIGINT) AS transactions_count, CAST(sum(p.amount) AS DECIMAL(28,2)) AS total
+FROM ledger_merchants m
+LEFT JOIN ledger_batches b ON b.merchant_id = m.id
+LEFT JOIN per_batch p ON p.batch_id = b.id
+GROUP BY m.id, m.ext_merchant_id, m.name
+"""
+
+IMPORT_EXISTS_SQL = """
+WITH asked AS (
+  SELECT (SELECT arg_max(import_id, id) FROM ledger_txns) AS import_id
+  UNION ALL SELECT 'no-such-import')
+SELECT a.import_id, EXISTS (SELECT 1 FROM ledger_txns t WHERE t.import_id = a.import_id) AS present
+FROM asked a
+"""
+
+ROLLBACK_IMPORT_SQL = """
+SELECT * FROM ledger_txns
+WHERE import_id <> (SELECT arg_min(import_id, id) FROM ledger_txns)
+"""

@@ -39,6 +39,7 @@ from ..functions.conform import batch_key
 from ..operators.keys import assign_new_ids, with_dense_index
 from ..operators.mapping import conformed_records, file_headers
 from ..schema import REJECT_REASONS, TOTAL_TYPE, VALUE_REASONS
+from ..session import materialize
 from ..sources.tables import Ledger, Reports
 
 SEQUENTIAL = "sequential"
@@ -54,13 +55,15 @@ class ImportPlan:
     """Lazily built DataFrames describing one import run. Nothing is written."""
 
     def __init__(self, reports: Reports, ledger: Ledger, mode: str = SEQUENTIAL,
-                 file_ids: list[str] | None = None):
+                 file_ids: list[str] | DataFrame | None = None):
         if mode not in MODES:
             raise ValueError(f"unknown import mode {mode!r}")
         self.mode = mode
         self.ledger = ledger
         files = reports.files
-        if file_ids is not None:
+        if isinstance(file_ids, DataFrame):
+            files = files.join(file_ids.select("file_id"), "file_id", "left_semi")
+        elif file_ids is not None:
             files = files.where(F.col("file_id").isin(list(file_ids)))
         self.reports = Reports(files, reports.lines)
         self.scope = F.col("file_id") if mode == ALONE else F.lit("*")
@@ -68,8 +71,8 @@ class ImportPlan:
     # ------------------------------------------------------------------ inputs
     @cached_property
     def headers(self) -> DataFrame:
-        """Per file: header check result and field positions."""
-        return file_headers(self.reports)
+        """Per file: header check result and field positions (one small row per file, stored once)."""
+        return materialize(file_headers(self.reports), "headers")
 
     @cached_property
     def records(self) -> DataFrame:
@@ -83,13 +86,19 @@ class ImportPlan:
 
     @cached_property
     def claims(self) -> DataFrame:
-        """Records pre-aggregated per (scope, file, reason, mid, ref, date)."""
-        return self.records.groupBy(SCOPE, "file_id", "received_at", "sender", "reason", "mid", *PAIR).agg(
+        """Records pre-aggregated per (scope, file, reason, mid, ref, date).
+
+        Ownership, conflicts, counts and merchant names all derive from this
+        table, so it is written to the work folder once and the records are
+        parsed once for all of them.
+        """
+        claims = self.records.groupBy(SCOPE, "file_id", "received_at", "sender", "reason", "mid", *PAIR).agg(
             F.count(F.lit(1)).alias("n"),
             F.sum("amount").alias("amount"),
             F.min("record_no").alias("first_record"),
             F.max("record_no").alias("last_record"),
             F.max_by("name", "record_no").alias("last_name"))
+        return materialize(claims, "claims")
 
     # --------------------------------------------------------------- batches
     @cached_property

@@ -1,0 +1,174 @@
+"""A ledger stored as Parquet under one root folder, changed only by appending.
+
+Layout::
+
+    <root>/_commits/000000000001.json     one file per change, never rewritten
+    <root>/<table>/seg=<segment>/part-*.parquet
+    <root>/transactions/seg=<segment>/import_id=<id>/part-*.parquet
+
+Every change writes new segment folders and then a new commit file that lists
+the segments making up each table, the imports whose transactions are hidden
+(rolled back or unfinished) and the finished imports. The commit with the
+highest number is the current state; it is created with "fail if exists", so
+of two concurrent writers only one commits. Nothing is deleted: a rollback
+hides an import (its partition is pruned at read time) and a rewrite lists
+new segments instead of old ones. Old states stay readable by version.
+
+Merchants and batches are appended before the transactions that refer to
+them, so a reader never sees a transaction without its parents.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..schema import LEDGER_SCHEMAS
+from .tables import Ledger
+
+TABLES = ("merchants", "batches", "transactions")
+EXTRA_SCHEMAS = {
+    # Rejected records of every import, with their reason and raw text.
+    "quarantine": "file_id string, record_no bigint, reason string, text string, import_id string",
+    # One row per processed file: its import id (NULL when failed) and counts.
+    "import_log": ("file_id string, received_at timestamp, import_id string, status string, error string, "
+                   "rows_read bigint, rows_loaded bigint, rows_rejected bigint, loaded_amount decimal(28,2)"),
+}
+ALL_TABLES = (*TABLES, *EXTRA_SCHEMAS)
+
+
+def hidden_filter(entries: list[str]):
+    """Keep transactions whose import id is not listed; an entry ending in '.' hides an id prefix."""
+    cond = F.lit(True)
+    for e in entries:
+        if e.endswith("."):
+            cond = cond & ~F.startswith(F.col("import_id"), F.lit(e))
+        else:
+            cond = cond & (F.col("import_id") != F.lit(e))
+    return cond
+
+
+class CommitConflict(RuntimeError):
+    """Another writer committed a change first."""
+
+
+@dataclass
+class State:
+    """The content of one commit."""
+
+    version: int = 0
+    segments: dict = field(default_factory=lambda: {t: [] for t in ALL_TABLES})
+    hidden: list = field(default_factory=list)
+    pending: dict = field(default_factory=dict)
+    imports: dict = field(default_factory=dict)
+
+    def to_json(self) -> str:
+        return json.dumps({"version": self.version, "segments": self.segments, "hidden": self.hidden,
+                           "pending": self.pending, "imports": self.imports}, sort_keys=True)
+
+    @classmethod
+    def from_json(cls, text: str) -> "State":
+        d = json.loads(text)
+        segments = {t: [] for t in ALL_TABLES}
+        segments.update(d.get("segments", {}))
+        return cls(d["version"], segments, d.get("hidden", []), d.get("pending", {}), d.get("imports", {}))
+
+
+class LedgerStore:
+    """Read and change a stored ledger at ``root`` (any Hadoop file system path)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    # ----------------------------------------------------------- commits
+    def _commit_dir(self):
+        return self._path(f"{self.root}/_commits")
+
+    def versions(self) -> list[int]:
+        d = self._commit_dir()
+        if not self._fs.exists(d):
+            return []
+        names = [s.getPath().getName() for s in self._fs.listStatus(d)]
+        return sorted(int(n.split(".")[0]) for n in names if n.endswith(".json"))
+
+    def exists(self) -> bool:
+        return bool(self.versions())
+
+    def state(self, version: int | None = None) -> State:
+        versions = self.versions()
+        if not versions:
+            return State()
+        v = version if version is not None else versions[-1]
+        stream = self._fs.open(self._path(f"{self.root}/_commits/{v:012d}.json"))
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            text = "".join(iter(reader.readLine, None))
+        finally:
+            stream.close()
+        return State.from_json(text)
+
+    def commit(self, base: State, **changes) -> State:
+        """Write the next state; fails with :class:`CommitConflict` if ``base`` is not the latest."""
+        new = State(base.version + 1, {k: list(v) for k, v in base.segments.items()}, list(base.hidden),
+                    dict(base.pending), dict(base.imports))
+        for key, value in changes.items():
+            setattr(new, key, value)
+        path = self._path(f"{self.root}/_commits/{new.version:012d}.json")
+        try:
+            out = self._fs.create(path, False)
+        except Exception as exc:
+            raise CommitConflict(f"version {new.version} of {self.root} already exists") from exc
+        try:
+            out.write(bytearray(new.to_json().encode("utf-8")))
+        finally:
+            out.close()
+        return new
+
+    # ----------------------------------------------------------- segments
+    def write_segment(self, table: str, df: DataFrame) -> str:
+        """Write ``df`` as a new segment of ``table``; returns the segment path (not yet committed)."""
+        path = f"{self.root}/{table}/seg={uuid.uuid4().hex}"
+        writer = df.write.mode("errorifexists")
+        if table in ("transactions", "quarantine"):
+            writer = writer.partitionBy("import_id")
+        writer.parquet(path)
+        return path
+
+    def _read(self, table: str, paths: list[str], schema) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
+        return df.drop("seg")
+
+    # ----------------------------------------------------------- reading
+    def read(self, version: int | None = None) -> Ledger:
+        """The ledger as of ``version`` (default: latest), without hidden or unfinished imports."""
+        st = self.state(version)
+        tables = {t: self._read(t, st.segments[t], LEDGER_SCHEMAS[t]) for t in TABLES}
+        invisible = list(st.hidden) + list(st.pending)
+        if invisible:
+            tables["transactions"] = tables["transactions"].where(hidden_filter(invisible))
+        return Ledger(tables["merchants"], tables["batches"], tables["transactions"])
+
+    def table(self, name: str, version: int | None = None) -> DataFrame:
+        """An extra table (``quarantine`` or ``import_log``) as of ``version``; hidden imports excluded."""
+        st = self.state(version)
+        df = self._read(name, st.segments[name], EXTRA_SCHEMAS[name])
+        invisible = list(st.hidden) + list(st.pending)
+        if invisible:
+            df = df.where(F.col("import_id").isNull() | hidden_filter(invisible))
+        return df
+
+    def import_ids(self) -> set[str]:
+        """Import ids (or id prefixes ending in '.') the store's commits know about."""
+        st = self.state()
+        return set(st.imports) | set(st.pending) | set(st.hidden)
