@@ -81,8 +81,11 @@ def import_id_in_use(store: LedgerStore, import_id: str) -> bool:
 
 
 def _run(store: LedgerStore, reports: Reports, mode: str, files: DataFrame | list | None,
-         import_id: str | None = None) -> DataFrame:
-    """Plan one import step against the current store state, write it and return per-file results."""
+         import_id: str | None = None, on_commit=None) -> DataFrame:
+    """Plan one import step against the current store state, write it and return per-file results.
+
+    ``on_commit(plan, numbered, ids, status)`` runs after the step is committed.
+    """
     base = store.state()
     ledger = store.read()
     plan = ImportPlan(reports, ledger, mode, files)
@@ -123,6 +126,8 @@ def _run(store: LedgerStore, reports: Reports, mode: str, files: DataFrame | lis
     pending = dict(state.pending)
     pending.pop(hide_key, None)
     store.commit(state, segments=segments, pending=pending, imports={**state.imports, hide_key: "done"})
+    if on_commit is not None:
+        on_commit(plan, numbered, ids, status)
     return status
 
 

@@ -34,6 +34,8 @@ TABLES = ("merchants", "batches", "transactions")
 EXTRA_SCHEMAS = {
     # Rejected records of every import, with their reason and raw text.
     "quarantine": "file_id string, record_no bigint, reason string, text string, import_id string",
+    # Records received by a stream and not yet imported.
+    "staged_lines": "file_id string, record_no bigint, text string",
     # One row per processed file: its import id (NULL when failed) and counts.
     "import_log": ("file_id string, received_at timestamp, import_id string, status string, error string, "
                    "rows_read bigint, rows_loaded bigint, rows_rejected bigint, loaded_amount decimal(28,2)"),
@@ -65,17 +67,20 @@ class State:
     hidden: list = field(default_factory=list)
     pending: dict = field(default_factory=dict)
     imports: dict = field(default_factory=dict)
+    meta: dict = field(default_factory=dict)
 
     def to_json(self) -> str:
         return json.dumps({"version": self.version, "segments": self.segments, "hidden": self.hidden,
-                           "pending": self.pending, "imports": self.imports}, sort_keys=True)
+                           "pending": self.pending, "imports": self.imports, "meta": self.meta},
+                          sort_keys=True)
 
     @classmethod
     def from_json(cls, text: str) -> "State":
         d = json.loads(text)
         segments = {t: [] for t in ALL_TABLES}
         segments.update(d.get("segments", {}))
-        return cls(d["version"], segments, d.get("hidden", []), d.get("pending", {}), d.get("imports", {}))
+        return cls(d["version"], segments, d.get("hidden", []), d.get("pending", {}), d.get("imports", {}),
+                   d.get("meta", {}))
 
 
 class LedgerStore:
@@ -119,7 +124,7 @@ class LedgerStore:
     def commit(self, base: State, **changes) -> State:
         """Write the next state; fails with :class:`CommitConflict` if ``base`` is not the latest."""
         new = State(base.version + 1, {k: list(v) for k, v in base.segments.items()}, list(base.hidden),
-                    dict(base.pending), dict(base.imports))
+                    dict(base.pending), dict(base.imports), dict(base.meta))
         for key, value in changes.items():
             setattr(new, key, value)
         path = self._path(f"{self.root}/_commits/{new.version:012d}.json")
