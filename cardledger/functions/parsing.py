@@ -4,9 +4,12 @@ A record is split with its file's delimiter ``D`` and quote ``Q``. A field is
 either unquoted (everything up to the next ``D``; a ``Q`` inside it is kept)
 or starts with ``Q``: then ``D`` and line breaks are data up to the closing
 ``Q``, ``QQ`` stands for one ``Q``, and any text after the closing ``Q`` up to
-the next ``D`` is appended as it is. Both characters come from columns, so
-one expression serves files with different dialects; Spark recompiles a
-pattern only when it changes, and rows of one file share it.
+the next ``D`` is appended as it is.
+
+The regular expressions of a dialect are built once per file
+(:func:`dialect_columns`) and carried as columns next to the records, so
+every record of a file uses the same compiled pattern and no pattern text is
+built per record.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BOM = "﻿"
+DIALECT = ("_split_re", "_field_re", "_quoted_re", "_qq")
 
 
 def _char(col: Column) -> Column:
@@ -22,48 +26,49 @@ def _char(col: Column) -> Column:
     return F.format_string("\\x{%x}", F.ascii(col))
 
 
-def field_pattern(delimiter: Column, quote: Column) -> Column:
-    """Regex matching each raw field of a record, starting at the record start or after a delimiter."""
+def dialect_columns(delimiter: Column, quote: Column) -> list[Column]:
+    """Per-file pattern columns: plain split, raw field, quoted field, doubled quote."""
     d, q = _char(delimiter), _char(quote)
-    return F.concat(
+    field_re = F.concat(
         F.lit("(?s)(?<=^|"), d, F.lit(")(?:"),
         q, F.lit("(?:[^"), q, F.lit("]|"), q, q, F.lit(")*(?:"), q, F.lit("[^"), d, F.lit("]*)?"),
         F.lit("|[^"), d, q, F.lit("][^"), d, F.lit("]*|)"))
+    quoted_re = F.concat(F.lit("(?s)^"), q, F.lit("((?:[^"), q, F.lit("]|"), q, q, F.lit(")*)(?:"), q,
+                         F.lit("(.*))?$"))
+    return [d.alias("_split_re"), field_re.alias("_field_re"), quoted_re.alias("_quoted_re"),
+            F.concat(quote, quote).alias("_qq")]
 
 
-def raw_fields(text: Column, delimiter: Column, quote: Column) -> Column:
-    """The record's fields with their quoting still in place."""
-    return F.regexp_extract_all(text, field_pattern(delimiter, quote), F.lit(0))
-
-
-def _quoted_pattern(quote: Column) -> Column:
-    q = _char(quote)
-    return F.concat(F.lit("(?s)^"), q, F.lit("((?:[^"), q, F.lit("]|"), q, q, F.lit(")*)(?:"), q,
-                    F.lit("(.*))?$"))
+def _unquote(raw: Column, quote: Column) -> Column:
+    # Common case without regex: "..." holding only doubled quotes inside.
+    body = F.substring(raw, 2, F.length(raw) - 2)
+    simple = (F.length(raw) >= 2) & F.endswith(raw, quote) & (F.instr(F.replace(body, F.col("_qq"), F.lit("")),
+                                                                      quote) == 0)
+    inner = F.replace(F.call_function("regexp_extract", raw, F.col("_quoted_re"), F.lit(1)), F.col("_qq"), quote)
+    rest = F.call_function("regexp_extract", raw, F.col("_quoted_re"), F.lit(2))
+    return (F.when(~F.startswith(raw, quote), raw)
+            .when(simple, F.replace(body, F.col("_qq"), quote))
+            .otherwise(F.concat(inner, rest)))
 
 
-def unquote(raw: Column, quote: Column) -> Column:
-    """The value of one raw field: quotes removed and doubled quotes undone."""
-    pattern = _quoted_pattern(quote)
-    inner = F.replace(F.call_function("regexp_extract", raw, pattern, F.lit(1)), F.concat(quote, quote), quote)
-    rest = F.call_function("regexp_extract", raw, pattern, F.lit(2))
-    return F.when(F.startswith(raw, quote), F.concat(inner, rest)).otherwise(raw)
+def raw_fields(text: Column) -> Column:
+    """The record's fields with their quoting still in place (needs the dialect columns)."""
+    return F.regexp_extract_all(text, F.col("_field_re"), F.lit(0))
 
 
-def split_record(text: Column, delimiter: Column, quote: Column) -> Column:
-    """The record's field values (array<string>); empty fields are ''.
+def split_record(text: Column, quote: Column) -> Column:
+    """The record's field values (array<string>); empty fields are ''. Needs the dialect columns.
 
     Records without a quote character take a plain split on the delimiter.
     """
-    plain = F.split(text, _char(delimiter), F.lit(-1))
-    quoted = F.transform(raw_fields(text, delimiter, quote), lambda f: unquote(f, quote))
-    return F.when(F.instr(text, F.substring(quote, 1, 1)) == 0, plain).otherwise(quoted)
+    plain = F.split(text, F.col("_split_re"), F.lit(-1))
+    quoted = F.transform(raw_fields(text), lambda f: _unquote(f, quote))
+    return F.when(F.instr(text, quote) == 0, plain).otherwise(quoted)
 
 
-def has_quoted_line_break(text: Column, delimiter: Column, quote: Column) -> Column:
-    """True when a quoted field of the record holds a line break."""
-    return F.exists(raw_fields(text, delimiter, quote),
-                    lambda f: F.startswith(f, quote) & F.regexp_like(f, F.lit("[\\r\\n]")))
+def has_quoted_line_break(text: Column, quote: Column) -> Column:
+    """True when a quoted field of the record holds a line break. Needs the dialect columns."""
+    return F.exists(raw_fields(text), lambda f: F.startswith(f, quote) & F.regexp_like(f, F.lit("[\\r\\n]")))
 
 
 def strip_bom(text: Column) -> Column:

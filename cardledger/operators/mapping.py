@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.conform import conform
-from ..functions.parsing import BOM, has_quoted_line_break, split_record, strip_bom
+from ..functions.parsing import BOM, DIALECT, dialect_columns, has_quoted_line_break, split_record, strip_bom
 from ..schema import DEFAULT_MAPPING, FIELDS
 from ..session import spread
 from ..sources.tables import Reports
@@ -36,12 +36,13 @@ def file_headers(reports: Reports) -> DataFrame:
     missing_fields, duplicate_headers, status ('ok' or 'failed').
     """
     header_rows = reports.lines.where(F.col("record_no") == 0).select("file_id", F.col("text").alias("_h"))
-    f = reports.files.join(header_rows, "file_id", "left")
+    f = reports.files.join(header_rows, "file_id", "left").select(
+        "*", *dialect_columns(F.col("delimiter"), F.col("quote")))
     header_text = strip_bom(F.coalesce(F.col("_h"), F.lit("")))
     mapping = F.coalesce(F.from_json("mapping_json", T.MapType(T.StringType(), T.StringType())),
                          _default_mapping())
-    f = f.select(*FILE_COLUMNS,
-                 split_record(header_text, F.col("delimiter"), F.col("quote")).alias("header"),
+    f = f.select(*FILE_COLUMNS, *DIALECT,
+                 split_record(header_text, F.col("quote")).alias("header"),
                  F.coalesce(F.startswith(F.col("_h"), F.lit(BOM)), F.lit(False)).alias("has_bom"),
                  mapping.alias("mapping"))
     positions = F.struct(*[
@@ -85,18 +86,18 @@ def data_records(reports: Reports, headers: DataFrame | None = None) -> DataFram
     """Non-blank records after the header, with their file's facts and split fields."""
     headers = headers if headers is not None else file_headers(reports)
     lines = spread(reports.lines.where((F.col("record_no") > 0) & (F.col("text") != "")))
-    facts = headers.select(*FILE_COLUMNS, "status", "positions")
+    facts = headers.select(*FILE_COLUMNS, *DIALECT, "status", "positions")
     return join_file_facts(lines, facts, reports.files).withColumn(
-        "fields", split_record(F.col("text"), F.col("delimiter"), F.col("quote")))
+        "fields", split_record(F.col("text"), F.col("quote")))
 
 
 def scan_report(reports: Reports) -> DataFrame:
     """One row per field of every non-blank data record: file_id, record_no, position, value."""
-    files = reports.files.select("file_id", "delimiter", "quote")
+    files = reports.files.select("file_id", "quote", *dialect_columns(F.col("delimiter"), F.col("quote")))
     lines = join_file_facts(spread(reports.lines.where((F.col("record_no") > 0) & (F.col("text") != ""))),
                             files, reports.files)
     return lines.select("file_id", "record_no", F.posexplode(
-        split_record(F.col("text"), F.col("delimiter"), F.col("quote"))).alias("p", "value")).select(
+        split_record(F.col("text"), F.col("quote"))).alias("p", "value")).select(
         "file_id", "record_no", (F.col("p") + 1).cast("int").alias("position"), "value")
 
 
@@ -130,16 +131,16 @@ def file_shape_audit(reports: Reports) -> DataFrame:
     """Per file: records, blank, short, long and multi-line records, and a byte-order mark."""
     headers = file_headers(reports)
     lines = join_file_facts(spread(reports.lines.where(F.col("record_no") > 0)),
-                            headers.select("file_id", "delimiter", "quote", F.size("header").alias("width")),
+                            headers.select("file_id", "quote", *DIALECT, F.size("header").alias("width")),
                             reports.files)
     blank = F.col("text") == ""
-    n_fields = F.size(split_record(F.col("text"), F.col("delimiter"), F.col("quote")))
+    n_fields = F.size(split_record(F.col("text"), F.col("quote")))
     per_file = lines.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(blank).alias("blank_records"),
         F.count_if(~blank & (n_fields < F.col("width"))).alias("short_records"),
         F.count_if(~blank & (n_fields > F.col("width"))).alias("long_records"),
-        F.count_if(has_quoted_line_break(F.col("text"), F.col("delimiter"), F.col("quote"))).alias(
+        F.count_if(has_quoted_line_break(F.col("text"), F.col("quote"))).alias(
             "multiline_records"))
     return headers.select("file_id", "has_bom").join(per_file, "file_id", "left").select(
         "file_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
