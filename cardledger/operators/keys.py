@@ -57,3 +57,32 @@ def max_id(df: DataFrame, col: str = "id") -> int:
 def assign_new_ids(new_rows: DataFrame, stored: DataFrame, order_cols: list, id_col: str = "id") -> DataFrame:
     """Number ``new_rows`` from max(stored id) + 1 in ``order_cols`` order, without gaps."""
     return with_dense_index(new_rows, order_cols, id_col, start=max_id(stored) + 1)
+
+
+def with_running_offset(df: DataFrame, order_cols: list, size_col: str, out_col: str, start: int = 0,
+                        partitions: int | None = None) -> DataFrame:
+    """Add ``out_col`` = start + sum of ``size_col`` over all rows before this one in ``order_cols`` order.
+
+    A distributed exclusive prefix sum: rows are range-partitioned on the
+    order, each partition's total comes from one small row per partition and
+    the running sum inside a partition is a window over that partition only.
+    """
+    from pyspark.sql import Window
+
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(n_parts, *order_cols).withColumn(_PID, F.spark_partition_id()),
+                         "running-offset")
+    sums = sorted((r[0], r[1] or 0) for r in ranged.groupBy(_PID).agg(F.sum(size_col)).collect())
+    offsets, running = [], start
+    for pid, total in sums:
+        offsets.append((pid, running))
+        running += total
+    if not offsets:
+        return ranged.drop(_PID).withColumn(out_col, F.lit(None).cast("bigint"))
+    offset_df = spark.createDataFrame(offsets, f"{_PID} int, _offset bigint")
+    before = Window.partitionBy(_PID).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.join(F.broadcast(offset_df), _PID)
+            .withColumn(out_col, (F.col("_offset") + F.coalesce(F.sum(size_col).over(before), F.lit(0)))
+                        .cast("bigint"))
+            .drop(_PID, "_offset"))

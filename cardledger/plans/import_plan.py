@@ -36,8 +36,8 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from ..functions.conform import batch_key
-from ..operators.keys import assign_new_ids, with_dense_index
-from ..operators.mapping import conformed_records, file_headers
+from ..operators.keys import assign_new_ids, max_id, with_dense_index, with_running_offset
+from ..operators.mapping import conformed_records, file_headers, join_file_facts
 from ..schema import REJECT_REASONS, TOTAL_TYPE, VALUE_REASONS
 from ..session import materialize
 from ..sources.tables import Ledger, Reports
@@ -76,9 +76,13 @@ class ImportPlan:
 
     @cached_property
     def records(self) -> DataFrame:
-        """Conformed records of files passing the header check, with scope and raw text."""
+        """Conformed records of files passing the header check, with scope and raw text.
+
+        Claims, rejects and loaded rows all read them, so they are parsed and
+        checked once and written to the work folder.
+        """
         rec = conformed_records(self.reports, self.headers, keep=("received_at", "sender", "text"))
-        return rec.withColumn(SCOPE, self.scope)
+        return materialize(rec.withColumn(SCOPE, self.scope), "records")
 
     @cached_property
     def valid_records(self) -> DataFrame:
@@ -273,12 +277,16 @@ class NumberedImport:
             rec = rec.join(import_ids.select("file_id", "import_id"), "file_id")
         else:
             rec = rec.withColumn("import_id", F.col("file_id"))
-        numbered = assign_new_ids(
-            rec.select("received_at", "file_id", "record_no", "batch_id", "transaction_date", "type",
-                       "card_type", "card_number", "amount", "import_id"),
-            self.plan.ledger.transactions, ["received_at", "file_id", "record_no"])
-        return numbered.select("id", "batch_id", "transaction_date", "type", "card_type", "card_number",
-                               "amount", "import_id", "file_id", "record_no")
+        # Ids follow load order (received_at, file_id, record_no): each file gets a block of
+        # max(record_no) + 1 ids after the blocks of the files before it. Ids are unique and
+        # increasing; rejected or blank records leave gaps.
+        sizes = (self.plan.claims.groupBy("file_id", "received_at")
+                 .agg((F.max("last_record") + 1).alias("_size")))
+        offsets = with_running_offset(sizes, ["received_at", "file_id"], "_size", "_file_offset",
+                                      start=max_id(self.plan.ledger.transactions) + 1)
+        rec = join_file_facts(rec, offsets.select("file_id", "_file_offset"), self.plan.reports.files)
+        return rec.select((F.col("_file_offset") + F.col("record_no")).alias("id"), "batch_id", "transaction_date",
+                          "type", "card_type", "card_number", "amount", "import_id", "file_id", "record_no")
 
 
 def file_import_ids(headers: DataFrame, prefix: str) -> DataFrame:

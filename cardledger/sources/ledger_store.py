@@ -142,9 +142,11 @@ class LedgerStore:
     def write_segment(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as a new segment of ``table``; returns the segment path (not yet committed)."""
         path = f"{self.root}/{table}/seg={uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
         if table in ("transactions", "quarantine"):
-            writer = writer.partitionBy("import_id")
+            # One shuffle so each import lands in few files; AQE splits an import holding a large share.
+            writer = df.hint("rebalance", "import_id").write.mode("errorifexists").partitionBy("import_id")
+        else:
+            writer = df.write.mode("errorifexists")
         writer.parquet(path)
         return path
 
