@@ -99,3 +99,118 @@ def test_append_transactions_total(spark, small_dir, backlog):
     new = df.where("import_id like 'rpt-%'").collect()
     assert len(new) == len(loaded)
     assert sum(r.amount for r in new) == sum((c["amount"] for c in loaded), Decimal(0))
+
+
+def _valid(model):
+    for f in model.files:
+        for no, text, rec, c in model.records(f) or []:
+            if c["reason"] is None:
+                yield f, no, c
+
+
+def test_batch_conflicts(spark, small_dir, model):
+    stored = dict(model.pairs)
+    owners = dict(stored)
+    lost = {}
+    for f, no, c in _valid(model):
+        pair = (c["batch_ref_num"], c["batch_date"])
+        owner = owners.setdefault(pair, c["mid"])
+        if owner != c["mid"]:
+            k = (*pair, c["mid"])
+            lost[k] = lost.get(k, 0) + 1
+    want = {k: (owners[k[:2]], n, k[:2] in stored) for k, n in lost.items()}
+    got = {(r.batch_ref_num, r.batch_date, r.mid): (r.owner_mid, r.lost_records, r.stored)
+           for r in jobs.batch_conflicts(spark, small_dir).collect()}
+    assert got == want
+
+
+def test_merchant_name_drift(spark, small_dir, model, backlog):
+    _, kept, _ = backlog
+    seen = {}
+    for f, no, c in _valid(model):
+        seen[(c["mid"], c["name"])] = seen.get((c["mid"], c["name"]), 0) + 1
+
+    def fold(s):
+        return " ".join(s.split()).casefold()
+
+    want = {(m, n): (kept[m], k, fold(n) == fold(kept[m])) for (m, n), k in seen.items() if n != kept[m]}
+    got = {(r.mid, r.name): (r.kept_name, r.records, r.cosmetic)
+           for r in jobs.merchant_name_drift(spark, small_dir).collect()}
+    assert got == want
+
+
+def test_late_batches(spark, small_dir, model):
+    want = {}
+    for f, no, c in _valid(model):
+        late = (f["received_at"].date() - c["batch_date"]).days
+        if late > 30:
+            k = (f["file_id"], c["mid"], c["batch_ref_num"], c["batch_date"])
+            want[k] = (late, want.get(k, (0, 0))[1] + 1)
+    got = {(r.file_id, r.mid, r.batch_ref_num, r.batch_date): (r.days_late, r.records)
+           for r in jobs.late_batches(spark, small_dir).collect()}
+    assert got == want
+
+
+def test_file_shape_audit(spark, small_dir, model):
+    want = {}
+    for f in model.files:
+        header, _, _, _ = model.header(f)
+        lines = model.lines.get(f["file_id"], {})
+        recs = [t for n, t in lines.items() if n > 0]
+        widths = [len(split(t, f["delimiter"], f["quote"])) for t in recs if t != ""]
+        want[f["file_id"]] = (len(recs), sum(t == "" for t in recs), sum(w < len(header) for w in widths),
+                              sum(w > len(header) for w in widths),
+                              sum(("\n" in t or "\r" in t) for t in recs), lines.get(0, "").startswith("﻿"))
+    got = {r.file_id: (r.records, r.blank_records, r.short_records, r.long_records, r.multiline_records,
+                       r.has_bom) for r in jobs.file_shape_audit(spark, small_dir).collect()}
+    assert got == want
+
+
+def test_resent_files(spark, small_dir, model):
+    first, want = {}, {}
+    for f in model.files:
+        lines = model.lines.get(f["file_id"], {})
+        content = tuple(lines[k] for k in sorted(lines))
+        if content in first:
+            want[f["file_id"]] = (first[content], len(content))
+        else:
+            first[content] = f["file_id"]
+    got = {r.file_id: (r.original_file_id, r.records) for r in jobs.resent_files(spark, small_dir).collect()}
+    assert got == want
+
+
+def test_import_report_each_file_alone(spark, small_dir, model):
+    want = {}
+    for f in model.files:
+        recs = model.records(f)
+        if recs is None:
+            continue
+        pairs, read, loaded = dict(model.pairs), 0, 0
+        for no, text, rec, c in recs:
+            read += 1
+            if c["reason"] is None and pairs.setdefault((c["batch_ref_num"], c["batch_date"]), c["mid"]) == c["mid"]:
+                loaded += 1
+        want[f["file_id"]] = (read, loaded, read - loaded)
+    rows = jobs.import_report(spark, small_dir).collect()
+    assert {r.file_id: (r.rows_read, r.rows_loaded, r.rows_rejected) for r in rows} == want
+    assert len({r.import_id for r in rows}) == len(rows)
+
+
+def test_assign_ids_are_gap_free_in_ext_id_order(spark, small_dir, model, backlog):
+    _, merchants, _ = backlog
+    new = sorted(m for m in merchants if m not in model.merchants)
+    top = max(m["id"] for m in model.merchants.values())
+    got = {r.ext_merchant_id: r.id for r in jobs.assign_ids(spark, small_dir).collect()}
+    assert got == {m: top + 1 + i for i, m in enumerate(new)}
+
+
+def test_resolve_batch_ids(spark, small_dir, backlog):
+    result, _, _ = backlog
+    rows = jobs.resolve_batch_ids(spark, small_dir).collect()
+    loaded = {(k, no): (c["batch_ref_num"], c["batch_date"]) for k, v in result.items() if v
+              for no, c in v["loaded"]}
+    assert {(r.file_id, r.record_no): (r.batch_ref_num, r.batch_date) for r in rows} == loaded
+    by_pair = {}
+    for r in rows:
+        by_pair.setdefault((r.batch_ref_num, r.batch_date), set()).add(r.batch_id)
+    assert all(len(ids) == 1 for ids in by_pair.values())
