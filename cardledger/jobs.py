@@ -8,6 +8,8 @@ default to values derived from the data, as described on each job.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from .operators import approx, audits, cascade, extract, mapping, reports
 from .plans import import_plan as ip
 from .sources.tables import read_ledger, read_reports
 
+log = logging.getLogger("cardledger")
+
 # ----------------------------------------------------------------- reading files
 
 
@@ -34,8 +38,17 @@ def file_shape_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def map_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of importable files projected onto the nine logical fields."""
-    return mapping.map_columns(read_reports(spark, tables_dir))
+    """Records of importable files projected onto the nine logical fields.
+
+    Files that cannot be bound are reported on the ``cardledger`` logger with
+    the fields whose header is missing.
+    """
+    rep = read_reports(spark, tables_dir)
+    headers = mapping.file_headers(rep)
+    failed = headers.where(F.col("status") == "failed").select("file_id", "missing_fields")
+    for row in failed.limit(100).collect():
+        log.warning("file %s cannot be imported: missing %s", row.file_id, ", ".join(row.missing_fields))
+    return mapping.mapped_records(rep, headers)
 
 
 def conform_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,8 +147,13 @@ def append_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every incoming record kept out of the ledger, with its first reason and raw text."""
-    return _plan(spark, tables_dir).rejected_rows
+    """Every incoming record kept out of the ledger, with its first reason and raw text.
+
+    The rejects are written to a quarantine table in the work folder, which is returned.
+    """
+    from .session import materialize
+
+    return materialize(_plan(spark, tables_dir).rejected_rows, "quarantine")
 
 
 def import_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
