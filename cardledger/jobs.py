@@ -82,8 +82,9 @@ def late_batches(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFr
 # ------------------------------------------------------- planning the backlog
 
 
-def _plan(spark: SparkSession, tables_dir: str, mode: str = ip.SEQUENTIAL) -> ip.ImportPlan:
-    return ip.ImportPlan(read_reports(spark, tables_dir), read_ledger(spark, tables_dir), mode)
+def _plan(spark: SparkSession, tables_dir: str, mode: str = ip.SEQUENTIAL, per_record: bool = False) -> ip.ImportPlan:
+    return ip.ImportPlan(read_reports(spark, tables_dir), read_ledger(spark, tables_dir), mode,
+                         per_record=per_record)
 
 
 def merge_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ def resolve_merchant_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_batch_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each loaded incoming transaction with the surrogate id of its batch."""
-    numbered = ip.NumberedImport(_plan(spark, tables_dir))
+    numbered = ip.NumberedImport(_plan(spark, tables_dir, per_record=True))
     tx = numbered.transactions()
     b = numbered.plan.ledger.batches.select("id", "batch_ref_num", "batch_date").unionByName(
         numbered.batches.select("id", "batch_ref_num", "batch_date"))
@@ -130,7 +131,7 @@ def append_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from .schema import LEDGER_SCHEMAS
 
-    plan = _plan(spark, tables_dir)
+    plan = _plan(spark, tables_dir, per_record=True)
     numbered = ip.NumberedImport(plan)
     store = _seeded_store(spark, tables_dir, "append")
     base = store.state()
@@ -153,7 +154,7 @@ def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from .session import materialize
 
-    return materialize(_plan(spark, tables_dir).rejected_rows, "quarantine")
+    return materialize(_plan(spark, tables_dir, per_record=True).rejected_rows, "quarantine")
 
 
 def import_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,7 +169,7 @@ def batch_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merchant_name_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming merchant names differing from the kept name: cosmetic variants or renames."""
-    return ip.merchant_name_drift(_plan(spark, tables_dir))
+    return ip.merchant_name_drift(_plan(spark, tables_dir, per_record=True))
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

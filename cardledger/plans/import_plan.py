@@ -55,10 +55,13 @@ class ImportPlan:
     """Lazily built DataFrames describing one import run. Nothing is written."""
 
     def __init__(self, reports: Reports, ledger: Ledger, mode: str = SEQUENTIAL,
-                 file_ids: list[str] | DataFrame | None = None):
+                 file_ids: list[str] | DataFrame | None = None, per_record: bool = True):
+        """``per_record=False`` for plans that only need per-file or per-batch results:
+        the records are then aggregated straight from the parse and never written."""
         if mode not in MODES:
             raise ValueError(f"unknown import mode {mode!r}")
         self.mode = mode
+        self.per_record = per_record
         self.ledger = ledger
         files = reports.files
         if isinstance(file_ids, DataFrame):
@@ -81,8 +84,9 @@ class ImportPlan:
         Claims, rejects and loaded rows all read them, so they are parsed and
         checked once and written to the work folder.
         """
-        rec = conformed_records(self.reports, self.headers, keep=("received_at", "sender", "text"))
-        return materialize(rec.withColumn(SCOPE, self.scope), "records")
+        keep = ("received_at", "sender", "text") if self.per_record else ("received_at", "sender")
+        rec = conformed_records(self.reports, self.headers, keep=keep).withColumn(SCOPE, self.scope)
+        return materialize(rec, "records") if self.per_record else rec
 
     @cached_property
     def valid_records(self) -> DataFrame:
