@@ -382,3 +382,13 @@ def export_ledger_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
     url = jdbc.derby_url(scratch_path(spark, "derby"))
     jdbc.export_ledger(read_ledger(spark, tables_dir), url, jdbc.DERBY_PROPERTIES)
     return jdbc.read_back_counts(spark, url, jdbc.DERBY_PROPERTIES)
+
+
+def monthly_merchant_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant and batch month: batches, transactions, refunds and total."""
+    return reports.monthly_merchant_volume(read_ledger(spark, tables_dir))
+
+
+def card_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant and card type: count, total and their shares of the merchant's business."""
+    return reports.card_type_mix(read_ledger(spark, tables_dir))

@@ -427,3 +427,53 @@ ROLLBACK_IMPORT_SQL = """
 SELECT * FROM ledger_txns
 WHERE import_id <> (SELECT arg_min(import_id, id) FROM ledger_txns)
 """
+
+
+def monthly_merchant_volume(ledger: Ledger) -> DataFrame:
+    """Per merchant and batch month (yyyy-MM): batches, transactions, refunds and signed total."""
+    per_batch = ledger.transactions.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("type") == "Refund").alias("refunds"),
+        F.sum("amount").alias("amount"))
+    b = ledger.batches.select(F.col("id").alias("batch_id"), "merchant_id",
+                              F.date_format("batch_date", "yyyy-MM").alias("month"))
+    per = per_batch.join(b, "batch_id").groupBy("merchant_id", "month").agg(
+        F.count(F.lit(1)).alias("batches"), F.sum("n").alias("transactions_count"),
+        F.sum("refunds").alias("refunds"), F.sum("amount").cast(TOTAL_TYPE).alias("total"))
+    m = ledger.merchants.select(F.col("id").alias("merchant_id"), "ext_merchant_id")
+    return per.join(m, "merchant_id").select("ext_merchant_id", "month", "batches", "transactions_count",
+                                             "refunds", "total")
+
+
+def card_type_mix(ledger: Ledger) -> DataFrame:
+    """Per merchant and card type: count and total, and their shares of the merchant's count and net total."""
+    per = ledger.transactions.groupBy("batch_id", "card_type").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    b = ledger.batches.select(F.col("id").alias("batch_id"), "merchant_id")
+    per = per.join(b, "batch_id").groupBy("merchant_id", "card_type").agg(
+        F.sum("n").alias("transactions_count"), F.sum("amount").cast(TOTAL_TYPE).alias("total"))
+    whole = per.groupBy("merchant_id").agg(F.sum("transactions_count").alias("_n"), F.sum("total").alias("_t"))
+    m = ledger.merchants.select(F.col("id").alias("merchant_id"), "ext_merchant_id")
+    return per.join(whole, "merchant_id").join(m, "merchant_id").select(
+        "ext_merchant_id", "card_type", "transactions_count", "total",
+        (F.col("transactions_count") / F.col("_n")).alias("count_share"),
+        F.when(F.col("_t") != 0, (F.col("total") / F.col("_t")).cast("double")).alias("amount_share"))
+
+
+MONTHLY_MERCHANT_VOLUME_SQL = """
+SELECT m.ext_merchant_id, strftime(b.batch_date, '%Y-%m') AS month, count(DISTINCT b.id) AS batches,
+       count(*) AS transactions_count, count(*) FILTER (WHERE t.type = 'Refund') AS refunds,
+       CAST(sum(t.amount) AS DECIMAL(28,2)) AS total
+FROM ledger_txns t JOIN ledger_batches b ON t.batch_id = b.id JOIN ledger_merchants m ON b.merchant_id = m.id
+GROUP BY m.id, m.ext_merchant_id, 2
+"""
+
+CARD_TYPE_MIX_SQL = """
+WITH per AS (
+  SELECT b.merchant_id, t.card_type, count(*) AS transactions_count, CAST(sum(t.amount) AS DECIMAL(28,2)) AS total
+  FROM ledger_txns t JOIN ledger_batches b ON t.batch_id = b.id GROUP BY b.merchant_id, t.card_type),
+whole AS (SELECT merchant_id, sum(transactions_count) AS n, sum(total) AS t FROM per GROUP BY merchant_id)
+SELECT m.ext_merchant_id, p.card_type, p.transactions_count, p.total,
+       p.transactions_count / w.n AS count_share,
+       CASE WHEN w.t <> 0 THEN CAST(p.total AS DOUBLE) / CAST(w.t AS DOUBLE) END AS amount_share
+FROM per p JOIN whole w ON p.merchant_id = w.merchant_id JOIN ledger_merchants m ON p.merchant_id = m.id
+"""
