@@ -249,5 +249,18 @@ def write_partial_import(store: LedgerStore, reports: Reports, file_id: str, fra
 
 
 __all__ = ["HeaderError", "ImportIdInUse", "create_ledger", "table_counts", "import_report", "import_folder",
-           "import_backlog", "resume", "rollback", "cascade_delete", "cascade_update", "write_partial_import",
+           "import_backlog", "import_paths", "resume", "rollback", "cascade_delete", "cascade_update",
+           "write_partial_import",
            "file_headers"]
+
+
+def import_paths(store: LedgerStore, paths: str | list[str], mapping: dict[str, str] | None = None,
+                 delimiter: str = ",", quote: str = '"', files_per_commit: int | None = None) -> DataFrame:
+    """Import delimited files from disk, each as its own import, in modification-time order.
+
+    ``mapping`` (field -> header text) replaces the default header names.
+    """
+    from ..sources.files import read_report_files
+
+    reports = read_report_files(store.spark, paths, delimiter, quote, mapping)
+    return import_backlog(store, reports, files_per_commit)
