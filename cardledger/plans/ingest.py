@@ -63,14 +63,11 @@ def table_counts(store: LedgerStore) -> DataFrame:
 
 
 def new_prefix(store: LedgerStore) -> str:
-    """A 14-hex-digit import id prefix (microsecond clock) unused in the store."""
+    """A 14-hex-digit import id prefix (microsecond clock) that no stored import id starts with."""
     used = store.import_ids()
-    ledger = store.read()
     while True:
         prefix = f"{time.time_ns() // 1000:014x}"
-        taken = prefix + "." in used or ledger.transactions.where(
-            F.startswith(F.col("import_id"), F.lit(prefix))).limit(1).count() > 0
-        if not taken:
+        if prefix + "." not in used and not store.has_import_partition(prefix + "*"):
             return prefix
 
 
@@ -169,9 +166,14 @@ def import_backlog(store: LedgerStore, reports: Reports, files_per_commit: int |
     run after that many steps.
     """
     done = store.table("import_log")
+    if files_per_commit is None:
+        todo = reports.files.select("file_id").join(done.select("file_id"), "file_id", "left_anti")
+        if todo.limit(1).count():
+            _run(store, reports, SEQUENTIAL, todo)
+        return backlog_result(store, reports)
     files = materialize(_ordered_files(reports, done), "backlog-files")
     n = files.count()
-    step = files_per_commit or max(n, 1)
+    step = files_per_commit
     for k, first in enumerate(range(0, n, step)):
         if stop_after is not None and k >= stop_after:
             break

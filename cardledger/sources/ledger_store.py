@@ -142,7 +142,7 @@ class LedgerStore:
     def write_segment(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as a new segment of ``table``; returns the segment path (not yet committed)."""
         path = f"{self.root}/{table}/seg={uuid.uuid4().hex}"
-        if table in ("transactions", "quarantine"):
+        if table == "transactions":
             # One shuffle so each import lands in few files; AQE splits an import holding a large share.
             writer = df.hint("rebalance", "import_id").write.mode("errorifexists").partitionBy("import_id")
         else:
@@ -179,3 +179,8 @@ class LedgerStore:
         """Import ids (or id prefixes ending in '.') the store's commits know about."""
         st = self.state()
         return set(st.imports) | set(st.pending) | set(st.hidden)
+
+    def has_import_partition(self, pattern: str) -> bool:
+        """Whether any transaction partition folder matches ``import_id=<pattern>`` (a glob)."""
+        found = self._fs.globStatus(self._path(f"{self.root}/transactions/seg=*/import_id={pattern}"))
+        return found is not None and len(found) > 0
