@@ -1,6 +1,6 @@
 """Import jobs: change a stored ledger (see ``sources.ledger_store``).
 
-Each import follows the reference order of writes: header check before any
+Each import writes in a fixed order: header check before any
 write, then new merchants, new batches and finally transactions. Before the
 transactions are written the import's ids are committed as *pending*, so a
 run stopped in the middle leaves an import that readers skip and that
