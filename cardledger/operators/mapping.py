@@ -39,8 +39,9 @@ def file_headers(reports: Reports) -> DataFrame:
     f = reports.files.join(header_rows, "file_id", "left").select(
         "*", *dialect_columns(F.col("delimiter"), F.col("quote")))
     header_text = strip_bom(F.coalesce(F.col("_h"), F.lit("")))
-    mapping = F.coalesce(F.from_json("mapping_json", T.MapType(T.StringType(), T.StringType())),
-                         _default_mapping())
+    # NULL means the default mapping; text that is no JSON object binds no field, so the file fails.
+    mapping = F.when(F.col("mapping_json").isNull(), _default_mapping()).otherwise(
+        F.from_json("mapping_json", T.MapType(T.StringType(), T.StringType())))
     f = f.select(*FILE_COLUMNS, *DIALECT,
                  split_record(header_text, F.col("quote")).alias("header"),
                  F.coalesce(F.startswith(F.col("_h"), F.lit(BOM)), F.lit(False)).alias("has_bom"),

@@ -190,3 +190,18 @@ def test_create_ledger_is_idempotent(spark, tiny_dir):
         "merchants": led.merchants.count(), "batches": led.batches.count(),
         "transactions": led.transactions.count()}
     assert len(store.versions()) == 1
+
+
+def test_custom_mapping_and_broken_mapping(spark):
+    from cardledger.operators.mapping import header_check
+    custom = {"mid": "MID", "dba": "DBA", "batch_date": "BD", "batch_ref_num": "REF", "trans_date": "TD",
+              "trans_type": "TT", "trans_card_type": "CT", "trans_card_num": "CN", "trans_amount": "AMT"}
+    header = "BD,MID,AMT,Note,DBA,REF,CT,TD,TT,CN"
+    files, lines = report_tables(spark, [("c", [header] + F1[1:])], mapping=custom)
+    assert [r.status for r in header_check(Reports(files, lines)).collect()] == ["ok"]
+    eight = {k: v for k, v in custom.items() if k != "dba"}
+    files, lines = report_tables(spark, [("e", [header] + F1[1:])], mapping=eight)
+    row = header_check(Reports(files, lines)).first()
+    assert (row.status, list(row.missing_fields)) == ("failed", ["dba"])
+    broken = files.withColumn("mapping_json", F.lit("{not json"))
+    assert header_check(Reports(broken, lines)).first().status == "failed"
