@@ -52,9 +52,32 @@ def work_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+# Scratch paths created by this process, so they (and only they) can be released.
+_CREATED: list[str] = []
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unused path under the work folder."""
-    return f"{work_dir(spark)}/cardledger-{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unused path under the work folder, remembered for :func:`release_scratch`."""
+    path = f"{work_dir(spark)}/cardledger-{name}-{uuid.uuid4().hex[:12]}"
+    _CREATED.append(path)
+    return path
+
+
+def release_scratch(spark: SparkSession) -> int:
+    """Delete the scratch paths this process created; returns how many existed.
+
+    Call it once the DataFrames that read them are no longer needed.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _CREATED:
+        path = jvm.org.apache.hadoop.fs.Path(_CREATED.pop())
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            fs.delete(path, True)
+            removed += 1
+    return removed
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

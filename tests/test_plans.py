@@ -43,3 +43,19 @@ def test_top_per_month_limits_before_the_shuffle(spark, tiny_dir):
 def test_record_scan_pushes_filters(spark, tiny_dir):
     plan = plan_of(jobs.conform_types(spark, tiny_dir))
     assert "PushedFilters: [IsNotNull(record_no), IsNotNull(text), GreaterThan(record_no,0)" in plan
+
+
+def test_release_scratch_removes_only_own_paths(spark):
+    import os
+
+    from cardledger.session import materialize, release_scratch, work_dir
+    root = work_dir(spark).replace("file:", "")
+    before = set(os.listdir(root))
+    df = materialize(spark.range(5), "probe")
+    assert df.count() == 5
+    made = set(os.listdir(root)) - before
+    assert made
+    release_scratch(spark)
+    after = set(os.listdir(root))
+    assert not (made & after)
+    assert before - after <= {p for p in before if p.startswith("cardledger-")}
