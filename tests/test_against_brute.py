@@ -214,3 +214,18 @@ def test_resolve_batch_ids(spark, small_dir, backlog):
     for r in rows:
         by_pair.setdefault((r.batch_ref_num, r.batch_date), set()).add(r.batch_id)
     assert all(len(ids) == 1 for ids in by_pair.values())
+
+
+def test_import_folder_counts_match_sequential(spark, tiny_dir):
+    small = Model(tiny_dir)
+    result, _, _ = small.backlog()
+    got = {r.file_id: (r.status, r.rows_read, r.rows_loaded, r.rows_rejected)
+           for r in jobs.import_folder(spark, tiny_dir).collect()}
+    want = {}
+    for k, v in result.items():
+        if v is None:
+            want[k] = ("failed", 0, 0, 0)
+        else:
+            c = v["counts"]
+            want[k] = ("loaded", c["rows_read"], c["rows_loaded"], c["rows_read"] - c["rows_loaded"])
+    assert got == want
