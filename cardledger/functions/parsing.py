@@ -29,12 +29,13 @@ def _char(col: Column) -> Column:
 def dialect_columns(delimiter: Column, quote: Column) -> list[Column]:
     """Per-file pattern columns: plain split, raw field, quoted field, doubled quote."""
     d, q = _char(delimiter), _char(quote)
+    # Quoted body as an unrolled, possessive loop: Q [^Q]*+ (QQ [^Q]*+)*+ -- no backtracking.
+    body = F.concat(F.lit("[^"), q, F.lit("]*+(?:"), q, q, F.lit("[^"), q, F.lit("]*+)*+"))
     field_re = F.concat(
         F.lit("(?s)(?<=^|"), d, F.lit(")(?:"),
-        q, F.lit("(?:[^"), q, F.lit("]|"), q, q, F.lit(")*(?:"), q, F.lit("[^"), d, F.lit("]*)?"),
-        F.lit("|[^"), d, q, F.lit("][^"), d, F.lit("]*|)"))
-    quoted_re = F.concat(F.lit("(?s)^"), q, F.lit("((?:[^"), q, F.lit("]|"), q, q, F.lit(")*)(?:"), q,
-                         F.lit("(.*))?$"))
+        q, body, F.lit("(?:"), q, F.lit("[^"), d, F.lit("]*+)?"),
+        F.lit("|[^"), d, q, F.lit("][^"), d, F.lit("]*+|)"))
+    quoted_re = F.concat(F.lit("(?s)^"), q, F.lit("("), body, F.lit(")(?:"), q, F.lit("(.*+))?$"))
     return [d.alias("_split_re"), field_re.alias("_field_re"), quoted_re.alias("_quoted_re"),
             F.concat(quote, quote).alias("_qq")]
 
