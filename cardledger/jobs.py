@@ -304,8 +304,13 @@ def create_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def import_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of importing each received file by itself onto the stored ledger (nothing is written)."""
+    import time
+
     plan = _plan(spark, tables_dir, ip.ALONE)
-    ids = ip.file_import_ids(plan.headers, "0" * 14)
+    prefix = f"{time.time_ns() // 1000:014x}"
+    while plan.ledger.transactions.where(F.startswith("import_id", F.lit(prefix))).limit(1).count():
+        prefix = f"{time.time_ns() // 1000:014x}"
+    ids = ip.file_import_ids(plan.headers, prefix)
     return plan.file_counts.join(ids, "file_id").select(
         "file_id", "import_id", "rows_read", "rows_loaded", "rows_rejected")
 
