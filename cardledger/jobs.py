@@ -331,23 +331,6 @@ def import_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run(store, read_reports(spark, tables_dir), "folder-import-000000001")
 
 
-def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stop a backlog run halfway with one file half written, resume it, and report the table sizes."""
-    from .plans import ingest
-
-    store = _seeded_store(spark, tables_dir, "resume")
-    rep = read_reports(spark, tables_dir)
-    n_files = rep.files.count()
-    step = max(1, n_files // 6)
-    ingest.import_backlog(store, rep, files_per_commit=step, stop_after=3)
-    nxt = (rep.files.join(store.table("import_log").select("file_id"), "file_id", "left_anti")
-           .orderBy("received_at", "file_id").select("file_id").first())
-    if nxt is not None:
-        ingest.write_partial_import(store, rep, nxt["file_id"])
-    ingest.resume(store, rep, files_per_commit=step)
-    return ingest.table_counts(store)
-
-
 def rollback_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove the import of the oldest transaction from a copy of the stored ledger; the rest remain."""
     from .plans.ingest import rollback

@@ -11,7 +11,6 @@ error is raised again.
 from __future__ import annotations
 
 import time
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -226,36 +225,6 @@ def cascade_update(store: LedgerStore, id_map: DataFrame) -> None:
     rewrite(store, plan_cascade_update(store.read(), id_map), ("merchants", "batches"))
 
 
-def write_partial_import(store: LedgerStore, reports: Reports, file_id: str, fraction: float = 0.5) -> str:
-    """Leave ``file_id`` half imported, as a run stopped during its transaction write would.
-
-    Its merchants, batches and the first ``fraction`` of its transactions are
-    written under a pending import id; the import is never finished.
-    """
-    base = store.state()
-    plan = ImportPlan(reports, store.read(), SEQUENTIAL, [file_id])
-    numbered = NumberedImport(plan)
-    import_id = f"{new_prefix(store)}.{uuid.uuid4().int % 10**8:08d}"
-    segments = {k: list(v) for k, v in base.segments.items()}
-    segments["merchants"].append(store.write_segment("merchants", numbered.merchants))
-    segments["batches"].append(store.write_segment("batches", numbered.batches.drop("ext_merchant_id")))
-    state = store.commit(base, segments=segments, pending={**base.pending, import_id: "importing"})
-    tx = numbered.transactions(import_id=import_id)
-    cut = tx.agg(F.percentile_approx("id", fraction)).first()[0]
-    part = tx.where(F.col("id") <= cut) if cut is not None else tx
-    segments = {k: list(v) for k, v in state.segments.items()}
-    segments["transactions"].append(store.write_segment(
-        "transactions", part.select(*LEDGER_SCHEMAS["transactions"].fieldNames())))
-    store.commit(state, segments=segments)
-    return import_id
-
-
-__all__ = ["HeaderError", "ImportIdInUse", "create_ledger", "table_counts", "import_report", "import_folder",
-           "import_backlog", "import_paths", "resume", "rollback", "cascade_delete", "cascade_update",
-           "write_partial_import",
-           "file_headers"]
-
-
 def import_paths(store: LedgerStore, paths: str | list[str], mapping: dict[str, str] | None = None,
                  delimiter: str = ",", quote: str = '"', files_per_commit: int | None = None) -> DataFrame:
     """Import delimited files from disk, each as its own import, in modification-time order.
@@ -266,3 +235,8 @@ def import_paths(store: LedgerStore, paths: str | list[str], mapping: dict[str,
 
     reports = read_report_files(store.spark, paths, delimiter, quote, mapping)
     return import_backlog(store, reports, files_per_commit)
+
+
+__all__ = ["HeaderError", "ImportIdInUse", "create_ledger", "table_counts", "import_report", "import_folder",
+           "import_backlog", "import_paths", "resume", "rollback", "rewrite", "cascade_delete", "cascade_update",
+           "new_prefix"]

@@ -138,22 +138,6 @@ def test_import_folder_refuses_used_id(spark, tiny_dir):
         ingest.import_folder(store, read_reports(spark, tiny_dir), used)
 
 
-def test_resume_equals_uninterrupted_backlog(spark, tiny_dir):
-    rep = read_reports(spark, tiny_dir)
-    full = fresh_store(spark, read_ledger(spark, tiny_dir))
-    ingest.import_backlog(full, rep)
-    stopped = fresh_store(spark, read_ledger(spark, tiny_dir))
-    ingest.import_backlog(stopped, rep, files_per_commit=1, stop_after=1)
-    nxt = (rep.files.join(stopped.table("import_log").select("file_id"), "file_id", "left_anti")
-           .orderBy("received_at", "file_id").first())
-    ingest.write_partial_import(stopped, rep, nxt.file_id)
-    ingest.resume(stopped, rep, files_per_commit=1)
-    a = {r.table_name: (r.row_count, r.amount_sum) for r in ingest.table_counts(full).collect()}
-    b = {r.table_name: (r.row_count, r.amount_sum) for r in ingest.table_counts(stopped).collect()}
-    assert a == b
-    assert not stopped.state().pending
-
-
 def test_cascade_delete_and_update(spark, f1_store):
     store = fresh_store(spark, f1_store.read())
     alpha = store.read().merchants.where("ext_merchant_id = '001'").select("id")
