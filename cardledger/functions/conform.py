@@ -101,3 +101,13 @@ def conform(mapped: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def batch_key(mid: Column, batch_ref_num: Column, batch_date: Column) -> Column:
     """Text key of a batch: ``mid_ref_yyyy-MM-dd``."""
     return F.concat(mid, F.lit("_"), batch_ref_num, F.lit("_"), F.date_format(batch_date, "yyyy-MM-dd"))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_month(ts: Column) -> Column:
+    """The UTC month of a timestamp as yyyy-MM."""
+    return F.date_format(utc_date(ts), "yyyy-MM")

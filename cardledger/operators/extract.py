@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.conform import batch_key
+from ..functions.conform import batch_key, utc_date
 
 
 def valid(conformed: DataFrame) -> DataFrame:
@@ -44,6 +44,6 @@ def late_batches(conformed: DataFrame, days: int = 30) -> DataFrame:
     """
     per = valid(conformed).groupBy("file_id", "received_at", "mid", "batch_ref_num", "batch_date").agg(
         F.count(F.lit(1)).alias("records"))
-    late = F.datediff(F.to_date("received_at"), F.col("batch_date"))
+    late = F.datediff(utc_date(F.col("received_at")), F.col("batch_date"))
     return (per.withColumn("days_late", late.cast("int")).where(F.col("days_late") > days)
             .select("file_id", "mid", "batch_ref_num", "batch_date", "days_late", "records"))

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from ..functions.conform import batch_key
+from ..functions.conform import batch_key, utc_month
 from ..operators.keys import assign_new_ids, max_id, with_dense_index, with_running_offset
 from ..operators.mapping import conformed_records, file_headers, join_file_facts
 from ..schema import REJECT_REASONS, TOTAL_TYPE, VALUE_REASONS
@@ -332,7 +332,7 @@ def import_counts(plan: ImportPlan) -> DataFrame:
 
 def reject_summary(plan: ImportPlan) -> DataFrame:
     """Per (sender, month of receipt, reason): rejected records and records read in those files."""
-    counts = plan.file_counts.withColumn("month", F.date_format("received_at", "yyyy-MM"))
+    counts = plan.file_counts.withColumn("month", utc_month(F.col("received_at")))
     read = counts.groupBy("sender", "month").agg(F.sum("rows_read").alias("read"))
     per_reason = counts.select("sender", "month", F.explode(F.array(*[
         F.struct(F.lit(r).alias("reason"), F.col(r).alias("rejects")) for r in REJECT_REASONS])).alias("r"))
@@ -345,7 +345,7 @@ def reject_summary(plan: ImportPlan) -> DataFrame:
 
 def sender_volume(plan: ImportPlan) -> DataFrame:
     """Per (sender, month of receipt): files, failed files, records read/loaded/rejected, loaded amount."""
-    s = plan.file_status.withColumn("month", F.date_format("received_at", "yyyy-MM"))
+    s = plan.file_status.withColumn("month", utc_month(F.col("received_at")))
     return s.groupBy("sender", "month").agg(
         F.count(F.lit(1)).alias("files"),
         F.count_if(F.col("status") == "failed").alias("failed_files"),

@@ -59,3 +59,14 @@ def test_release_scratch_removes_only_own_paths(spark):
     after = set(os.listdir(root))
     assert not (made & after)
     assert before - after <= {p for p in before if p.startswith("cardledger-")}
+
+
+def test_dates_do_not_follow_the_session_time_zone(spark, small_dir):
+    base = sorted(tuple(r) for r in jobs.late_batches(spark, small_dir).collect())
+    months = sorted(tuple(r) for r in jobs.sender_volume(spark, small_dir).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        assert sorted(tuple(r) for r in jobs.late_batches(spark, small_dir).collect()) == base
+        assert sorted(tuple(r) for r in jobs.sender_volume(spark, small_dir).collect()) == months
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
