@@ -80,7 +80,7 @@ def _run(store: LedgerStore, reports: Reports, mode: str, files: DataFrame | lis
          import_id: str | None = None, on_commit=None) -> DataFrame:
     """Plan one import step against the current store state, write it and return per-file results.
 
-    ``on_commit(plan, numbered, ids, status)`` runs after the step is committed.
+    ``on_commit(step_key)`` runs after the step is committed.
     """
     base = store.state()
     ledger = store.read()
@@ -110,6 +110,10 @@ def _run(store: LedgerStore, reports: Reports, mode: str, files: DataFrame | lis
         log = status.select("file_id", "received_at", "import_id", "status", "error", "rows_read", "rows_loaded",
                             "rows_rejected", "loaded_amount")
         log_seg = store.write_segment("import_log", log)
+        added = numbered.merchants.join(plan.new_merchants.select("ext_merchant_id", "first_file_id"),
+                                        "ext_merchant_id").join(ids, F.col("first_file_id") == F.col("file_id"))
+        nm_seg = store.write_segment("new_merchants", added.select(
+            F.col("ext_merchant_id").alias("mid"), "name", "first_file_id", "import_id"))
     except Exception:
         pending = dict(state.pending)
         pending.pop(hide_key, None)
@@ -119,11 +123,13 @@ def _run(store: LedgerStore, reports: Reports, mode: str, files: DataFrame | lis
     segments["transactions"].append(tx_seg)
     segments["quarantine"].append(q_seg)
     segments["import_log"].append(log_seg)
+    segments["new_merchants"].append(nm_seg)
     pending = dict(state.pending)
     pending.pop(hide_key, None)
-    store.commit(state, segments=segments, pending=pending, imports={**state.imports, hide_key: "done"})
+    step = {"status": "done", "import_log": log_seg, "new_merchants": nm_seg}
+    store.commit(state, segments=segments, pending=pending, imports={**state.imports, hide_key: step})
     if on_commit is not None:
-        on_commit(plan, numbered, ids, status)
+        on_commit(hide_key)
     return status
 
 

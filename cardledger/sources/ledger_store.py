@@ -36,6 +36,8 @@ EXTRA_SCHEMAS = {
     "quarantine": "file_id string, record_no bigint, reason string, text string, import_id string",
     # Records received by a stream and not yet imported.
     "staged_lines": "file_id string, record_no bigint, text string",
+    # Merchants each import added, with the file that first brought them.
+    "new_merchants": "mid string, name string, first_file_id string, import_id string",
     # One row per processed file: its import id (NULL when failed) and counts.
     "import_log": ("file_id string, received_at timestamp, import_id string, status string, error string, "
                    "rows_read bigint, rows_loaded bigint, rows_rejected bigint, loaded_amount decimal(28,2)"),
