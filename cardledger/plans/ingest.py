@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from ..operators.cascade import cascade_delete as plan_cascade_delete
 from ..operators.cascade import cascade_update as plan_cascade_update
 from ..operators.keys import with_dense_index
-from ..operators.mapping import file_headers
 from ..schema import LEDGER_SCHEMAS, TOTAL_TYPE
 from ..session import materialize
 from ..sources.ledger_store import TABLES, LedgerStore
