@@ -189,3 +189,17 @@ def test_custom_mapping_and_broken_mapping(spark):
     assert (row.status, list(row.missing_fields)) == ("failed", ["dba"])
     broken = files.withColumn("mapping_json", F.lit("{not json"))
     assert header_check(Reports(broken, lines)).first().status == "failed"
+
+
+def test_header_only_file_and_one_large_batch(spark):
+    store = fresh_store(spark)
+    header = F1[0]
+    # 2,500 made-up records of a single batch, spread over several partitions.
+    big = [header] + [f"2020-03-01,555,1.00,n{i},Big,900,VI,2020-03-01,Sale,****{i:04d}" for i in range(2500)]
+    files, lines = report_tables(spark, [("empty", [header]), ("big", big)])
+    rep = Reports(files, lines.repartition(7))
+    out = {r.file_id: (r.status, r.rows_read, r.rows_loaded) for r in ingest.import_backlog(store, rep).collect()}
+    assert out == {"empty": ("loaded", 0, 0), "big": ("loaded", 2500, 2500)}
+    assert counts(store) == (1, 1, 2500)
+    ids = [r.id for r in store.read().transactions.collect()]
+    assert len(set(ids)) == 2500
