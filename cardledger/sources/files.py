@@ -33,6 +33,7 @@ def read_report_files(spark: SparkSession, paths: str | list[str], delimiter: st
            .select(F.col("value").alias("line"),
                    F.col("_metadata.file_path").alias("file_id"),
                    F.col("_metadata.file_modification_time").alias("received_at"),
+                   F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("pos")))
     files = raw.groupBy("file_id").agg(F.first("received_at").alias("received_at"))
     if files.limit(1).count() == 0:
@@ -40,16 +41,16 @@ def read_report_files(spark: SparkSession, paths: str | list[str], delimiter: st
     quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit(quote), F.lit("")))
     lines = raw.withColumn("quotes", quotes.cast("bigint"))
     # Quote characters before each line within its file, then whether the line starts a record.
-    lines = with_running_offset(lines, ["file_id", "pos"], "quotes", "before")
+    lines = with_running_offset(lines, ["file_id", "block", "pos"], "quotes", "before")
     file_start = lines.groupBy("file_id").agg(F.min("before").alias("file_before"))
     lines = lines.join(file_start, "file_id").withColumn(
         "starts", (((F.col("before") - F.col("file_before")) % 2) == 0).cast("bigint"))
-    lines = with_running_offset(lines, ["file_id", "pos"], "starts", "started")
+    lines = with_running_offset(lines, ["file_id", "block", "pos"], "starts", "started")
     first = lines.groupBy("file_id").agg(F.min("started").alias("file_started"))
     lines = lines.join(first, "file_id").withColumn(
         "record_no", F.col("started") - F.col("file_started") + F.col("starts") - 1)
     records = lines.groupBy("file_id", "record_no").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "line"))), lambda s: s["line"]),
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("block", "pos", "line"))), lambda s: s["line"]),
                      "\n").alias("text"))
     file_rows = files.select(
         "file_id", "received_at", F.lit(sender).alias("sender"), F.lit(delimiter).alias("delimiter"),

@@ -55,3 +55,18 @@ def test_semicolon_and_single_quote(spark):
 def test_missing_file_is_an_error(spark):
     with pytest.raises(Exception):
         read_report_files(spark, os.path.join(tempfile.mkdtemp(), "absent.csv"))
+
+
+def test_records_rebuilt_across_many_splits(spark):
+    # Made-up records; every third one has a quoted name with a line break.
+    body = [f'2020-03-01,{i},1.00,"n{i}{chr(10) + "x" if i % 3 == 0 else ""}",Name,100,VI,2020-03-01,Sale,****0001'
+            for i in range(1500)]
+    path = write([F1[0]] + body)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rep = read_report_files(spark, path)
+        got = sorted((r.record_no, r.text) for r in rep.lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == list(enumerate([F1[0]] + body))
