@@ -37,17 +37,28 @@ def _batch_ids(ledger: Ledger, ext_merchant_id: str, batch_date, batch_ref_num:
     return b.join(m, "merchant_id").select(F.col("id").alias("batch_id"))
 
 
+# Up to this many batch ids are resolved first and pushed into the transaction scan as a literal
+# IN list (Parquet statistics then skip row groups); more ids are joined instead.
+PUSHED_BATCH_IDS = 1000
+
+
+def transactions_of(ledger: Ledger, batch_ids: DataFrame) -> DataFrame:
+    """Transactions whose batch_id is in ``batch_ids`` (column ``batch_id``)."""
+    few = [r[0] for r in batch_ids.limit(PUSHED_BATCH_IDS + 1).collect()]
+    if len(few) <= PUSHED_BATCH_IDS:
+        return ledger.transactions.where(F.col("batch_id").isin(few))
+    return ledger.transactions.join(batch_ids, "batch_id", "left_semi")
+
+
 def batch_transactions(ledger: Ledger, ext_merchant_id: str, batch_date, batch_ref_num: str) -> DataFrame:
     """All transactions of one batch, repeats kept, in no order."""
-    t = ledger.transactions.join(_batch_ids(ledger, ext_merchant_id, batch_date, batch_ref_num), "batch_id",
-                                 "left_semi")
+    t = transactions_of(ledger, _batch_ids(ledger, ext_merchant_id, batch_date, batch_ref_num))
     return t.select("transaction_date", "type", "card_type", "card_number", "amount")
 
 
 def batch_card_stats(ledger: Ledger, ext_merchant_id: str, batch_date, batch_ref_num: str) -> DataFrame:
     """Per card type of one batch: count, smallest type string and signed total."""
-    t = ledger.transactions.join(_batch_ids(ledger, ext_merchant_id, batch_date, batch_ref_num), "batch_id",
-                                 "left_semi")
+    t = transactions_of(ledger, _batch_ids(ledger, ext_merchant_id, batch_date, batch_ref_num))
     return t.groupBy("card_type").agg(
         F.count(F.lit(1)).alias("transactions_count"),
         F.min("type").alias("type"),
@@ -74,7 +85,7 @@ def merchant_stats(ledger: Ledger, ext_merchant_id: str, start=DEFAULT_START, en
         F.col("id").alias("merchant_id"))
     b = ledger.batches.where(F.col("batch_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     b = b.join(m, "merchant_id", "left_semi").select(F.col("id").alias("batch_id"), "merchant_id")
-    t = ledger.transactions.join(b, "batch_id")
+    t = transactions_of(ledger, b.select("batch_id")).join(b, "batch_id")
     return t.groupBy("merchant_id").agg(
         F.count(F.lit(1)).alias("transactions_count"), _total().alias("total")).drop("merchant_id")
 

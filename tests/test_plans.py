@@ -70,3 +70,9 @@ def test_dates_do_not_follow_the_session_time_zone(spark, small_dir):
         assert sorted(tuple(r) for r in jobs.sender_volume(spark, small_dir).collect()) == months
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_single_batch_lookup_pushes_ids_into_the_scan(spark, tiny_dir):
+    plan = plan_of(jobs.batch_transactions(spark, tiny_dir))
+    scan = next(line for line in plan.splitlines() if "ledger_txns" in line)
+    assert "In(batch_id" in scan or "EqualTo(batch_id" in scan
