@@ -91,28 +91,29 @@ def ledger_integrity(ledger: Ledger) -> DataFrame:
     m, b, t = ledger.merchants, ledger.batches, ledger.transactions
     merchant_ids = m.select(F.col("id").alias("merchant_id")).distinct()
     batch_ids = b.select(F.col("id").alias("batch_id")).distinct()
-    per_batch = t.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
-    orphan_txns = (per_batch.join(batch_ids, "batch_id", "left_anti")
-                   .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
-                   .select(F.lit("orphan_txns").alias("check"), "violations"))
-    keyed = b.join(m.select(F.col("id").alias("merchant_id"), "ext_merchant_id"), "merchant_id")
-    expected_key = F.concat_ws("_", "ext_merchant_id", "batch_ref_num", F.date_format("batch_date", "yyyy-MM-dd"))
-    domains = t.agg(
+    # One pass over transactions: per batch, the row count and the domain violations.
+    per_batch = t.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n"),
         F.count_if(~F.coalesce(F.col("type").isin(*TRANSACTION_TYPES, ""), F.lit(False))).alias("bad_type"),
         F.count_if(~F.coalesce(F.col("card_type").isin(*CARD_TYPES, ""), F.lit(False))).alias("bad_card_type"),
         F.count_if(F.col("transaction_date").isNull()).alias("null_transaction_date"))
-    domains = domains.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("check"), F.col(c).alias("violations"))
-        for c in ("bad_type", "bad_card_type", "null_transaction_date")])).alias("r")).select("r.*")
+    known = batch_ids.withColumn("_known", F.lit(True))
+    tx_checks = ("orphan_txns", "bad_type", "bad_card_type", "null_transaction_date")
+    totals = per_batch.join(known, "batch_id", "left").agg(
+        F.sum(F.when(F.col("_known").isNull(), F.col("n")).otherwise(0)).alias("orphan_txns"),
+        *[F.sum(c).alias(c) for c in tx_checks[1:]])
+    keyed = b.join(m.select(F.col("id").alias("merchant_id"), "ext_merchant_id"), "merchant_id")
+    expected_key = F.concat_ws("_", "ext_merchant_id", "batch_ref_num", F.date_format("batch_date", "yyyy-MM-dd"))
+    tx_rows = totals.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("check"), F.col(c).alias("violations")) for c in tx_checks])).alias("r")).select("r.*")
     parts = [
         _surplus(m, ["id"], "dup_merchant_id"),
         _surplus(m, ["ext_merchant_id"], "dup_ext_merchant_id"),
         _surplus(b, ["batch_id"], "dup_batch_id_text"),
         _surplus(b, ["batch_ref_num", "batch_date"], "dup_batch_ref_date"),
         _count(b.join(merchant_ids, "merchant_id", "left_anti"), "orphan_batches"),
-        orphan_txns,
         _count(keyed.where(~F.col("batch_id").eqNullSafe(expected_key)), "bad_batch_key"),
-        domains,
+        tx_rows,
     ]
     out = reduce(DataFrame.unionByName, parts)
     return out.select("check", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
