@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import CARD_TYPES, TRANSACTION_TYPES
+from ..session import materialize
 from ..sources.tables import Ledger
 
 COPY_COLUMNS = ["batch_id", "transaction_date", "type", "card_type", "card_number", "amount", "import_id"]
@@ -33,41 +34,44 @@ def _content_hash(seed: int) -> F.Column:
 def reloaded_imports(ledger: Ledger) -> DataFrame:
     """Imports whose rows repeat an earlier import's rows exactly (as multisets).
 
-    Each import gets an order-independent fingerprint: its row count and two
-    sums of independent 64-bit row hashes. Imports sharing a fingerprint are
-    compared row by row with the earliest one of their group (imports are
-    ordered by smallest transaction id), so no pairs within a group are formed
-    and no import's rows are gathered in one place.
+    Rows are first counted per (import, content): the multiset of every
+    import. Each import's fingerprint (rows, distinct rows and two sums of
+    independent 64-bit row hashes weighted by multiplicity) comes from that
+    table. Imports sharing a fingerprint are compared row by row with the
+    earliest one of their group (imports are ordered by smallest transaction
+    id), so no pairs within a group are formed and no import's rows are
+    gathered in one place.
     """
-    t = ledger.transactions
-    per_import = t.groupBy("import_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min("id").alias("first_id"),
-        F.sum(_content_hash(1).cast("decimal(38,0)")).alias("h1"),
-        F.sum(_content_hash(2).cast("decimal(38,0)")).alias("h2"))
-    fingerprint = ["rows", "h1", "h2"]
+    content = ledger.transactions.groupBy("import_id", *CONTENT_COLUMNS).agg(
+        F.count(F.lit(1)).alias("mult"), F.min("id").alias("first_id"))
+
+    def weighted(seed: int) -> F.Column:
+        return _content_hash(seed).cast("decimal(38,0)") * F.col("mult")
+
+    # One row per import, read by two branches: written once.
+    per_import = materialize(content.groupBy("import_id").agg(
+        F.sum("mult").alias("rows"), F.min("first_id").alias("first_id"),
+        F.sum(weighted(1)).alias("h1"), F.sum(weighted(2)).alias("h2"),
+        F.count(F.lit(1)).alias("distinct_rows")), "import-fingerprints")
+    fingerprint = ["rows", "distinct_rows", "h1", "h2"]
     leaders = (per_import.groupBy(*fingerprint)
                .agg(F.min_by("import_id", F.struct("first_id", "import_id")).alias("leader"),
                     F.count(F.lit(1)).alias("members"))
                .where(F.col("members") > 1))
     candidates = (per_import.join(leaders, fingerprint)
                   .where(F.col("import_id") != F.col("leader"))
-                  .select("import_id", "leader", "rows"))
-    # Exact check: both imports hold the same distinct rows with the same multiplicities.
-    content = t.groupBy("import_id", *CONTENT_COLUMNS).agg(F.count(F.lit(1)).alias("mult"))
-    content = content.withColumn("row_key", F.struct(*CONTENT_COLUMNS)).select("import_id", "row_key", "mult")
-    mine = content.join(candidates.select("import_id", "leader"), "import_id")
-    theirs = content.select(F.col("import_id").alias("leader"), F.col("row_key").alias("leader_row"),
-                            F.col("mult").alias("leader_mult"))
+                  .select("import_id", "leader", "rows", "distinct_rows"))
+    # Exact check: every distinct row of the import occurs in its leader with the same multiplicity;
+    # both hold the same number of distinct rows, so the multisets are equal.
+    keyed = content.select("import_id", F.struct(*CONTENT_COLUMNS).alias("row_key"), "mult")
+    mine = keyed.join(candidates.select("import_id", "leader"), "import_id")
+    theirs = keyed.select(F.col("import_id").alias("leader"), F.col("row_key").alias("leader_row"),
+                          F.col("mult").alias("leader_mult"))
     matched = (mine.join(theirs, (mine.leader == theirs.leader) & mine.row_key.eqNullSafe(theirs.leader_row)
-                         & (mine.mult == theirs.leader_mult), "left")
-               .groupBy(mine.import_id)
-               .agg(F.count(F.lit(1)).alias("distinct_rows"), F.count("leader_row").alias("matched_rows")))
-    leader_distinct = content.groupBy("import_id").agg(F.count(F.lit(1)).alias("leader_distinct")).select(
-        F.col("import_id").alias("leader"), "leader_distinct")
-    return (candidates.join(matched, "import_id").join(leader_distinct, "leader")
-            .where((F.col("distinct_rows") == F.col("matched_rows"))
-                   & (F.col("distinct_rows") == F.col("leader_distinct")))
+                         & (mine.mult == theirs.leader_mult))
+               .groupBy(mine.import_id).agg(F.count(F.lit(1)).alias("matched_rows")))
+    return (candidates.join(matched, "import_id")
+            .where(F.col("matched_rows") == F.col("distinct_rows"))
             .select("import_id", F.col("leader").alias("duplicate_of"), "rows"))
 
 
