@@ -160,6 +160,8 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         spans = F.filter("found", lambda s: s["kind"].isin(*kinds))
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts[:4], F.sha2(joined(BASE_KINDS), 256).alias("base_sha256"),
-                        joined(KINDS).alias("spans"), *counts[4:])
+    def counted(kind: str):
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(counted, BASE_KINDS), F.sha2(joined(BASE_KINDS), 256).alias("base_sha256"),
+                        joined(KINDS).alias("spans"), *map(counted, KINDS[len(BASE_KINDS):]))
