@@ -111,15 +111,16 @@ def classify(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.nda
     return np.where(lettered, np.array(model.languages, dtype=object)[best], UNKNOWN), np.where(lettered, score, 0.0)
 
 
-def identify(docs: DataFrame, model: LanguageModel, keep: list[str], text: str = "text") -> DataFrame:
-    """Columns ``keep``, ``lang_pred`` and ``score`` of every row; null text is ``und``."""
+def identify(docs: DataFrame, model: LanguageModel, keep: list[str], text: str = "text",
+             names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Columns ``keep`` of every row, its language and the probability under ``names``; null text is ``und``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def compute(texts: pa.Array) -> list:
         langs, scores = classify(texts.fill_null("").to_pylist(), shared.value)
         return [pa.array(langs, pa.string()), scores]
 
-    return map_texts(docs, compute, [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())],
+    return map_texts(docs, compute, [T.StructField(names[0], T.StringType()), T.StructField(names[1], T.DoubleType())],
                      keep, text)
 
 

@@ -1,22 +1,77 @@
-"""A training corpus from raw documents, stage by stage."""
+"""A training corpus from raw documents, stage by stage.
+
+Each stage takes the documents that the stage before it kept, with all their
+columns, and returns those it keeps; the last returns packed token sequences.
+No stage looks at ids to decide on a text, except to choose which copy stays.
+Rows without an id can't be told apart by later joins and are kept by every
+filter that works by id.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardledger.llm import decontaminate, exact_dedup, language_id, near_dedup, packing
 from cardledger.llm.texts import read_documents
+from cardledger.llm.tokens import tokenizer_path
 from cardledger.session import materialize
+from cardledger.sources.tables import read_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-STAGES: list[tuple[str, Stage]] = []
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` in the same columns, less the ids in ``dropped``."""
+    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
+def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops texts without a language: those without a letter, and null ones.
+
+    Where no row names its language, none can be learned and all rows stay.
+    """
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs
+    found = language_id.identify(docs, model, keep=docs.columns, names=("__lang", "__score"))
+    return found.where(F.col("__lang") != language_id.UNKNOWN).drop("__lang", "__score")
+
+
+def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps the document with the largest id of those whose texts differ at most in the case of A-Z."""
+    return _without(docs, exact_dedup.duplicate_groups(docs).where("NOT kept"))
+
+
+def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps the smallest id of each group linked by 80 % equal five-word shingles."""
+    return _without(docs, near_dedup.near_duplicates(docs, words=5, percent=80).where("NOT kept"))
+
+
+def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops documents that hold a passage of the ``benchmark`` table."""
+    return _without(docs, decontaminate.find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+
+
+def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of all texts in sequences of at most 4,096."""
+    return packing.pack(docs, tokenizer_path())
+
+
+STAGES: list[tuple[str, Stage]] = [
+    ("language", known_language),
+    ("exact duplicates", one_of_equal_texts),
+    ("near duplicates", one_of_near_duplicates),
+    ("benchmarks", without_benchmarks),
+    ("packing", packed),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` table; each stage's rows are written before the next reads them."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
