@@ -71,11 +71,12 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0]:at[-1]], at - at[0]
 
 
-def map_texts(docs: DataFrame, compute: Callable[[pa.Array], list], fields: list[T.StructField],
-              keep: list[str], text: str = "text") -> DataFrame:
+def map_texts(docs: DataFrame, compute: Callable[..., list], fields: list[T.StructField],
+              keep: list[str], text: str = "text", also: tuple[str, ...] = ()) -> DataFrame:
     """Columns ``keep`` of ``docs`` and the columns that ``compute`` returns for each piece of texts.
 
-    A kept column with the name of a computed one is replaced by it.
+    ``compute`` gets the texts and then the columns ``also``. A kept column
+    with the name of a computed one is replaced by it.
     """
     added = {f.name.lower() for f in fields}
     keep = [c for c in keep if c.lower() not in added]
@@ -85,10 +86,12 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array], list], fields: list
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, _TEXT):
             columns = [piece.column(i) for i in range(len(keep))]
-            columns += [c if isinstance(c, pa.Array) else pa.array(c) for c in compute(piece.column(_TEXT))]
+            columns += [c if isinstance(c, pa.Array) else pa.array(c) for c in compute(*piece.columns[len(keep):])]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return docs.select(*[F.col(f"`{c}`") for c in keep], F.col(text).cast("string").alias(_TEXT)).mapInArrow(run, schema)
+    source = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(text).cast("string").alias(_TEXT),
+                         *[F.col(c).alias(f"__{i}") for i, c in enumerate(also)])
+    return source.mapInArrow(run, schema)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
