@@ -79,14 +79,25 @@ def _segments(data: np.ndarray, at: np.ndarray, offset: int) -> tuple[np.ndarray
     return mix(least[starts]), starts + offset, ends + offset
 
 
-def _pack(*arrays: np.ndarray | bytes) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(b"".join(a if isinstance(a, bytes) else a.tobytes() for a in arrays))
+def _pack(*arrays: np.ndarray | bytes, level: int = 5) -> bytes:
+    return zstandard.ZstdCompressor(level=level).compress(b"".join(a if isinstance(a, bytes) else a.tobytes() for a in arrays))
 
 
 def _unpack(blob: bytes) -> bytes:
     return zstandard.ZstdDecompressor().decompress(blob)
 
 
+def _pack_sorted(values: np.ndarray) -> bytes:
+    """Ascending 32-bit numbers as their differences, whose upper bytes are mostly zero and come first."""
+    steps = np.diff(values, prepend=np.uint32(0)).astype(">u4")
+    return _pack(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 4).T), level=1)
+
+
+def _unpack_sorted(blob: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(_unpack(blob), np.uint8).reshape(4, -1).T).view(">u4").ravel()
+    return np.cumsum(steps, dtype=np.uint32)
+
+
 def store_blocks(docs: DataFrame) -> DataFrame:
     """``block``, ``ids`` in ascending order, ``ends`` of their texts, and the texts' bytes, compressed."""
 
@@ -96,7 +107,7 @@ def store_blocks(docs: DataFrame) -> DataFrame:
             batch = batch.sort_by("id")
             data, at = utf8(batch.column("text"))
             yield pa.RecordBatch.from_pydict({"block": [number], "ids": [batch.column("id").to_numpy().tobytes()],
-                                              "ends": [at.tobytes()], "texts": [_pack(data)]})
+                                              "ends": [at.tobytes()], "texts": [_pack(data, level=7)]})
             number += 1
 
     return docs.mapInArrow(run, "block long, ids binary, ends binary, texts binary")
@@ -118,16 +129,16 @@ def block_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             block, _, at, data = _opened(batch, i)
             anchors = segments(data, at)[0]
             owners, short = _owner(anchors), (anchors >> np.uint64(32)).astype(np.uint32)
-            keys = [np.unique(short[owners == k]).tobytes() for k in range(OWNERS)]
+            keys = [_pack_sorted(np.unique(short[owners == k])) for k in range(OWNERS)]
             yield pa.RecordBatch.from_pydict({"owner": list(range(OWNERS)), "block": [block] * OWNERS, "anchors": keys})
 
 
 def shared_anchors(table: pa.Table) -> pa.Table:
     """Of one owner's anchors, those that several blocks have, again per block."""
-    lists = [np.frombuffer(b, np.uint32) for b in table["anchors"].to_pylist()]
+    lists = [_unpack_sorted(b) for b in table["anchors"].to_pylist()]
     found, counts = np.unique(np.concatenate(lists), return_counts=True)
     found = found[counts > 1]
-    kept = [own[np.isin(own, found, assume_unique=True)].tobytes() for own in lists]
+    kept = [_pack_sorted(own[np.isin(own, found, assume_unique=True)]) for own in lists]
     return pa.table({"owner": table["owner"], "block": table["block"], "anchors": pa.array(kept, pa.binary())})
 
 
@@ -138,7 +149,7 @@ def shared_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             block, ids, at, data = _opened(batch, i)
             anchors, starts, ends = segments(data, at)
             owners, short = _owner(anchors), (anchors >> np.uint64(32)).astype(np.uint32)
-            keys = {r["owner"]: np.frombuffer(r["anchors"], np.uint32) for r in batch.column("shared")[i].as_py() or []}
+            keys = {r["owner"]: _unpack_sorted(r["anchors"]) for r in batch.column("shared")[i].as_py() or []}
             names = ids[np.searchsorted(at, starts, side="right") - 1]
             text, settled, out = data.tobytes(), [], []
             for k in range(OWNERS):
