@@ -24,6 +24,7 @@ leaves one *segment* of text for some fourteen windows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,8 @@ from .texts import mix, pieces, read_documents, utf8
 
 LENGTH = 50
 GRAM = 24
-OWNERS = 64
+#: Blocks for each task that owns a range of hashes: their number grows with the corpus, their size does not.
+BLOCKS_PER_OWNER = 4
 #: Bytes whose anchors are computed at once.
 SPAN = 1 << 17
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -118,19 +120,19 @@ def _opened(batch: pa.RecordBatch, i: int) -> tuple[int, np.ndarray, np.ndarray,
     return block, np.frombuffer(ids, np.int64), np.frombuffer(ends, np.int64), np.frombuffer(_unpack(texts), np.uint8)
 
 
-def _owner(anchors: np.ndarray) -> np.ndarray:
-    return (anchors % np.uint64(OWNERS)).astype(np.int64)
+def _owner(anchors: np.ndarray, owners: int) -> np.ndarray:
+    return (anchors % np.uint64(owners)).astype(np.int64)
 
 
-def block_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def block_anchors(batches: Iterator[pa.RecordBatch], owners: int) -> Iterator[pa.RecordBatch]:
     """Per block and owner, the distinct anchors, each cut to 32 bits."""
     for batch in batches:
         for i in range(batch.num_rows):
             block, _, at, data = _opened(batch, i)
             anchors = segments(data, at)[0]
-            owners, short = _owner(anchors), (anchors >> np.uint64(32)).astype(np.uint32)
-            keys = [_pack_sorted(np.unique(short[owners == k])) for k in range(OWNERS)]
-            yield pa.RecordBatch.from_pydict({"owner": list(range(OWNERS)), "block": [block] * OWNERS, "anchors": keys})
+            owner, short = _owner(anchors, owners), (anchors >> np.uint64(32)).astype(np.uint32)
+            keys = [_pack_sorted(np.unique(short[owner == k])) for k in range(owners)]
+            yield pa.RecordBatch.from_pydict({"owner": list(range(owners)), "block": [block] * owners, "anchors": keys})
 
 
 def shared_anchors(table: pa.Table) -> pa.Table:
@@ -142,18 +144,18 @@ def shared_anchors(table: pa.Table) -> pa.Table:
     return pa.table({"owner": table["owner"], "block": table["block"], "anchors": pa.array(kept, pa.binary())})
 
 
-def shared_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def shared_segments(batches: Iterator[pa.RecordBatch], owners: int) -> Iterator[pa.RecordBatch]:
     """Per block and owner, the segments with a shared anchor: anchors, ids, starts, lengths and bytes."""
     for batch in batches:
         for i in range(batch.num_rows):
             block, ids, at, data = _opened(batch, i)
             anchors, starts, ends = segments(data, at)
-            owners, short = _owner(anchors), (anchors >> np.uint64(32)).astype(np.uint32)
+            owner, short = _owner(anchors, owners), (anchors >> np.uint64(32)).astype(np.uint32)
             keys = {r["owner"]: _unpack_sorted(r["anchors"]) for r in batch.column("shared")[i].as_py() or []}
             names = ids[np.searchsorted(at, starts, side="right") - 1]
             text, settled, out = data.tobytes(), [], []
-            for k in range(OWNERS):
-                mine = np.flatnonzero(owners == k)
+            for k in range(owners):
+                mine = np.flatnonzero(owner == k)
                 _, place, counts = np.unique(short[mine], return_inverse=True, return_counts=True)
                 mine = mine[(counts[place] > 1) | np.isin(short[mine], keys.get(k, short[:0]))]
                 seen: dict[bytes, int] = {}
@@ -168,8 +170,8 @@ def shared_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 if sent:
                     out.append((k, _pack(np.array([len(sent)]), short[sent], names[sent], starts[sent].astype(np.int32), lengths, body)))
             out.append((SETTLED, np.array(settled, dtype=np.int32).tobytes()))
-            owner, blobs = zip(*out)
-            yield pa.RecordBatch.from_pydict({"owner": pa.array(owner, pa.int64()), "block": [block] * len(out), "found": list(blobs)})
+            sent_to, blobs = zip(*out)
+            yield pa.RecordBatch.from_pydict({"owner": pa.array(sent_to, pa.int64()), "block": [block] * len(out), "found": list(blobs)})
 
 
 def repeated_ranges(table: pa.Table) -> pa.Table:
@@ -271,10 +273,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     source = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     blocks = materialize(store_blocks(source.where("id IS NOT NULL")), "text-blocks")
-    anchors = blocks.mapInArrow(block_anchors, "owner long, block long, anchors binary")
+    owners = max(16, blocks.count() // BLOCKS_PER_OWNER)
+    anchors = blocks.mapInArrow(partial(block_anchors, owners=owners), "owner long, block long, anchors binary")
     shared = (anchors.groupBy("owner").applyInArrow(shared_anchors, "owner long, block long, anchors binary")
               .groupBy("block").agg(F.collect_list(F.struct("owner", "anchors")).alias("shared")))
-    found = materialize(blocks.join(shared, "block", "left").mapInArrow(shared_segments, "owner long, block long, found binary"),
+    found = materialize(blocks.join(shared, "block", "left").mapInArrow(partial(shared_segments, owners=owners), "owner long, block long, found binary"),
                         "shared-segments")
     ranges = found.where(F.col("owner") != SETTLED).groupBy("owner").applyInArrow(repeated_ranges, "block long, ranges binary")
     ranges = ranges.unionByName(found.where(F.col("owner") == SETTLED).select("block", F.col("found").alias("ranges")))
