@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BOM = "﻿"
-DIALECT = ("_split_re", "_field_re", "_quoted_re", "_qq")
+DIALECT = ("_split_re", "_field_re", "_quoted_re", "_qq", "_d")
 
 
 def _char(col: Column) -> Column:
@@ -31,13 +31,14 @@ def dialect_columns(delimiter: Column, quote: Column) -> list[Column]:
     d, q = _char(delimiter), _char(quote)
     # Quoted body as an unrolled, possessive loop: Q [^Q]*+ (QQ [^Q]*+)*+ -- no backtracking.
     body = F.concat(F.lit("[^"), q, F.lit("]*+(?:"), q, q, F.lit("[^"), q, F.lit("]*+)*+"))
+    # A field with the delimiter behind it. Each record gets one more delimiter, so its last field has one, too.
+    # A quote that is never closed takes all the rest.
     field_re = F.concat(
-        F.lit("(?s)(?<=^|"), d, F.lit(")(?:"),
-        q, body, F.lit("(?:"), q, F.lit("[^"), d, F.lit("]*+)?"),
-        F.lit("|[^"), d, q, F.lit("][^"), d, F.lit("]*+|)"))
-    quoted_re = F.concat(F.lit("(?s)^"), q, F.lit("("), body, F.lit(")(?:"), q, F.lit("(.*+))?$"))
+        F.lit("(?s)(?:"), q, body, q, F.lit("[^"), d, F.lit("]*+"), d,
+        F.lit("|"), q, body, F.lit("\\z|[^"), d, q, F.lit("][^"), d, F.lit("]*+"), d, F.lit("|"), d, F.lit(")"))
+    quoted_re = F.concat(F.lit("(?s)^"), q, F.lit("("), body, F.lit(")(?:"), q, F.lit("(.*+))?\\z"))
     return [d.alias("_split_re"), field_re.alias("_field_re"), quoted_re.alias("_quoted_re"),
-            F.concat(quote, quote).alias("_qq")]
+            F.concat(quote, quote).alias("_qq"), F.substring(delimiter, 1, 1).alias("_d")]
 
 
 def _unquote(raw: Column, quote: Column) -> Column:
@@ -54,7 +55,8 @@ def _unquote(raw: Column, quote: Column) -> Column:
 
 def raw_fields(text: Column) -> Column:
     """The record's fields with their quoting still in place (needs the dialect columns)."""
-    return F.regexp_extract_all(text, F.col("_field_re"), F.lit(0))
+    found = F.regexp_extract_all(F.concat(text, F.col("_d")), F.col("_field_re"), F.lit(0))
+    return F.transform(found, lambda f: F.substring(f, F.lit(1), F.length(f) - 1))
 
 
 def split_record(text: Column, quote: Column) -> Column:

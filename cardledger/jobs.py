@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from .operators import approx, audits, cascade, extract, mapping, reports
 from .plans import import_plan as ip
+from .plans import ingest
+from .session import fresh_path, materialize
+from .sources import jdbc
+from .sources.stored_ledger import StoredLedger
 from .sources.tables import read_ledger, read_reports
 
 log = logging.getLogger("cardledger")
@@ -40,14 +44,14 @@ def file_shape_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def map_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of importable files projected onto the nine logical fields.
 
-    Files that cannot be bound are reported on the ``cardledger`` logger with
-    the fields whose header is missing.
+    Files that cannot be bound go to a table of failed files, with the fields
+    whose header is missing; the ``cardledger`` logger says where it is.
     """
     rep = read_reports(spark, tables_dir)
     headers = mapping.file_headers(rep)
-    failed = headers.where(F.col("status") == "failed").select("file_id", "missing_fields")
-    for row in failed.limit(100).collect():
-        log.warning("file %s cannot be imported: missing %s", row.file_id, ", ".join(row.missing_fields))
+    path = fresh_path(spark, "failed-files")
+    headers.where(F.col("status") == "failed").select("file_id", "missing_fields").write.parquet(path)
+    log.info("files that cannot be imported are listed in %s", path)
     return mapping.mapped_records(rep, headers)
 
 
@@ -126,21 +130,15 @@ def resolve_batch_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transactions table after appending the backlog's loaded records, tagged by their file.
 
-    The new rows are written as a segment (partitioned by import id) of a
-    copy of the stored ledger, and the table is read back.
+    The new rows are appended to a copy of the stored ledger, one partition
+    per import, and the table is read back.
     """
-    from .schema import LEDGER_SCHEMAS
-
     plan = _plan(spark, tables_dir, per_record=True)
     numbered = ip.NumberedImport(plan)
-    store = _seeded_store(spark, tables_dir, "append")
-    base = store.state()
-    segments = {k: list(v) for k, v in base.segments.items()}
-    segments["merchants"].append(store.write_segment("merchants", numbered.merchants))
-    segments["batches"].append(store.write_segment("batches", numbered.batches.drop("ext_merchant_id")))
-    tx = numbered.transactions().select(*LEDGER_SCHEMAS["transactions"].fieldNames())
-    segments["transactions"].append(store.write_segment("transactions", tx))
-    store.commit(base, segments=segments)
+    store = _seeded_ledger(spark, tables_dir, "append")
+    store.write("merchants", numbered.merchants)
+    store.write("batches", numbered.batches)
+    store.write("transactions", numbered.transactions())
     ledger = store.read()
     keys = ledger.batches.select(F.col("id").alias("batch_id"), F.col("batch_id").alias("batch_key"))
     return ledger.transactions.join(keys, "batch_id", "left").select(
@@ -152,9 +150,8 @@ def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The rejects are written to a quarantine table in the work folder, which is returned.
     """
-    from .session import materialize
-
-    return materialize(_plan(spark, tables_dir, per_record=True).rejected_rows, "quarantine")
+    rows = _plan(spark, tables_dir, per_record=True).rejected_rows
+    return materialize(rows.select("file_id", "record_no", "reason", "text"), "rejects")
 
 
 def import_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,13 +185,13 @@ def sender_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions of one batch; default: the batch with the most transactions."""
     ledger = read_ledger(spark, tables_dir)
-    return reports.batch_transactions(ledger, *reports.busiest_batch(ledger))
+    return reports.batch_transactions(ledger, *(reports.busiest_batch(ledger) or (None, None, None)))
 
 
 def batch_card_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per card type of one batch; default: the batch with the most transactions."""
     ledger = read_ledger(spark, tables_dir)
-    return reports.batch_card_stats(ledger, *reports.busiest_batch(ledger))
+    return reports.batch_card_stats(ledger, *(reports.busiest_batch(ledger) or (None, None, None)))
 
 
 def merchant_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,95 +276,65 @@ def approx_distinct_merchants_per_day(spark: SparkSession, tables_dir: str) -> D
 
 
 # ------------------------------------------------- jobs that write a ledger
-# These seed a fresh store under the session's work folder from the given
-# ledger tables, run the change there and read the result back.
-
-def _seeded_store(spark: SparkSession, tables_dir: str, name: str):
-    from .plans.ingest import create_ledger
-    from .session import scratch_path
-    from .sources.ledger_store import LedgerStore
+# These copy the given ledger tables below the session's work folder, run the
+# change there and read the result back.
 
-    store = LedgerStore(spark, scratch_path(spark, name))
-    create_ledger(store, read_ledger(spark, tables_dir))
+def _seeded_ledger(spark: SparkSession, tables_dir: str, name: str) -> StoredLedger:
+    store = StoredLedger(spark, fresh_path(spark, name))
+    ingest.create_ledger(store, read_ledger(spark, tables_dir))
     return store
 
 
 def create_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the ledger tables in a new store, seeded from the given ledger; a second call changes nothing."""
-    from .plans.ingest import create_ledger as create
-    from .sources.ledger_store import LedgerStore
-
-    store = _seeded_store(spark, tables_dir, "ledger")
-    again = LedgerStore(spark.newSession(), store.root)
-    return create(again, read_ledger(spark, tables_dir)).select("table_name", "row_count")
+    """Create the ledger tables, seeded from the given ledger; a second call in a new session changes nothing."""
+    store = _seeded_ledger(spark, tables_dir, "ledger")
+    again = StoredLedger(spark.newSession(), store.root)
+    return ingest.create_ledger(again, read_ledger(spark, tables_dir)).select("table_name", "row_count")
 
 
 def import_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcome of importing each received file by itself onto the stored ledger (nothing is written)."""
-    import time
-
-    plan = _plan(spark, tables_dir, ip.ALONE)
-    prefix = f"{time.time_ns() // 1000:014x}"
-    while plan.ledger.transactions.where(F.startswith("import_id", F.lit(prefix))).limit(1).count():
-        prefix = f"{time.time_ns() // 1000:014x}"
-    ids = ip.file_import_ids(plan.headers, prefix)
-    return plan.file_counts.join(ids, "file_id").select(
-        "file_id", "import_id", "rows_read", "rows_loaded", "rows_rejected")
+    """Import each received file by itself onto the stored ledger and write what it adds."""
+    plan = _plan(spark, tables_dir, ip.ALONE, per_record=True)
+    return ingest.write_additions(spark, plan, fresh_path(spark, "additions"))
 
 
 def import_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import every received file in arrival order onto a copy of the stored ledger."""
-    from .plans.ingest import import_backlog as run
-
-    store = _seeded_store(spark, tables_dir, "backlog")
-    return run(store, read_reports(spark, tables_dir))
+    return ingest.import_backlog(_seeded_ledger(spark, tables_dir, "backlog"), read_reports(spark, tables_dir))
 
 
 def import_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import all received files as one import onto a copy of the stored ledger."""
-    from .plans.ingest import import_folder as run
-
-    store = _seeded_store(spark, tables_dir, "folder")
-    return run(store, read_reports(spark, tables_dir), "folder-import-000000001")
+    store = _seeded_ledger(spark, tables_dir, "folder")
+    return ingest.import_folder(store, read_reports(spark, tables_dir), "folder-import-000000001")
 
 
 def rollback_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove the import of the oldest transaction from a copy of the stored ledger; the rest remain."""
-    from .plans.ingest import rollback
-    from .sources.ledger_store import LedgerStore
-
-    store = _seeded_store(spark, tables_dir, "rollback")
-    rollback(store, reports.first_import_id(store.read()))
-    return LedgerStore(spark.newSession(), store.root).read().transactions
+    store = _seeded_ledger(spark, tables_dir, "rollback")
+    oldest = reports.first_import_id(store.read())
+    if oldest is not None:
+        ingest.rollback(store, oldest)
+    return StoredLedger(spark.newSession(), store.root).table("transactions")
 
 
 def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete merchants whose id ends in 7 with their batches and transactions; list what remains."""
-    from .plans.ingest import cascade_delete as run
-
-    store = _seeded_store(spark, tables_dir, "cascade-delete")
-    gone = store.read().merchants.where(F.col("id") % 10 == 7).select("id")
-    run(store, gone)
+    store = _seeded_ledger(spark, tables_dir, "cascade-delete")
+    ingest.cascade_delete(store, store.table("merchants").where(F.col("id") % 10 == 7).select("id"))
     return cascade.transactions_with_owners(store.read())
 
 
 def cascade_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add 10^17 to every merchant id and rewrite the batches that refer to them."""
-    from .plans.ingest import cascade_update as run
-
-    store = _seeded_store(spark, tables_dir, "cascade-update")
-    id_map = store.read().merchants.select(F.col("id").alias("old_id"),
-                                           (F.col("id") + F.lit(10 ** 17)).alias("new_id"))
-    run(store, id_map)
+    store = _seeded_ledger(spark, tables_dir, "cascade-update")
+    ingest.cascade_update(store, store.table("merchants").select(F.col("id").alias("old_id"), (F.col("id") + F.lit(10 ** 17)).alias("new_id")))
     return cascade.batches_with_merchants(store.read())
 
 
 def export_ledger_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the ledger into an embedded Derby database in bounded batches and read the counts back."""
-    from .session import scratch_path
-    from .sources import jdbc
-
-    url = jdbc.derby_url(scratch_path(spark, "derby"))
+    url = jdbc.derby_url(fresh_path(spark, "derby").removeprefix("file://"))
     jdbc.export_ledger(read_ledger(spark, tables_dir), url, jdbc.DERBY_PROPERTIES)
     return jdbc.read_back_counts(spark, url, jdbc.DERBY_PROPERTIES)
 

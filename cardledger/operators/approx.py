@@ -1,8 +1,7 @@
 """Estimates over the stored ledger: distinct counts, quantiles and heavy hitters.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), which
-merge per task before the shuffle. Groups whose estimate is small are
-recounted exactly, so small values carry no sketch error at all.
+Distinct counts use theta sketches, which merge per task before the shuffle and
+hold up to 4,096 values as they are: small counts are exact.
 Quantiles use ``percentile_approx`` (a mergeable quantile summary that
 returns values that occur in the data).
 """
@@ -14,23 +13,16 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import Ledger
 
-# Relative standard deviation of the HyperLogLog++ sketches (4096 registers).
-SKETCH_RSD = 0.02
-# Groups estimated at or below this many distinct values are recounted exactly.
-EXACT_BELOW = 200
+# A sketch keeps 2**12 values; beyond that its relative standard error is about 1.6 %.
+SKETCH_LOG_SIZE = 12
 # Accuracy of the quantile summary: rank error at most 1/QUANTILE_ACCURACY of the group.
 QUANTILE_ACCURACY = 10000
 
 
 def distinct_estimate(df: DataFrame, group_cols: list[str], value_col: str, out_col: str) -> DataFrame:
     """Per group: an estimate of the distinct non-null ``value_col`` count, exact for small groups."""
-    est = df.groupBy(*group_cols).agg(F.approx_count_distinct(value_col, SKETCH_RSD).alias("_est"))
-    small = est.where(F.col("_est") <= EXACT_BELOW).select(*group_cols)
-    exact = (df.where(F.col(value_col).isNotNull()).join(small, group_cols, "left_semi")
-             .select(*group_cols, value_col).distinct()
-             .groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_exact")))
-    return est.join(exact, group_cols, "left").select(
-        *group_cols, F.coalesce("_exact", "_est").cast("double").alias(out_col))
+    sketch = F.theta_sketch_agg(value_col, SKETCH_LOG_SIZE)
+    return df.groupBy(*group_cols).agg(F.theta_sketch_estimate(sketch).cast("double").alias(out_col))
 
 
 def _merchant_rows(ledger: Ledger) -> DataFrame:

@@ -65,8 +65,8 @@ def reloaded_imports(ledger: Ledger) -> DataFrame:
     # both hold the same number of distinct rows, so the multisets are equal.
     keyed = content.select("import_id", F.struct(*CONTENT_COLUMNS).alias("row_key"), "mult")
     mine = keyed.join(candidates.select("import_id", "leader"), "import_id")
-    theirs = keyed.select(F.col("import_id").alias("leader"), F.col("row_key").alias("leader_row"),
-                          F.col("mult").alias("leader_mult"))
+    theirs = keyed.select(F.col("import_id").alias("leader"), F.col("row_key").alias("leader_row"), F.col("mult").alias("leader_mult"))
+    theirs = theirs.join(candidates.select("leader").distinct(), "leader", "left_semi")
     matched = (mine.join(theirs, (mine.leader == theirs.leader) & mine.row_key.eqNullSafe(theirs.leader_row)
                          & (mine.mult == theirs.leader_mult))
                .groupBy(mine.import_id).agg(F.count(F.lit(1)).alias("matched_rows")))
@@ -106,8 +106,12 @@ def ledger_integrity(ledger: Ledger) -> DataFrame:
     totals = per_batch.join(known, "batch_id", "left").agg(
         F.sum(F.when(F.col("_known").isNull(), F.col("n")).otherwise(0)).alias("orphan_txns"),
         *[F.sum(c).alias(c) for c in tx_checks[1:]])
-    keyed = b.join(m.select(F.col("id").alias("merchant_id"), "ext_merchant_id"), "merchant_id")
+    # A batch is right if its key follows from any merchant with its merchant id, so repeated ids add no violations.
     expected_key = F.concat_ws("_", "ext_merchant_id", "batch_ref_num", F.date_format("batch_date", "yyyy-MM-dd"))
+    known_merchants = m.select(F.col("id").alias("merchant_id"), "ext_merchant_id")
+    right = b.join(known_merchants, "merchant_id").where(F.col("batch_id") == expected_key).select("id", "batch_id").distinct()
+    owned = b.join(merchant_ids, "merchant_id", "left_semi")
+    bad_keys = owned.join(right, (owned["id"] == right["id"]) & (owned["batch_id"] == right["batch_id"]), "left_anti")
     tx_rows = totals.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("check"), F.col(c).alias("violations")) for c in tx_checks])).alias("r")).select("r.*")
     parts = [
@@ -116,7 +120,7 @@ def ledger_integrity(ledger: Ledger) -> DataFrame:
         _surplus(b, ["batch_id"], "dup_batch_id_text"),
         _surplus(b, ["batch_ref_num", "batch_date"], "dup_batch_ref_date"),
         _count(b.join(merchant_ids, "merchant_id", "left_anti"), "orphan_batches"),
-        _count(keyed.where(~F.col("batch_id").eqNullSafe(expected_key)), "bad_batch_key"),
+        _count(bad_keys, "bad_batch_key"),
         tx_rows,
     ]
     out = reduce(DataFrame.unionByName, parts)
@@ -155,8 +159,10 @@ UNION ALL SELECT 'orphan_batches', count(*) FROM ledger_batches b
   WHERE NOT EXISTS (SELECT 1 FROM ledger_merchants m WHERE m.id = b.merchant_id)
 UNION ALL SELECT 'orphan_txns', count(*) FROM ledger_txns t
   WHERE NOT EXISTS (SELECT 1 FROM ledger_batches b WHERE b.id = t.batch_id)
-UNION ALL SELECT 'bad_batch_key', count(*) FROM ledger_batches b JOIN ledger_merchants m ON b.merchant_id = m.id
-  WHERE b.batch_id IS DISTINCT FROM (m.ext_merchant_id || '_' || b.batch_ref_num || '_' || strftime(b.batch_date, '%Y-%m-%d'))
+UNION ALL SELECT 'bad_batch_key', count(*) FROM ledger_batches b
+  WHERE merchant_id IN (SELECT id FROM ledger_merchants) AND NOT EXISTS (
+    SELECT 1 FROM ledger_merchants m WHERE m.id = b.merchant_id
+    AND b.batch_id = m.ext_merchant_id || '_' || b.batch_ref_num || '_' || strftime(b.batch_date, '%Y-%m-%d'))
 UNION ALL SELECT 'bad_type', count(*) FROM ledger_txns WHERE coalesce(type NOT IN ('Sale', 'Refund', ''), true)
 UNION ALL SELECT 'bad_card_type', count(*) FROM ledger_txns
   WHERE coalesce(card_type NOT IN ('VI', 'DC', 'AX', 'MC', ''), true)

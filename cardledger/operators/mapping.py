@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from ..functions.conform import conform
 from ..functions.parsing import BOM, DIALECT, dialect_columns, has_quoted_line_break, split_record, strip_bom
 from ..schema import DEFAULT_MAPPING, FIELDS
-from ..session import spread
 from ..sources.tables import Reports
 
 FILE_COLUMNS = ["file_id", "received_at", "sender", "delimiter", "quote"]
@@ -66,37 +65,18 @@ def header_check(reports: Reports) -> DataFrame:
     return file_headers(reports).select("file_id", "status", "missing_fields", "duplicate_headers")
 
 
-# Per-file facts are broadcast to the record scan up to this many files; beyond
-# it both sides are shuffled on file_id (a hot file is split by AQE's skew handling).
-BROADCAST_FILES = 200_000
-
-
-def join_file_facts(lines: DataFrame, facts: DataFrame, files: DataFrame) -> DataFrame:
-    """Attach per-file ``facts`` (one row per file) to the records ``lines``.
-
-    ``facts`` has at most one row per row of ``files``; it is broadcast when
-    the file count is at most :data:`BROADCAST_FILES`, else joined by a
-    shuffle. The record side is never broadcast.
-    """
-    if files.count() <= BROADCAST_FILES:
-        return lines.join(F.broadcast(facts), "file_id")
-    return lines.join(facts.hint("shuffle_merge"), "file_id")
-
-
 def data_records(reports: Reports, headers: DataFrame | None = None) -> DataFrame:
     """Non-blank records after the header, with their file's facts and split fields."""
     headers = headers if headers is not None else file_headers(reports)
-    lines = spread(reports.lines.where((F.col("record_no") > 0) & (F.col("text") != "")))
+    lines = reports.lines.where((F.col("record_no") > 0) & (F.col("text") != ""))
     facts = headers.select(*FILE_COLUMNS, *DIALECT, "status", "positions")
-    return join_file_facts(lines, facts, reports.files).withColumn(
-        "fields", split_record(F.col("text"), F.col("quote")))
+    return lines.join(facts, "file_id").withColumn("fields", split_record(F.col("text"), F.col("quote")))
 
 
 def scan_report(reports: Reports) -> DataFrame:
     """One row per field of every non-blank data record: file_id, record_no, position, value."""
     files = reports.files.select("file_id", "quote", *dialect_columns(F.col("delimiter"), F.col("quote")))
-    lines = join_file_facts(spread(reports.lines.where((F.col("record_no") > 0) & (F.col("text") != ""))),
-                            files, reports.files)
+    lines = reports.lines.where((F.col("record_no") > 0) & (F.col("text") != "")).join(files, "file_id")
     return lines.select("file_id", "record_no", F.posexplode(
         split_record(F.col("text"), F.col("quote"))).alias("p", "value")).select(
         "file_id", "record_no", (F.col("p") + 1).cast("int").alias("position"), "value")
@@ -131,9 +111,8 @@ def conform_types(reports: Reports) -> DataFrame:
 def file_shape_audit(reports: Reports) -> DataFrame:
     """Per file: records, blank, short, long and multi-line records, and a byte-order mark."""
     headers = file_headers(reports)
-    lines = join_file_facts(spread(reports.lines.where(F.col("record_no") > 0)),
-                            headers.select("file_id", "quote", *DIALECT, F.size("header").alias("width")),
-                            reports.files)
+    lines = reports.lines.where(F.col("record_no") > 0).join(
+        headers.select("file_id", "quote", *DIALECT, F.size("header").alias("width")), "file_id")
     blank = F.col("text") == ""
     n_fields = F.size(split_record(F.col("text"), F.col("quote")))
     per_file = lines.groupBy("file_id").agg(
@@ -178,8 +157,9 @@ def resent_files(reports: Reports) -> DataFrame:
     candidates = (per_file.join(leaders, fp).where(F.col("file_id") != F.col("original_file_id"))
                   .select("file_id", "original_file_id", "records"))
     mine = lines.join(candidates.select("file_id", "original_file_id"), "file_id")
-    theirs = lines.select(F.col("file_id").alias("original_file_id"), "record_no",
-                          F.col("text").alias("original_text"))
+    originals = candidates.select("original_file_id").distinct()
+    theirs = lines.select(F.col("file_id").alias("original_file_id"), "record_no", F.col("text").alias("original_text")).join(
+        originals, "original_file_id", "left_semi")
     matched = (mine.join(theirs, ["original_file_id", "record_no"], "left")
                .groupBy("file_id")
                .agg(F.count_if(F.col("text") == F.col("original_text")).alias("same")))

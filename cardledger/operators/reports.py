@@ -37,16 +37,8 @@ def _batch_ids(ledger: Ledger, ext_merchant_id: str, batch_date, batch_ref_num:
     return b.join(m, "merchant_id").select(F.col("id").alias("batch_id"))
 
 
-# Up to this many batch ids are resolved first and pushed into the transaction scan as a literal
-# IN list (Parquet statistics then skip row groups); more ids are joined instead.
-PUSHED_BATCH_IDS = 1000
-
-
 def transactions_of(ledger: Ledger, batch_ids: DataFrame) -> DataFrame:
     """Transactions whose batch_id is in ``batch_ids`` (column ``batch_id``)."""
-    few = [r[0] for r in batch_ids.limit(PUSHED_BATCH_IDS + 1).collect()]
-    if len(few) <= PUSHED_BATCH_IDS:
-        return ledger.transactions.where(F.col("batch_id").isin(few))
     return ledger.transactions.join(batch_ids, "batch_id", "left_semi")
 
 
@@ -331,30 +323,34 @@ JOIN (SELECT b2.batch_date, b2.batch_ref_num, m2.ext_merchant_id
 GROUP BY t.card_type
 """
 
-MERCHANT_STATS_SQL = """
-SELECT count(*) AS transactions_count, CAST(sum(t.amount) AS DECIMAL(28,2)) AS total
-FROM ledger_txns t
-JOIN ledger_batches b ON t.batch_id = b.id AND b.batch_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'
-JOIN ledger_merchants m ON b.merchant_id = m.id AND m.ext_merchant_id = '740000000000000077'
-GROUP BY m.id
+# Sums per merchant over 2023, from sums per batch.
+_YEAR_SQL = """
+WITH batch_sums AS (
+  SELECT batch_id AS id, count(*) AS n, sum(amount) AS amount FROM ledger_txns GROUP BY ALL),
+year_sums AS (
+  SELECT merchant_id, sum(n)::BIGINT AS transactions_count, sum(amount)::DECIMAL(28,2) AS total
+  FROM ledger_batches JOIN batch_sums USING (id)
+  WHERE year(batch_date) = 2023 GROUP BY ALL)
 """
 
-ALL_MERCHANT_STATS_SQL = """
-SELECT m.ext_merchant_id, m.name, count(*) AS transactions_count, CAST(sum(t.amount) AS DECIMAL(28,2)) AS total
-FROM ledger_txns t
-JOIN ledger_batches b ON t.batch_id = b.id AND b.batch_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'
-JOIN ledger_merchants m ON b.merchant_id = m.id
-GROUP BY m.id, m.ext_merchant_id, m.name
+MERCHANT_STATS_SQL = _YEAR_SQL + """
+SELECT transactions_count, total FROM year_sums
+WHERE merchant_id IN (SELECT id FROM ledger_merchants WHERE ext_merchant_id = '740000000000000077')
+"""
+
+ALL_MERCHANT_STATS_SQL = _YEAR_SQL + """
+SELECT ext_merchant_id, name, transactions_count, total
+FROM ledger_merchants, year_sums WHERE year_sums.merchant_id = ledger_merchants.id
 """
 
-TOP_MERCHANTS_BY_COUNT_SQL = """
-SELECT ext_merchant_id, name, total, transactions_count FROM (""" + ALL_MERCHANT_STATS_SQL + """) s
-ORDER BY transactions_count DESC, ext_merchant_id LIMIT 10
+TOP_MERCHANTS_BY_COUNT_SQL = f"""
+SELECT ext_merchant_id, name, total, transactions_count FROM ({ALL_MERCHANT_STATS_SQL})
+QUALIFY row_number() OVER (ORDER BY transactions_count DESC, ext_merchant_id) <= 10
 """
 
-TOP_MERCHANTS_BY_AMOUNT_SQL = """
-SELECT ext_merchant_id, name, total, transactions_count FROM (""" + ALL_MERCHANT_STATS_SQL + """) s
-ORDER BY total DESC, ext_merchant_id LIMIT 10
+TOP_MERCHANTS_BY_AMOUNT_SQL = f"""
+SELECT ext_merchant_id, name, total, transactions_count FROM ({ALL_MERCHANT_STATS_SQL})
+QUALIFY row_number() OVER (ORDER BY total DESC, ext_merchant_id) <= 10
 """
 
 ALL_BATCH_CARD_STATS_SQL = """

@@ -37,7 +37,7 @@ from pyspark.sql.types import StringType
 
 from ..functions.conform import batch_key, utc_month
 from ..operators.keys import assign_new_ids, max_id, with_dense_index, with_running_offset
-from ..operators.mapping import conformed_records, file_headers, join_file_facts
+from ..operators.mapping import conformed_records, file_headers
 from ..schema import REJECT_REASONS, TOTAL_TYPE, VALUE_REASONS
 from ..session import materialize
 from ..sources.tables import Ledger, Reports
@@ -145,10 +145,11 @@ class ImportPlan:
         return bad.unionByName(good)
 
     @cached_property
-    def conflict_keys(self) -> DataFrame:
-        """(scope, mid, ref, date) whose valid records are rejected as batch conflicts."""
-        return (self.judged_claims.where(F.col("status") == "batch_conflict")
-                .select(SCOPE, "mid", *PAIR).distinct())
+    def decisions(self) -> DataFrame:
+        """What happens to the valid records of each (scope, mid, ref, date): a conflict, or a stored or new batch."""
+        claimed = self.claims.where(F.col("reason").isNull()).select(SCOPE, "mid", *PAIR).distinct()
+        return claimed.join(self.owners.select(SCOPE, *PAIR, "owner_mid", "stored_batch_id"), [SCOPE, *PAIR]).select(
+            SCOPE, "mid", *PAIR, "stored_batch_id", (F.col("mid") != F.col("owner_mid")).alias("conflict"))
 
     @cached_property
     def new_batches(self) -> DataFrame:
@@ -217,21 +218,19 @@ class ImportPlan:
     @cached_property
     def rejected_rows(self) -> DataFrame:
         """Every record kept out of the ledger with its first reason and raw text."""
-        bad = self.records.where(F.col("reason").isNotNull()).select(
-            "file_id", "record_no", "reason", "text")
-        lost = (self.valid_records.join(self.conflict_keys, [SCOPE, "mid", *PAIR], "left_semi")
-                .select("file_id", "record_no", F.lit("batch_conflict").alias("reason"), "text"))
-        return bad.unionByName(lost)
+        judged = self.records.join(self.decisions.where("conflict").drop("stored_batch_id"), [SCOPE, "mid", *PAIR], "left")
+        reason = F.coalesce("reason", F.when(F.col("conflict"), F.lit("batch_conflict")))
+        return judged.select(SCOPE, "file_id", "record_no", reason.alias("reason"), "text").where(F.col("reason").isNotNull())
 
-    @cached_property
-    def loaded_records(self) -> DataFrame:
-        """Valid, non-conflicting records with the owner's stored batch id (NULL for new batches)."""
-        keep = self.valid_records.join(self.conflict_keys, [SCOPE, "mid", *PAIR], "left_anti")
-        own = self.owners.select(SCOPE, *PAIR, "stored_batch_id")
-        return keep.join(own, [SCOPE, *PAIR]).select(
-            SCOPE, "file_id", "record_no", "received_at", "mid", *PAIR,
-            batch_key(F.col("mid"), F.col("batch_ref_num"), F.col("batch_date")).alias("batch_key"),
-            "transaction_date", "type", "card_type", "card_number", "amount", "stored_batch_id")
+    def loaded_records(self, batches: DataFrame) -> DataFrame:
+        """Records that become transactions, with the id of their batch.
+
+        ``batches`` numbers the new batches: scope, reference, date and ``new_batch_id``.
+        Ids are settled per batch first, so the records meet one small row per batch in one join.
+        """
+        ids = (self.decisions.where("NOT conflict").join(batches, [SCOPE, *PAIR], "left")
+               .select(SCOPE, "mid", *PAIR, F.coalesce("stored_batch_id", "new_batch_id").alias("batch_id")))
+        return self.valid_records.join(ids, [SCOPE, "mid", *PAIR])
 
 
 class NumberedImport:
@@ -269,36 +268,42 @@ class NumberedImport:
         return numbered.join(m, "ext_merchant_id").select(
             "id", "batch_id", "merchant_id", *PAIR, "ext_merchant_id")
 
-    def transactions(self, import_ids: DataFrame | None = None, import_id: str | None = None) -> DataFrame:
-        """New transactions with ids; ``import_ids`` maps file_id -> import_id, or one ``import_id`` for all."""
-        rec = self.plan.loaded_records
-        new_ids = self.batches.select(*PAIR, F.col("id").alias("new_batch_id"))
-        rec = rec.join(new_ids, PAIR, "left").withColumn(
-            "batch_id", F.coalesce("stored_batch_id", "new_batch_id"))
-        if import_id is not None:
-            rec = rec.withColumn("import_id", F.lit(import_id))
-        elif import_ids is not None:
-            rec = rec.join(import_ids.select("file_id", "import_id"), "file_id")
+    @cached_property
+    def file_offsets(self) -> DataFrame:
+        """First transaction id of each file, less its first record's number.
+
+        Ids follow load order (received_at, file_id, record_no): each file gets a block of
+        max(record_no) + 1 ids after the blocks of the files before it. Ids are unique and
+        increasing; rejected or blank records leave gaps.
+        """
+        ledger = self.plan.ledger
+        last = ledger.last_id if ledger.last_id is not None else max_id(ledger.transactions)
+        sizes = self.plan.claims.groupBy("file_id", "received_at").agg((F.max("last_record") + 1).alias("_size"))
+        return with_running_offset(sizes, ["received_at", "file_id"], "_size", "_file_offset", start=last + 1)
+
+    @cached_property
+    def last_id(self) -> int | None:
+        """The largest transaction id that this import can use; None without records."""
+        return self.file_offsets.agg(F.max(F.col("_file_offset") + F.col("_size") - 1)).first()[0]
+
+    def transactions(self, import_ids: DataFrame | None = None) -> DataFrame:
+        """New transactions with ids; ``import_ids`` maps file_id -> import_id, by default the file_id itself."""
+        new = self.batches.select(F.lit("*").alias(SCOPE), *PAIR, F.col("id").alias("new_batch_id"))
+        files = self.file_offsets.select("file_id", "_file_offset")
+        if import_ids is None:
+            files = files.withColumn("import_id", F.col("file_id"))
         else:
-            rec = rec.withColumn("import_id", F.col("file_id"))
-        # Ids follow load order (received_at, file_id, record_no): each file gets a block of
-        # max(record_no) + 1 ids after the blocks of the files before it. Ids are unique and
-        # increasing; rejected or blank records leave gaps.
-        sizes = (self.plan.claims.groupBy("file_id", "received_at")
-                 .agg((F.max("last_record") + 1).alias("_size")))
-        offsets = with_running_offset(sizes, ["received_at", "file_id"], "_size", "_file_offset",
-                                      start=max_id(self.plan.ledger.transactions) + 1)
-        rec = join_file_facts(rec, offsets.select("file_id", "_file_offset"), self.plan.reports.files)
-        return rec.select((F.col("_file_offset") + F.col("record_no")).alias("id"), "batch_id", "transaction_date",
-                          "type", "card_type", "card_number", "amount", "import_id", "file_id", "record_no")
+            files = files.join(import_ids.select("file_id", "import_id"), "file_id")
+        return self.plan.loaded_records(new).join(files, "file_id").select(
+            (F.col("_file_offset") + F.col("record_no")).alias("id"), "batch_id", "transaction_date", "type", "card_type",
+            "card_number", "amount", "import_id", "file_id", "record_no")
 
 
 def file_import_ids(headers: DataFrame, prefix: str) -> DataFrame:
-    """A 23-character import id per passing file: ``prefix`` (14 hex digits) '.' 8-digit file ordinal."""
+    """An import id per passing file: ``prefix``, a dot and the file's ordinal in at least 8 digits."""
     ok = headers.where(F.col("status") == "ok").select("file_id", "received_at")
     numbered = with_dense_index(ok, ["received_at", "file_id"], "_k", start=1)
-    return numbered.select("file_id", F.concat(F.lit(prefix), F.lit("."),
-                                               F.lpad(F.col("_k").cast("string"), 8, "0")).alias("import_id"))
+    return numbered.select("file_id", F.format_string(f"{prefix}.%08d", "_k").alias("import_id"))
 
 
 @pandas_udf(StringType())

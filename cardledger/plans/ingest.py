@@ -1,28 +1,33 @@
-"""Import jobs: change a stored ledger (see ``sources.ledger_store``).
-
-Each import writes in a fixed order: header check before any
-write, then new merchants, new batches and finally transactions. Before the
-transactions are written the import's ids are committed as *pending*, so a
-run stopped in the middle leaves an import that readers skip and that
-:func:`resume` removes; a failed transaction write hides the import and the
-error is raised again.
+"""Import jobs: change a stored ledger (see ``sources.stored_ledger``).
+
+An import checks headers before any write, then appends new merchants, new
+batches, transactions and rejects, and last its log and history. If a write
+fails, the import's transactions are removed and the error is raised again. A
+run that is stopped leaves an import without history, which :func:`resume`
+removes before it goes on; merchants and batches stay.
+
+Files that a run has handled are remembered in the import log, loaded or
+failed, and later runs pass over them, also after a rollback. Asking for a
+file by name imports it again.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.cascade import cascade_delete as plan_cascade_delete
 from ..operators.cascade import cascade_update as plan_cascade_update
-from ..operators.keys import with_dense_index
 from ..schema import LEDGER_SCHEMAS, TOTAL_TYPE
-from ..session import materialize
-from ..sources.ledger_store import TABLES, LedgerStore
+from ..session import materialize, temporary_tables
+from ..sources.stored_ledger import StoredLedger
 from ..sources.tables import Ledger, Reports
-from .import_plan import FOLDER, SEQUENTIAL, ImportPlan, NumberedImport, file_import_ids
+from .import_plan import FOLDER, PAIR, SCOPE, SEQUENTIAL, ImportPlan, NumberedImport, file_import_ids
+
+TABLES = ("merchants", "batches", "transactions")
+STATUS = ("file_id", "status", "rows_read", "rows_loaded", "rows_rejected")
 
 
 class HeaderError(ValueError):
@@ -33,215 +38,192 @@ class ImportIdInUse(ValueError):
     """The requested import id already tags stored transactions."""
 
 
-def create_ledger(store: LedgerStore, seed: Ledger | None = None) -> DataFrame:
-    """Create the three tables unless the store has them; return each table's row count.
+def create_ledger(store: StoredLedger, seed: Ledger | None = None) -> DataFrame:
+    """Create the ledger tables unless they exist; return each table's row count.
 
-    ``seed`` fills a new store (default: empty tables). Calling again on an
-    existing store changes nothing.
+    ``seed`` fills a new ledger (default: empty tables). Calling again on an
+    existing ledger changes nothing.
     """
     if not store.exists():
-        base = store.state()
-        segments = dict(base.segments)
         for t in TABLES:
-            src = getattr(seed, t) if seed is not None else store.spark.createDataFrame([], LEDGER_SCHEMAS[t])
-            cols = [F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMAS[t].fields]
-            segments[t] = [store.write_segment(t, src.select(*cols))]
-        store.commit(base, segments=segments)
+            rows = getattr(seed, t) if seed is not None else store.spark.createDataFrame([], LEDGER_SCHEMAS[t])
+            store.write(t, rows.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMAS[t]]), mode="overwrite")
+        held = store.table("transactions")
+        store.record(_added(held), held.agg(F.max("id")).first()[0])
     return table_counts(store)
 
 
-def table_counts(store: LedgerStore) -> DataFrame:
+def _added(transactions: DataFrame) -> DataFrame:
+    return transactions.groupBy("import_id").agg(F.count("*").alias("transactions")).withColumn("change", F.lit("added"))
+
+
+def table_counts(store: StoredLedger) -> DataFrame:
     """One row per ledger table: table_name, row_count, amount_sum (transactions only)."""
     ledger = store.read()
-    spark = store.spark
-    rows = [("merchants", ledger.merchants.count(), None), ("batches", ledger.batches.count(), None)]
-    t = ledger.transactions.agg(F.count(F.lit(1)), F.sum("amount").cast(TOTAL_TYPE)).first()
-    rows.append(("transactions", t[0], t[1]))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, amount_sum decimal(28,2)")
+    amount = {t: F.sum("amount") if t == "transactions" else F.lit(None) for t in TABLES}
+    rows = [getattr(ledger, t).agg(F.count("*").alias("row_count"), amount[t].cast(TOTAL_TYPE).alias("amount_sum"))
+            .select(F.lit(t).alias("table_name"), "row_count", "amount_sum") for t in TABLES]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
 
 
-def new_prefix(store: LedgerStore) -> str:
-    """A 14-hex-digit import id prefix (microsecond clock) that no stored import id starts with."""
-    used = store.import_ids()
+def new_prefix(transactions: DataFrame) -> str:
+    """14 characters from the clock, a letter first, that begin no import id in use."""
     while True:
-        prefix = f"{time.time_ns() // 1000:014x}"
-        if prefix + "." not in used and not store.has_import_partition(prefix + "*"):
+        prefix = f"i{time.time_ns() // 1000:013x}"
+        if transactions.where(F.startswith("import_id", F.lit(prefix))).isEmpty():
             return prefix
 
 
-def import_id_in_use(store: LedgerStore, import_id: str) -> bool:
-    if import_id in store.import_ids():
-        return True
-    return store.read().transactions.where(F.col("import_id") == F.lit(import_id)).limit(1).count() > 0
-
-
-def _run(store: LedgerStore, reports: Reports, mode: str, files: DataFrame | list | None,
-         import_id: str | None = None, on_commit=None) -> DataFrame:
-    """Plan one import step against the current store state, write it and return per-file results.
-
-    ``on_commit(step_key)`` runs after the step is committed.
-    """
-    base = store.state()
-    ledger = store.read()
-    plan = ImportPlan(reports, ledger, mode, files)
-    headers = plan.headers
-    numbered = NumberedImport(plan)
-    if import_id is not None:
-        ids = headers.where(F.col("status") == "ok").select("file_id", F.lit(import_id).alias("import_id"))
-        hide_key = import_id
-    else:
-        prefix = new_prefix(store)
-        ids = file_import_ids(headers, prefix)
-        hide_key = prefix + "."
-    status = materialize(plan.file_status.join(ids, "file_id", "left"), "file-status")
-
-    # Parents first: merchants, then batches; they stay even if the transactions fail.
-    segments = {k: list(v) for k, v in base.segments.items()}
-    segments["merchants"].append(store.write_segment("merchants", numbered.merchants))
-    segments["batches"].append(store.write_segment("batches", numbered.batches.drop("ext_merchant_id")))
-    state = store.commit(base, segments=segments, pending={**base.pending, hide_key: "importing"})
-    try:
-        tx = numbered.transactions(import_ids=ids)
-        tx_seg = store.write_segment("transactions", tx.select(*LEDGER_SCHEMAS["transactions"].fieldNames()))
-        rejects = plan.rejected_rows.join(ids, "file_id")
-        q_seg = store.write_segment("quarantine", rejects.select("file_id", "record_no", "reason", "text",
-                                                                 "import_id"))
-        log = status.select("file_id", "received_at", "import_id", "status", "error", "rows_read", "rows_loaded",
-                            "rows_rejected", "loaded_amount")
-        log_seg = store.write_segment("import_log", log)
-        added = numbered.merchants.join(plan.new_merchants.select("ext_merchant_id", "first_file_id"),
-                                        "ext_merchant_id").join(ids, F.col("first_file_id") == F.col("file_id"))
-        nm_seg = store.write_segment("new_merchants", added.select(
-            F.col("ext_merchant_id").alias("mid"), "name", "first_file_id", "import_id"))
-    except Exception:
-        pending = dict(state.pending)
-        pending.pop(hide_key, None)
-        store.commit(state, pending=pending, hidden=[*state.hidden, hide_key])
-        raise
-    segments = {k: list(v) for k, v in state.segments.items()}
-    segments["transactions"].append(tx_seg)
-    segments["quarantine"].append(q_seg)
-    segments["import_log"].append(log_seg)
-    segments["new_merchants"].append(nm_seg)
-    pending = dict(state.pending)
-    pending.pop(hide_key, None)
-    step = {"status": "done", "import_log": log_seg, "new_merchants": nm_seg}
-    store.commit(state, segments=segments, pending=pending, imports={**state.imports, hide_key: step})
-    if on_commit is not None:
-        on_commit(hide_key)
-    return status
-
-
-def import_report(store: LedgerStore, reports: Reports, file_id: str) -> DataFrame:
+def _import(store: StoredLedger, reports: Reports, mode: str, files: DataFrame | list | None, import_id: str | None = None,
+            step: str | None = None) -> str:
+    """Import the given files onto the ledger as it is now; returns the name of this step in the import log."""
+    step = step or f"run-{time.time_ns()}"
+    with temporary_tables(store.spark):
+        plan = ImportPlan(reports, store.read(), mode, files)
+        numbered = NumberedImport(plan)
+        if import_id is not None:
+            ids = plan.headers.where(F.col("status") == "ok").select("file_id", F.lit(import_id).alias("import_id"))
+        else:
+            ids = file_import_ids(plan.headers, new_prefix(plan.ledger.transactions))
+        log = plan.file_status.join(ids, "file_id", "left").withColumns(
+            {"step": F.lit(step), "logged_at": F.current_timestamp()})
+        log = materialize(log, "import-log")
+        merchants, batches, last_id = numbered.merchants, numbered.batches, numbered.last_id
+
+        # The parents of transactions come first; they stay even if the transactions fail.
+        store.write("new_merchants", merchants.join(plan.new_merchants.select("ext_merchant_id", "first_file_id"), "ext_merchant_id")
+                    .select(F.col("ext_merchant_id").alias("mid"), "name", "first_file_id", F.lit(step).alias("step")))
+        store.write("merchants", merchants)
+        store.write("batches", batches)
+        try:
+            store.write("transactions", numbered.transactions(ids))
+            store.write("rejects", plan.rejected_rows.join(ids, "file_id"))
+        except Exception:
+            discard_unfinished(store)
+            raise
+        store.write("import_log", log)
+        added = log.where("rows_loaded > 0").groupBy("import_id").agg(F.sum("rows_loaded").alias("transactions"))
+        store.record(added.withColumn("change", F.lit("added")), last_id)
+    return step
+
+
+def discard_unfinished(store: StoredLedger) -> None:
+    """Remove the transactions of imports that a stopped or failed run left behind."""
+    for import_id in store.unfinished_imports():
+        store.empty_import(import_id)
+
+
+def import_report(store: StoredLedger, reports: Reports, file_id: str) -> DataFrame:
     """Import one file; raises :class:`HeaderError` (writing nothing) if its header cannot be bound."""
-    one = ImportPlan(reports, store.read(), SEQUENTIAL, [file_id]).headers.select(
-        "status", "missing_fields").collect()
+    one = ImportPlan(reports, store.read(), SEQUENTIAL, [file_id]).headers.select("status", "missing_fields").collect()
     if not one:
         raise KeyError(f"no received file {file_id!r}")
     if one[0]["status"] != "ok":
         raise HeaderError(f"{file_id}: missing fields or headers: {', '.join(one[0]['missing_fields'])}")
-    status = _run(store, reports, SEQUENTIAL, [file_id])
-    return status.select("file_id", "import_id", "rows_read", "rows_loaded", "rows_rejected")
+    step = _import(store, reports, SEQUENTIAL, [file_id])
+    return logged(store, step).select("file_id", "import_id", "rows_read", "rows_loaded", "rows_rejected")
 
 
-def import_folder(store: LedgerStore, reports: Reports, import_id: str,
-                  file_ids: list[str] | DataFrame | None = None) -> DataFrame:
-    """Import many files as one import tagged ``import_id``; files failing the header check are skipped."""
-    if import_id_in_use(store, import_id):
-        raise ImportIdInUse(f"import id {import_id!r} is already in the ledger")
-    status = _run(store, reports, FOLDER, file_ids, import_id=import_id)
-    return status.select("file_id", "status", "rows_read", "rows_loaded", "rows_rejected")
+def logged(store: StoredLedger, step: str) -> DataFrame:
+    """The import log of one step."""
+    return store.table("import_log").where(F.col("step") == F.lit(step))
 
 
-def _ordered_files(reports: Reports, done: DataFrame | None = None) -> DataFrame:
-    files = reports.files.select("file_id", "received_at")
-    if done is not None:
-        files = files.join(done.select("file_id"), "file_id", "left_anti")
-    return with_dense_index(files, ["received_at", "file_id"], "ordinal")
+def import_folder(store: StoredLedger, reports: Reports, import_id: str, file_ids: list[str] | DataFrame | None = None) -> DataFrame:
+    """Import many files as one import tagged ``import_id``; files failing the header check are skipped and logged."""
+    if not store.table("transactions").where(F.col("import_id") == F.lit(import_id)).isEmpty():
+        raise ImportIdInUse(f"import id {import_id!r} is already in the ledger")
+    return logged(store, _import(store, reports, FOLDER, file_ids, import_id=import_id)).select(*STATUS)
 
 
-def import_backlog(store: LedgerStore, reports: Reports, files_per_commit: int | None = None,
-                   stop_after: int | None = None) -> DataFrame:
-    """Import every received file not yet imported, in arrival order, each as its own import.
+def import_files(store: StoredLedger, reports: Reports, files: DataFrame | list[str], step: str | None = None) -> DataFrame:
+    """Import these files in arrival order, each as its own import, whether handled before or not; returns their log."""
+    return logged(store, _import(store, reports, SEQUENTIAL, files, step=step))
 
-    Files are planned and committed ``files_per_commit`` at a time (default:
-    all at once); each step sees the ledger left by the steps before it,
-    which is exactly importing the files one by one. ``stop_after`` ends the
-    run after that many steps.
-    """
-    done = store.table("import_log")
-    if files_per_commit is None:
-        todo = reports.files.select("file_id").join(done.select("file_id"), "file_id", "left_anti")
-        if todo.limit(1).count():
-            _run(store, reports, SEQUENTIAL, todo)
-        return backlog_result(store, reports)
-    files = materialize(_ordered_files(reports, done), "backlog-files")
-    n = files.count()
-    step = files_per_commit
-    for k, first in enumerate(range(0, n, step)):
-        if stop_after is not None and k >= stop_after:
-            break
-        chunk = files.where((F.col("ordinal") >= first) & (F.col("ordinal") < first + step))
-        _run(store, reports, SEQUENTIAL, chunk)
+
+def import_backlog(store: StoredLedger, reports: Reports) -> DataFrame:
+    """Import every received file that no run has handled yet, each as its own import, and report on all files."""
+    todo = reports.files.select("file_id").join(store.table("import_log"), "file_id", "left_anti")
+    if not todo.isEmpty():
+        import_files(store, reports, todo)
     return backlog_result(store, reports)
 
 
-def backlog_result(store: LedgerStore, reports: Reports) -> DataFrame:
-    """Per received file: status and counts from the import log, with the final transaction count."""
-    total = store.read().transactions.count()
-    log = store.table("import_log")
-    return reports.files.select("file_id").join(log, "file_id", "left").select(
-        "file_id", F.coalesce("status", F.lit("pending")).alias("status"),
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows_read", "rows_loaded", "rows_rejected")],
-        F.lit(total).cast("bigint").alias("total_txns"))
+def backlog_result(store: StoredLedger, reports: Reports) -> DataFrame:
+    """Per received file: how its latest import went, with the ledger's transaction count."""
+    latest = store.table("import_log").groupBy("file_id").agg(F.max_by(F.struct(*STATUS[1:]), "logged_at").alias("last"))
+    total = store.table("transactions").agg(F.count("*").alias("total_txns"))
+    return reports.files.select("file_id").join(latest, "file_id", "left").select(
+        "file_id", F.coalesce("last.status", F.lit("waiting")).alias("status"),
+        *[F.coalesce(f"last.{c}", F.lit(0)).cast("bigint").alias(c) for c in STATUS[2:]]).join(F.broadcast(total))
 
 
-def resume(store: LedgerStore, reports: Reports, files_per_commit: int | None = None) -> DataFrame:
-    """Finish a stopped run: hide unfinished imports, then import every file not yet imported."""
-    state = store.state()
-    if state.pending:
-        store.commit(state, pending={}, hidden=[*state.hidden, *state.pending])
-    return import_backlog(store, reports, files_per_commit)
+def resume(store: StoredLedger, reports: Reports) -> DataFrame:
+    """Finish a stopped run: remove what it left half written, then import every file not yet handled."""
+    discard_unfinished(store)
+    return import_backlog(store, reports)
 
 
-def rollback(store: LedgerStore, import_id: str) -> None:
-    """Remove every transaction of ``import_id``; merchants and batches stay."""
-    state = store.state()
-    store.commit(state, hidden=[*state.hidden, import_id])
+def rollback(store: StoredLedger, import_id: str) -> None:
+    """Remove every transaction of exactly ``import_id``; merchants and batches stay, an unknown id changes nothing."""
+    held = store.table("transactions").where(F.col("import_id") == F.lit(import_id)).count()
+    if held:
+        store.empty_import(import_id)
+        store.record(store.spark.createDataFrame([("removed", import_id, held)], "change string, import_id string, transactions bigint"))
 
 
-def rewrite(store: LedgerStore, ledger: Ledger, tables: tuple[str, ...]) -> None:
-    """Replace ``tables`` of the store by the given DataFrames, in one commit."""
-    base = store.state()
-    segments = {k: list(v) for k, v in base.segments.items()}
-    for t in tables:
-        df = getattr(ledger, t).select(*LEDGER_SCHEMAS[t].fieldNames())
-        segments[t] = [store.write_segment(t, df)]
-    store.commit(base, segments=segments)
+def rewrite(store: StoredLedger, ledger: Ledger, tables: tuple[str, ...]) -> None:
+    """Put the given tables in place of the stored ones; changed imports are recorded."""
+    with temporary_tables(store.spark):
+        before = materialize(_added(store.table("transactions")), "imports-before")
+        rows = {t: materialize(getattr(ledger, t), f"new-{t}") for t in tables}
+        for t in tables:
+            store.write(t, rows[t], mode="overwrite")
+        if "transactions" in tables:
+            after = _added(rows["transactions"]).select("import_id", F.col("transactions").alias("left"))
+            lost = before.join(after, "import_id", "left").withColumn("lost", F.col("transactions") - F.coalesce("left", F.lit(0)))
+            store.record(lost.where("lost > 0").select(F.lit("removed").alias("change"), "import_id", F.col("lost").alias("transactions")))
 
 
-def cascade_delete(store: LedgerStore, merchant_ids: DataFrame) -> None:
+def cascade_delete(store: StoredLedger, merchant_ids: DataFrame) -> None:
     """Delete merchants with their batches and those batches' transactions."""
     rewrite(store, plan_cascade_delete(store.read(), merchant_ids), TABLES)
 
 
-def cascade_update(store: LedgerStore, id_map: DataFrame) -> None:
+def cascade_update(store: StoredLedger, id_map: DataFrame) -> None:
     """Change merchant ids (old_id -> new_id) and the batches referring to them; refuses collisions."""
     rewrite(store, plan_cascade_update(store.read(), id_map), ("merchants", "batches"))
 
 
-def import_paths(store: LedgerStore, paths: str | list[str], mapping: dict[str, str] | None = None,
-                 delimiter: str = ",", quote: str = '"', files_per_commit: int | None = None) -> DataFrame:
-    """Import delimited files from disk, each as its own import, in modification-time order.
+def write_additions(spark: SparkSession, plan: ImportPlan, root: str) -> DataFrame:
+    """What each file would add if it alone were imported, written below ``root``.
 
-    ``mapping`` (field -> header text) replaces the default header names.
+    For a plan that takes every file alone. Tables ``merchants``, ``batches``,
+    ``transactions`` and ``rejects`` have a partition per import, with ids
+    from the stored maximum on; ``failed_files`` names what a header lacks.
+    Returns one row per imported file.
     """
-    from ..sources.files import read_report_files
-
-    reports = read_report_files(store.spark, paths, delimiter, quote, mapping)
-    return import_backlog(store, reports, files_per_commit)
-
-
-__all__ = ["HeaderError", "ImportIdInUse", "create_ledger", "table_counts", "import_report", "import_folder",
-           "import_backlog", "import_paths", "resume", "rollback", "rewrite", "cascade_delete", "cascade_update",
-           "new_prefix"]
+    ledger = plan.ledger
+    ids = materialize(file_import_ids(plan.headers, new_prefix(ledger.transactions)), "import-ids")
+    tagged = ids.withColumnRenamed("file_id", SCOPE)
+    last = {t: getattr(ledger, t).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] for t in TABLES}
+
+    def write(rows: DataFrame, name: str) -> None:
+        rows.hint("rebalance", "import_id").write.partitionBy("import_id").parquet(f"{root}/{name}")
+
+    def numbered(rows: DataFrame, order: str, start: int) -> DataFrame:
+        return rows.withColumn("id", F.row_number().over(Window.partitionBy(SCOPE).orderBy(order)) + F.lit(start))
+
+    merchants = materialize(numbered(plan.new_merchants, "ext_merchant_id", last["merchants"]), "new-merchants")
+    write(merchants.join(tagged, SCOPE).select("id", "ext_merchant_id", "name", "import_id"), "merchants")
+    stored = ledger.merchants.select(F.col("id").alias("stored_id"), "ext_merchant_id")
+    batches = numbered(plan.new_batches, "first_record", last["batches"])
+    batches = materialize(batches.join(merchants.select(SCOPE, "ext_merchant_id", F.col("id").alias("new_id")), [SCOPE, "ext_merchant_id"], "left")
+                          .join(stored, "ext_merchant_id", "left"), "new-batches")
+    write(batches.join(tagged, SCOPE).select("id", "batch_id", F.coalesce("new_id", "stored_id").alias("merchant_id"), *PAIR, "import_id"), "batches")
+    loaded = plan.loaded_records(batches.select(SCOPE, *PAIR, F.col("id").alias("new_batch_id")))
+    write(loaded.join(ids, "file_id").select((F.col("record_no") + F.lit(last["transactions"])).alias("id"), "batch_id", "transaction_date",
+                                             "type", "card_type", "card_number", "amount", "import_id"), "transactions")
+    write(plan.rejected_rows.drop(SCOPE).join(ids, "file_id"), "rejects")
+    plan.headers.where(F.col("status") == "failed").select("file_id", "missing_fields").write.parquet(f"{root}/failed_files")
+    return plan.file_counts.join(ids, "file_id").select("file_id", "import_id", "rows_read", "rows_loaded", "rows_rejected")

@@ -8,6 +8,8 @@ import jobs, live under the cluster's checkpoint folder
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,44 +42,49 @@ def build_session(master: str | None = None, app_name: str = "cardledger",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: ``spark.checkpoint.dir``.
 
-    When the session has none (a local test run), one is set under the
-    session's warehouse folder, so reliable checkpoints work as well.
+    A session on one machine may do without the setting; a folder under its
+    warehouse is used then. On a cluster that folder might be local to each
+    machine, so the setting is required.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
-# Scratch paths created by this process, so they (and only they) can be released.
-_CREATED: list[str] = []
+def fresh_path(spark: SparkSession, name: str) -> str:
+    """A new, unused path under the work folder."""
+    return f"{work_dir(spark)}/cardledger-{name}-{uuid.uuid4().hex[:12]}"
+
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unused path under the work folder, remembered for :func:`release_scratch`."""
-    path = f"{work_dir(spark)}/cardledger-{name}-{uuid.uuid4().hex[:12]}"
-    _CREATED.append(path)
-    return path
 
+# Intermediate tables written by the blocks of temporary_tables that are open.
+_OPEN: list[list[str]] = []
 
-def release_scratch(spark: SparkSession) -> int:
-    """Delete the scratch paths this process created; returns how many existed.
 
-    Call it once the DataFrames that read them are no longer needed.
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`materialize` writes within the block when it ends.
+
+    For jobs whose result is stored elsewhere by then.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    removed = 0
-    while _CREATED:
-        path = jvm.org.apache.hadoop.fs.Path(_CREATED.pop())
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            fs.delete(path, True)
-            removed += 1
-    return removed
+    written: list[str] = []
+    _OPEN.append(written)
+    try:
+        yield
+    finally:
+        _OPEN.remove(written)
+        for path in written:
+            target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -88,20 +95,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     re-running upstream stages.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, name)
+    path = fresh_path(spark, name)
+    if _OPEN:
+        _OPEN[-1].append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan yields fewer splits than cores.
-
-    A large table stored in few row groups is read by few tasks; CPU-heavy
-    per-record work (record splitting) then runs on few cores. Large inputs
-    have many splits and pass through unchanged, with no shuffle.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

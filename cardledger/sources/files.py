@@ -1,12 +1,9 @@
 """Delimited report files on disk, read into the ``report_files`` / ``report_lines`` shape.
 
-Lines are read with Spark's text source. A quoted field may hold line
-breaks, so a record can span several lines: a line starts a new record when
-the number of quote characters before it in its file is even. That count is
-a running sum over all lines in (file, position) order, computed as a
-distributed prefix sum; lines are then grouped into records by (file,
-record number). No file is read by a single task and no file's lines are
-gathered in one place; only the lines of one record are concatenated.
+Spark's CSV reader splits the files into records, with quoted delimiters, line
+breaks and doubled quotes. Each record is then written as one line of text
+with every field quoted, which is how received records are kept. A file is
+read by one task, since only its start tells which line breaks are quoted.
 """
 
 from __future__ import annotations
@@ -16,7 +13,7 @@ import json
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.keys import with_running_offset
+from ..functions.parsing import strip_bom
 from .tables import Reports
 
 
@@ -25,35 +22,28 @@ def read_report_files(spark: SparkSession, paths: str | list[str], delimiter: st
     """Received files and their records, one file per path (globs and folders allowed).
 
     ``file_id`` is the file's path and ``received_at`` its modification time.
-    An empty or missing file is an error.
+    Blank lines are no records. An empty or missing file is an error.
     """
     if len(delimiter) != 1 or len(quote) != 1:
         raise ValueError("delimiter and quote must be single characters")
-    raw = (spark.read.text(paths)
-           .select(F.col("value").alias("line"),
-                   F.col("_metadata.file_path").alias("file_id"),
-                   F.col("_metadata.file_modification_time").alias("received_at"),
-                   F.col("_metadata.file_block_start").alias("block"),
-                   F.monotonically_increasing_id().alias("pos")))
-    files = raw.groupBy("file_id").agg(F.first("received_at").alias("received_at"))
-    if files.limit(1).count() == 0:
+    separators = F.length("value") - F.length(F.replace("value", F.lit(delimiter), F.lit("")))
+    widest = spark.read.text(paths).agg(F.max(separators)).first()[0]
+    if widest is None:
         raise FileNotFoundError(f"no records in {paths!r}")
-    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit(quote), F.lit("")))
-    lines = raw.withColumn("quotes", quotes.cast("bigint"))
-    # Quote characters before each line within its file, then whether the line starts a record.
-    lines = with_running_offset(lines, ["file_id", "block", "pos"], "quotes", "before")
-    file_start = lines.groupBy("file_id").agg(F.min("before").alias("file_before"))
-    lines = lines.join(file_start, "file_id").withColumn(
-        "starts", (((F.col("before") - F.col("file_before")) % 2) == 0).cast("bigint"))
-    lines = with_running_offset(lines, ["file_id", "block", "pos"], "starts", "started")
-    first = lines.groupBy("file_id").agg(F.min("started").alias("file_started"))
-    lines = lines.join(first, "file_id").withColumn(
-        "record_no", F.col("started") - F.col("file_started") + F.col("starts") - 1)
-    records = lines.groupBy("file_id", "record_no").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("block", "pos", "line"))), lambda s: s["line"]),
-                     "\n").alias("text"))
-    file_rows = files.select(
-        "file_id", "received_at", F.lit(sender).alias("sender"), F.lit(delimiter).alias("delimiter"),
-        F.lit(quote).alias("quote"),
-        F.lit(json.dumps(mapping) if mapping else None).cast("string").alias("mapping_json"))
-    return Reports(file_rows, records.select("file_id", F.col("record_no").cast("bigint"), "text"))
+    fields = [f"_c{i}" for i in range(widest + 1)]
+    records = (spark.read.schema(", ".join(f"{c} string" for c in fields))
+               .csv(paths, sep=delimiter, quote=quote, escape=quote, multiLine=True)
+               .select(*fields, F.col("_metadata.file_path").alias("file_id"), F.col("_metadata.file_modification_time").alias("received_at"))
+               .withColumn("place", F.monotonically_increasing_id()))
+    files = records.groupBy("file_id").agg(F.min("received_at").alias("received_at"), F.min("place").alias("first"))
+
+    # Missing and empty fields at a record's end mean the same, so a record ends with its last value.
+    last = F.coalesce(*[F.when(F.col(c).isNotNull(), F.lit(i + 1)) for i, c in reversed(list(enumerate(fields)))], F.lit(1))
+    quoted = [F.concat(F.lit(quote), F.replace(F.coalesce(strip_bom(F.col(c)), F.lit("")), F.lit(quote), F.lit(2 * quote)), F.lit(quote))
+              for c in fields]
+    lines = records.join(files.select("file_id", "first"), "file_id").select(
+        "file_id", (F.col("place") - F.col("first")).alias("record_no"),
+        F.array_join(F.slice(F.array(*quoted), F.lit(1), last), delimiter).alias("text"))
+    return Reports(files.select(
+        "file_id", "received_at", F.lit(sender).alias("sender"), F.lit(delimiter).alias("delimiter"), F.lit(quote).alias("quote"),
+        F.lit(json.dumps(mapping) if mapping else None).cast("string").alias("mapping_json")), lines)

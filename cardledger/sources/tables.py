@@ -21,12 +21,14 @@ class Ledger:
     """The three stored tables: merchants 1:N batches 1:N transactions.
 
     ``transactions.batch_id`` is the numeric surrogate of ``batches.id``;
-    ``batches.batch_id`` is the text key ``mid_ref_yyyy-MM-dd``.
+    ``batches.batch_id`` is the text key ``mid_ref_yyyy-MM-dd``. ``last_id``
+    is the largest transaction id ever given out, where it is known.
     """
 
     merchants: DataFrame
     batches: DataFrame
     transactions: DataFrame
+    last_id: int | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {"merchants": self.merchants, "batches": self.batches,

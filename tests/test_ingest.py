@@ -11,7 +11,7 @@ from cardledger.operators import reports
 from cardledger.operators.cascade import IdCollision
 from cardledger.plans import ingest
 from cardledger.sources import jdbc
-from cardledger.sources.ledger_store import LedgerStore
+from cardledger.sources.stored_ledger import StoredLedger
 from cardledger.sources.tables import Reports, read_ledger, read_reports
 from tests.fixtures import F1, F2, F3_CHANGES, f3_lines, report_tables
 
@@ -19,7 +19,7 @@ D = decimal.Decimal
 
 
 def fresh_store(spark, seed=None):
-    store = LedgerStore(spark, tempfile.mkdtemp(prefix="ledger-") + "/store")
+    store = StoredLedger(spark, tempfile.mkdtemp(prefix="ledger-") + "/store")
     ingest.create_ledger(store, seed)
     return store
 
@@ -80,12 +80,12 @@ def test_f2_on_top_of_f1_then_rollback(spark):
     assert counts(store) == (6, 6, 10)
     names = {r.ext_merchant_id: r.name for r in store.read().merchants.collect()}
     assert names["001"] == 'Alpha "A", Ltd'
-    rejects = {r.text.split(",")[0]: r.reason for r in store.table("quarantine").collect()}
+    rejects = {r.text.split(",")[0]: r.reason for r in store.table("rejects").collect()}
     assert rejects == {"2": "batch_conflict", "3": "batch_conflict"}
     ingest.rollback(store, out.import_id)
     assert counts(store) == (6, 6, 8)
     # The removal is visible from another session on the same folder.
-    assert LedgerStore(spark.newSession(), store.root).read().transactions.count() == 8
+    assert StoredLedger(spark.newSession(), store.root).read().transactions.count() == 8
 
 
 def test_bad_values_are_rejected_or_coerced(spark):
@@ -107,28 +107,62 @@ def test_header_failure_writes_nothing(spark):
     store = fresh_store(spark)
     broken = [F1[0].replace("Merchant ID", "merchant id")] + F1[1:]
     files, lines = report_tables(spark, [("bad", broken)])
-    before = store.versions()
     with pytest.raises(ingest.HeaderError, match="mid"):
         ingest.import_report(store, Reports(files, lines), "bad")
-    assert store.versions() == before
+    assert counts(store) == (0, 0, 0)
+    assert store.table("import_log").count() == store.table("history").count() == 0
 
 
-def test_write_failure_hides_the_import(spark, monkeypatch):
+def test_write_failure_removes_the_import(spark, monkeypatch):
     store = fresh_store(spark)
     files, lines = report_tables(spark, [("f1", F1)])
-    original = store.write_segment
+    original = store.write
 
-    def failing(table, df):
+    def failing(table, rows, mode="append"):
+        original(table, rows, mode)
         if table == "transactions":
-            original(table, df)
             raise OSError("disk full (made up for the test)")
-        return original(table, df)
 
-    monkeypatch.setattr(store, "write_segment", failing)
+    monkeypatch.setattr(store, "write", failing)
     with pytest.raises(OSError):
         ingest.import_report(store, Reports(files, lines), "f1")
-    merchants, batches, txns = counts(store)
-    assert (merchants, batches, txns) == (3, 5, 0)
+    assert counts(store) == (3, 5, 0)
+
+
+def plain_transactions(spark, store):
+    """What any Parquet reader sees of the stored transactions."""
+    return spark.newSession().read.parquet(f"{store.root}/transactions")
+
+
+def test_rollback_removes_exactly_one_import(spark):
+    store = fresh_store(spark)
+    files, lines = report_tables(spark, [("a", F1), ("b", F1)])
+    rep = Reports(files, lines)
+    ingest.import_backlog(store, rep)
+    first, second = sorted(r.import_id for r in store.table("transactions").select("import_id").distinct().collect())
+    for unknown in (first[:14] + ".", first[:-1], first.upper(), "no-such-import"):
+        ingest.rollback(store, unknown)
+    assert plain_transactions(spark, store).count() == 16
+    ingest.rollback(store, first)
+    assert {r.import_id for r in plain_transactions(spark, store).collect()} == {second}
+    # The file stays out of later runs until it is asked for by name.
+    ingest.import_backlog(store, rep)
+    assert plain_transactions(spark, store).count() == 8
+    ingest.import_files(store, rep, ["a"])
+    assert plain_transactions(spark, store).count() == 16
+
+
+def test_resume_removes_a_half_written_import(spark):
+    from cardledger.plans.import_plan import ImportPlan, NumberedImport
+
+    store = fresh_store(spark)
+    files, lines = report_tables(spark, [("a", F1), ("b", F2)])
+    rep = Reports(files, lines)
+    ingest.import_files(store, rep, ["a"])
+    numbered = NumberedImport(ImportPlan(rep, store.read(), file_ids=["b"]))
+    store.write("transactions", numbered.transactions().limit(1))
+    ingest.resume(store, rep)
+    assert plain_transactions(spark, store).count() == counts(store)[2] == 10
 
 
 def test_import_folder_refuses_used_id(spark, tiny_dir):
@@ -169,11 +203,11 @@ def test_jdbc_round_trip(spark, tiny_dir):
 def test_create_ledger_is_idempotent(spark, tiny_dir):
     led = read_ledger(spark, tiny_dir)
     store = fresh_store(spark, led)
-    again = ingest.create_ledger(LedgerStore(spark.newSession(), store.root), led)
+    again = ingest.create_ledger(StoredLedger(spark.newSession(), store.root), led)
     assert {r.table_name: r.row_count for r in again.collect()} == {
         "merchants": led.merchants.count(), "batches": led.batches.count(),
         "transactions": led.transactions.count()}
-    assert len(store.versions()) == 1
+    assert store.table("history").select("version").distinct().count() == 1
 
 
 def test_custom_mapping_and_broken_mapping(spark):

@@ -45,20 +45,14 @@ def test_record_scan_pushes_filters(spark, tiny_dir):
     assert "PushedFilters: [IsNotNull(record_no), IsNotNull(text), GreaterThan(record_no,0)" in plan
 
 
-def test_release_scratch_removes_only_own_paths(spark):
-    import os
-
-    from cardledger.session import materialize, release_scratch, work_dir
-    root = work_dir(spark).replace("file:", "")
-    before = set(os.listdir(root))
-    df = materialize(spark.range(5), "probe")
-    assert df.count() == 5
-    made = set(os.listdir(root)) - before
-    assert made
-    release_scratch(spark)
-    after = set(os.listdir(root))
-    assert not (made & after)
-    assert before - after <= {p for p in before if p.startswith("cardledger-")}
+def test_temporary_tables_go_when_their_block_ends(spark):
+    from cardledger.session import materialize, path_exists, temporary_tables
+    kept = materialize(spark.range(5), "probe")
+    with temporary_tables(spark):
+        path = materialize(spark.range(5), "probe").inputFiles()[0]
+        assert path_exists(spark, path)
+    assert not path_exists(spark, path)
+    assert kept.count() == 5
 
 
 def test_dates_do_not_follow_the_session_time_zone(spark, small_dir):
@@ -70,9 +64,3 @@ def test_dates_do_not_follow_the_session_time_zone(spark, small_dir):
         assert sorted(tuple(r) for r in jobs.sender_volume(spark, small_dir).collect()) == months
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
-def test_single_batch_lookup_pushes_ids_into_the_scan(spark, tiny_dir):
-    plan = plan_of(jobs.batch_transactions(spark, tiny_dir))
-    scan = next(line for line in plan.splitlines() if "ledger_txns" in line)
-    assert "In(batch_id" in scan or "EqualTo(batch_id" in scan
