@@ -13,9 +13,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import approx, audits, cascade, extract, mapping, reports
+from .operators import approx, audits, cascade, exports, extract, mapping, reports, statements
 from .plans import import_plan as ip
-from .plans import ingest
+from .plans import ingest, upkeep
 from .session import fresh_path, materialize
 from .sources import jdbc
 from .sources.stored_ledger import StoredLedger
@@ -347,3 +347,34 @@ def monthly_merchant_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 def card_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per merchant and card type: count, total and their shares of the merchant's business."""
     return reports.card_type_mix(read_ledger(spark, tables_dir))
+
+
+def merchant_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every merchant's monthly statements, written by month and read back."""
+    path = fresh_path(spark, "statements")
+    rows = statements.merchant_statements(read_ledger(spark, tables_dir))
+    rows.hint("rebalance", "month").write.partitionBy("month").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*statements.STATEMENT_COLUMNS)
+
+
+def merchant_card_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant and month: each card type's share of transactions and amount."""
+    return statements.merchant_card_mix(read_ledger(spark, tables_dir))
+
+
+def match_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sale that each refund most likely reverses."""
+    return statements.match_refunds(read_ledger(spark, tables_dir))
+
+
+def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the ledger as one report file per import and read the records back."""
+    path = fresh_path(spark, "exported")
+    exports.export_reports(read_ledger(spark, tables_dir), path)
+    return exports.read_exported(spark, path)
+
+
+def remove_double_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove imports that others hold from a copy of the ledger; list the merchants that lost transactions."""
+    store = _seeded_ledger(spark, tables_dir, "double-loads")
+    return upkeep.totals_after_removal(read_ledger(spark, tables_dir), upkeep.remove_double_loads(store))

@@ -75,7 +75,7 @@ def new_prefix(transactions: DataFrame) -> str:
 
 
 def _import(store: StoredLedger, reports: Reports, mode: str, files: DataFrame | list | None, import_id: str | None = None,
-            step: str | None = None) -> str:
+            step: str | None = None, import_ids: DataFrame | None = None) -> str:
     """Import the given files onto the ledger as it is now; returns the name of this step in the import log."""
     step = step or f"run-{time.time_ns()}"
     with temporary_tables(store.spark):
@@ -83,6 +83,8 @@ def _import(store: StoredLedger, reports: Reports, mode: str, files: DataFrame |
         numbered = NumberedImport(plan)
         if import_id is not None:
             ids = plan.headers.where(F.col("status") == "ok").select("file_id", F.lit(import_id).alias("import_id"))
+        elif import_ids is not None:
+            ids = plan.headers.where(F.col("status") == "ok").select("file_id").join(import_ids, "file_id")
         else:
             ids = file_import_ids(plan.headers, new_prefix(plan.ledger.transactions))
         log = plan.file_status.join(ids, "file_id", "left").withColumns(
@@ -136,9 +138,13 @@ def import_folder(store: StoredLedger, reports: Reports, import_id: str, file_id
     return logged(store, _import(store, reports, FOLDER, file_ids, import_id=import_id)).select(*STATUS)
 
 
-def import_files(store: StoredLedger, reports: Reports, files: DataFrame | list[str], step: str | None = None) -> DataFrame:
-    """Import these files in arrival order, each as its own import, whether handled before or not; returns their log."""
-    return logged(store, _import(store, reports, SEQUENTIAL, files, step=step))
+def import_files(store: StoredLedger, reports: Reports, files: DataFrame | list[str], step: str | None = None,
+                 import_ids: DataFrame | None = None) -> DataFrame:
+    """Import these files in arrival order, each as its own import, whether handled before or not; returns their log.
+
+    ``import_ids`` (``file_id``, ``import_id``) names unused ids; by default they come from the clock.
+    """
+    return logged(store, _import(store, reports, SEQUENTIAL, files, step=step, import_ids=import_ids))
 
 
 def import_backlog(store: StoredLedger, reports: Reports) -> DataFrame:
