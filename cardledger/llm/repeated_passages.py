@@ -44,8 +44,6 @@ BLOCKS_PER_OWNER = 4
 SPAN = 1 << 17
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _POWER = {n: np.uint64(pow(int(_BASE), n, 1 << 64)) for n in (1, 2, 4, 8)}
-#: A block-wide list of byte ranges, not meant for any owner.
-SETTLED = -1
 
 
 def segments(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,7 +143,10 @@ def shared_anchors(table: pa.Table) -> pa.Table:
 
 
 def shared_segments(batches: Iterator[pa.RecordBatch], owners: int) -> Iterator[pa.RecordBatch]:
-    """Per block and owner, the segments with a shared anchor: anchors, ids, starts, lengths and bytes."""
+    """Per block and owner, the segments with a shared anchor: anchors, ids, starts, lengths and bytes.
+
+    Ranges that the block has settled itself go along under a negative owner.
+    """
     for batch in batches:
         for i in range(batch.num_rows):
             block, ids, at, data = _opened(batch, i)
@@ -169,13 +170,15 @@ def shared_segments(batches: Iterator[pa.RecordBatch], owners: int) -> Iterator[
                 body = b"".join([text[a:b] for a, b in zip(starts[sent].tolist(), ends[sent].tolist())])
                 if sent:
                     out.append((k, _pack(np.array([len(sent)]), short[sent], names[sent], starts[sent].astype(np.int32), lengths, body)))
-            out.append((SETTLED, np.array(settled, dtype=np.int32).tobytes()))
+            out.append((-1 - block % owners, np.array(settled, dtype=np.int32).tobytes()))
             sent_to, blobs = zip(*out)
             yield pa.RecordBatch.from_pydict({"owner": pa.array(sent_to, pa.int64()), "block": [block] * len(out), "found": list(blobs)})
 
 
 def repeated_ranges(table: pa.Table) -> pa.Table:
     """Of one owner's segments, the byte ranges per block that a smaller id has, too."""
+    if table["owner"][0].as_py() < 0:
+        return pa.table({"block": table["block"], "ranges": table["found"]})
     blocks = table["block"].to_pylist()
     columns: list[list[np.ndarray]] = [[], [], [], [], []]
     bodies = []
@@ -277,10 +280,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     anchors = blocks.mapInArrow(partial(block_anchors, owners=owners), "owner long, block long, anchors binary")
     shared = (anchors.groupBy("owner").applyInArrow(shared_anchors, "owner long, block long, anchors binary")
               .groupBy("block").agg(F.collect_list(F.struct("owner", "anchors")).alias("shared")))
-    found = materialize(blocks.join(shared, "block", "left").mapInArrow(partial(shared_segments, owners=owners), "owner long, block long, found binary"),
-                        "shared-segments")
-    ranges = found.where(F.col("owner") != SETTLED).groupBy("owner").applyInArrow(repeated_ranges, "block long, ranges binary")
-    ranges = ranges.unionByName(found.where(F.col("owner") == SETTLED).select("block", F.col("found").alias("ranges")))
+    found = blocks.join(shared, "block", "left").mapInArrow(
+        partial(shared_segments, owners=owners), "owner long, block long, found binary")
+    ranges = found.groupBy("owner").applyInArrow(repeated_ranges, "block long, ranges binary")
     per_block = ranges.groupBy("block").agg(F.collect_list("ranges").alias("ranges"))
     fields = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
     rest = blocks.join(per_block, "block", "left").mapInArrow(remaining_texts, fields)
