@@ -1,7 +1,7 @@
 """Cascading deletes and id updates across merchants -> batches -> transactions.
 
 Parquet tables cannot be updated in place, so each function returns a new
-ledger; the caller writes it (see ``plans.store``).
+ledger; the caller writes it (see ``plans.ingest``).
 """
 
 from __future__ import annotations
