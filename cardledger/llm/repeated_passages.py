@@ -220,7 +220,7 @@ def repeated_ranges(table: pa.Table) -> pa.Table:
     return pa.table({"block": blocks, "ranges": pa.array([spans[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())})
 
 
-def _groups(anchors: np.ndarray, lengths: np.ndarray, most: int = 1 << 24) -> Iterator[slice]:
+def _groups(anchors: np.ndarray, lengths: np.ndarray, most: int = 1 << 21) -> Iterator[slice]:
     """Slices of whole anchors with about ``most`` bytes at once."""
     start = 0
     sums = np.cumsum(lengths.astype(np.int64))
