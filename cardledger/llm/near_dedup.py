@@ -39,11 +39,15 @@ _DIFFERENT = np.array([sum((x >> s) & 3 > 0 for s in (0, 2, 4, 6)) for x in rang
 
 
 def minhash(values: np.ndarray) -> np.ndarray:
-    """The smallest value of the set under each of the hash functions, as its upper 32 bits."""
+    """The smallest value of the set under each of the hash functions, scrambled and cut to 32 bits.
+
+    The larger a set, the smaller its least values; scrambled, they differ in
+    their upper bits at every size.
+    """
     least = np.full(len(_FACTORS), np.iinfo(np.uint64).max, dtype=np.uint64)
     for start in range(0, len(values), 1024):
         np.minimum(least, (values[start:start + 1024, None] * _FACTORS).min(axis=0), out=least)
-    return (least >> np.uint64(32)).astype(np.uint32)
+    return (mix(least) >> np.uint64(32)).astype(np.uint32)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:

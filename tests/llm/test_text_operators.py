@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardledger.llm import (decontaminate, exact_dedup, language_id, language_model, near_dedup, packing, pii, quality,
                             repeated_passages, token_counts)
-from cardledger.llm.texts import hash_words
+from cardledger.llm.texts import hash_words, mix
 from cardledger.llm.tokens import tokenizer_path, word_encoder
 
 SCHEMA = "doc_id long, text string, lang string, score string"
@@ -136,6 +136,12 @@ def test_near_duplicates(spark, docs, no_docs):
     assert len(got) == len(rows) and near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_sort_keys_of_long_texts_differ():
+    for size in (10, 1_000, 300_000):
+        keys = near_dedup.minhash(mix(np.arange(1, size + 1, dtype=np.uint64))) >> np.uint32(16)
+        assert len(np.unique(keys)) > 90
+
+
 def test_benchmark_passages(spark, docs, no_docs):
     item = prose(30, 40).split()
     changed = [w if i % 7 else "swapped" for i, w in enumerate(item)]
