@@ -13,9 +13,13 @@
    ``FIRST`` most similar of each text, then all others whose texts are still
    in different components. A large group is thus joined by a few links per
    text, and no candidate that could join two components is left out.
+4. Where more than ``NEIGHBOURS`` texts share two values, as pages of one
+   template do, a text's partner may stand beyond its neighbours. The partners of
+   such *crowded* texts are found exactly: similar sets must share one of their
+   rarest shingles, so texts of different components that do are confirmed, too.
 
-Every step is linear in the number of classes: a text has at most
-``2 * TREES * NEIGHBOURS`` candidates.
+The first three steps are linear in the number of classes: a text has at most
+``2 * TREES * NEIGHBOURS`` candidates there.
 """
 
 from __future__ import annotations
@@ -29,10 +33,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import materialize
-from .graphs import components, filled_slots, lookup, slot
+from .graphs import SLOTS, components, filled_slots, lookup, slot
 from .texts import hash_words, map_texts, mix, pieces, read_documents, shingles
 
 TREES, DEPTH, NEIGHBOURS, FIRST = 12, 8, 16, 3
+#: Stands for the similarity where a text is named as crowded.
+CROWDED = 2.0
 _FACTORS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 #: Values of which the two kept bits differ, by the exclusive or of a byte that holds four.
 _DIFFERENT = np.array([sum((x >> s) & 3 > 0 for s in (0, 2, 4, 6)) for x in range(256)], dtype=np.uint8)
@@ -82,6 +88,7 @@ def signatures(docs: DataFrame, keep: list[str], text: str, words: int) -> DataF
 def candidates(classes: DataFrame, similarity: float) -> DataFrame:
     """Pairs (``a`` < ``b``) close in a tree's order, with their estimated similarity ``near``.
 
+    Crowded texts come as pairs of their own (``a`` = ``b``) with ``near`` = ``CROWDED``.
     Pairs estimated four standard deviations below ``similarity`` are left out.
     A pair that a partition's border parts in one tree is found in the others.
     """
@@ -97,7 +104,8 @@ def candidates(classes: DataFrame, similarity: float) -> DataFrame:
             rows = rows.combine_chunks()
             held = rows.slice(max(0, rows.num_rows - NEIGHBOURS))
             n = rows.num_rows
-            first = np.frombuffer(b"".join(rows["region"].to_pylist()), dtype="V3")
+            region = np.frombuffer(b"".join(rows["region"].to_pylist()), dtype=[("first", "V3"), ("second", "V2")])
+            first = region["first"]
             sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint8).reshape(n, -1)
             left, right, near = [], [], []
             for step in range(1, NEIGHBOURS + 1):
@@ -110,17 +118,23 @@ def candidates(classes: DataFrame, similarity: float) -> DataFrame:
                     left.append(part[good])
                     right.append(part[good] + step)
                     near.append(similar[good])
+            i = np.arange(max(0, old - NEIGHBOURS), n - NEIGHBOURS)
+            i = i[region[i] == region[i + NEIGHBOURS]]
+            crowded = np.union1d(i, i + NEIGHBOURS)
+            left.append(crowded)
+            right.append(crowded)
+            near.append(np.full(len(crowded), CROWDED))
             ids = rows["id"].combine_chunks()
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.concatenate(left))), ids.take(pa.array(np.concatenate(right))),
                                               pa.array(np.concatenate(near))], names=["x", "y", "near"])
 
     trees = classes.select("id", "sketch", F.posexplode("orders").alias("tree", "order"))
     tree = F.unhex(F.lpad(F.hex("tree"), 2, "0"))
-    ranged = (trees.select("id", "sketch", "order", F.concat(tree, F.substring("order", 1, 2)).alias("region"), "tree")
+    ranged = (trees.select("id", "sketch", "order", F.concat(tree, F.substring("order", 1, 4)).alias("region"), "tree")
               .repartitionByRange("tree", "order", "id").sortWithinPartitions("tree", "order", "id")
               .select("id", "sketch", "region"))
     schema = T.StructType([T.StructField("x", id_type), T.StructField("y", id_type), T.StructField("near", T.DoubleType())])
-    return (ranged.mapInArrow(neighbours, schema).where("x <> y")
+    return (ranged.mapInArrow(neighbours, schema).where((F.col("x") != F.col("y")) | (F.col("near") == CROWDED))
             .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.max("near").alias("near")))
 
 
@@ -142,6 +156,73 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, schema)
 
 
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set, of those that another set may have: enough for any similar set to share one.
+
+    ``place`` is the shingle's place in its set, rarest first, and ``size`` the
+    set's. ``early`` shingles are enough to meet sets of the same size or larger.
+    """
+
+    def slots(values: np.ndarray) -> np.ndarray:
+        return (values % np.uint64(SLOTS)).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, dtype=np.int64)
+        for batch in batches:
+            for found in batch.column("set"):
+                np.add.at(counts, slots(np.frombuffer(found.as_buffer(), "<u8")), 1)
+        filled = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"slot": filled, "n": counts[filled]})
+
+    sums = sets.select("set").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, dtype=np.int64)
+    counts[sums["slot"].to_numpy()] = sums["n"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "set"):
+            rows, shingle, place, size, early = [], [], [], [], []
+            for row, found in enumerate(batch.column("set")):
+                values = np.frombuffer(found.as_buffer(), "<u8")
+                n = len(values)
+                often = shared.value[slots(values)]
+                # Sets are sorted, so equally frequent shingles stand in the same order everywhere.
+                order = np.argsort(often, kind="stable")[:n + 1 + (-percent * n) // 100]
+                at = np.flatnonzero(often[order] > 1)
+                rows.append(np.full(len(at), row))
+                shingle.append(values[order[at]].view(np.int64))
+                place.append(at)
+                size.append(np.full(len(at), n))
+                early.append(at <= n + (-2 * percent * n) // (100 + percent))
+            rows, *columns = (np.concatenate(c) for c in (rows, shingle, place, size, early))
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows)), *map(pa.array, columns)], names=schema.names)
+
+    schema = T.StructType([T.StructField("id", sets.schema["id"].dataType), *[T.StructField(c, T.LongType()) for c in ("shingle", "place", "size")],
+                           T.StructField("early", T.BooleanType())])
+    return sets.select("id", "set").mapInArrow(rarest, schema)
+
+
+def crowded_pairs(sets: DataFrame, own: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that may be ``percent`` % similar; no pair that is so is left out.
+
+    ``own`` has the component of each ``node`` that has links. Most texts that
+    share a shingle are often of one component; they are not compared with each other.
+    """
+    rare = rare_shingles(sets, percent).join(own.withColumnRenamed("node", "id"), "id", "left").withColumn("of", F.coalesce("component", "id"))
+    rare = materialize(rare.drop("component"), "rare-shingles")
+    mixed = rare.groupBy("shingle").agg(F.min("of").alias("low"), F.max("of").alias("high"), F.mode("of", True).alias("main"),
+                                        F.max("early").alias("any")).where("low <> high AND any").select("shingle", "main")
+    rare = materialize(rare.join(mixed, "shingle"), "rare-shingles")
+    small = rare.where("early").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("id", "place", "size", "of", "main")])
+    large = rare.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "place", "size", "of", "main")])
+    # Both hold what follows the first shingle they share at most.
+    enough = (100 + percent) * F.least(F.expr("size_a - place_a"), F.expr("size_b - place_b")) >= percent * (F.col("size_a") + F.col("size_b"))
+    fit = F.expr("size_a <= size_b AND of_a <> of_b") & enough
+    found = small.where("of_a <> main_a").join(large, "shingle").where(fit).unionByName(
+        small.where("of_a = main_a").join(large.where("of_b <> main_b"), "shingle").where(fit))
+    return found.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Components of texts whose shingle sets are at least ``percent`` % similar.
 
@@ -159,8 +240,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
             F.min(F.struct("id", F.col("__orders").alias("orders"), F.col("__sketch").alias("sketch"))).alias("first"),
             F.count("*").alias("size")), "shingle-classes")
 
-    pairs = materialize(candidates(groups.select("first.*"), percent / 100), "near-candidates")
-    sets = materialize(_full_sets(docs, pairs, key, text, words), "shingle-sets")
+    near = materialize(candidates(groups.select("first.*"), percent / 100), "near-candidates")
+    sets = materialize(_full_sets(docs, near, key, text, words), "shingle-sets")
+    pairs, crowded = near.where("a <> b"), near.where("a = b").select(F.col("a").alias("id"))
     sides = pairs.select("a", "b", "near", F.explode(F.array("a", "b")).alias("side"))
     rank = F.row_number().over(Window.partitionBy("side").orderBy(F.desc("near"), "a", "b"))
     best = sides.withColumn("rank", rank).where(F.col("rank") <= FIRST).select("a", "b").distinct()
@@ -172,6 +254,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
         rest = rest.join(own.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")), side, "left")
     rest = rest.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
     more = materialize(confirmed(rest, sets, percent), "near-links")
+    own = components(own.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+    if not crowded.isEmpty():
+        beyond = materialize(crowded_pairs(sets.join(crowded, "id"), own, percent), "near-candidates")
+        more = materialize(confirmed(beyond, sets, percent), "near-links")
 
     # Rows that share a key but not a class join their classes, too.
     rows = linked.select("id", "__same", "n_shingles")

@@ -136,6 +136,18 @@ def test_near_duplicates(spark, docs, no_docs):
     assert len(got) == len(rows) and near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_among_many_pages_of_one_template(spark):
+    """Made-up pages share most words but are not near duplicates, except for ten pairs."""
+    common = prose(40, 200)
+    rows = [(i, f"{common} " + " ".join(f"own{i}x{k}" for k in range(22))) for i in range(3000)]
+    for i in range(10):
+        kept = " ".join(f"own{i}x{k}" for k in range(9))
+        rows.append((3000 + i, f"{common} {kept} " + " ".join(f"new{i}x{k}" for k in range(13))))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(df, words=3, percent=85).collect()}
+    assert got == {i: i % 3000 for i in range(3010)}
+
+
 def test_sort_keys_of_long_texts_differ():
     for size in (10, 1_000, 300_000):
         keys = near_dedup.minhash(mix(np.arange(1, size + 1, dtype=np.uint64))) >> np.uint32(16)
