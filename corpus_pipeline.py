@@ -3,15 +3,15 @@
 Each stage takes the documents that the stage before it kept, with all their
 columns, and returns those it keeps; the last returns packed token sequences.
 No stage looks at ids to decide on a text, except to choose which copy stays.
-Rows without an id can't be told apart by later joins and are kept by every
-filter that works by id.
+Filters drop rows by a number of their own, so rows that share an id or have
+none are judged by their own texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.llm import decontaminate, exact_dedup, language_id, near_dedup, packing
@@ -23,9 +23,18 @@ from cardledger.sources.tables import read_table
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` in the same columns, less the ids in ``dropped``."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+ROW = "__row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, written so that every later read finds the same numbers."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _one_of_each(rows: DataFrame, members: DataFrame, group: str, best: Column) -> DataFrame:
+    """Of the numbered ``rows``, the one that the aggregate ``best`` (a struct with its number) chooses in each ``group``."""
+    chosen = members.select(ROW, group).join(rows.select(ROW, "doc_id"), ROW).groupBy(group).agg(best.alias("best"))
+    return rows.join(chosen.select(f"best.{ROW}"), ROW, "left_semi").drop(ROW)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,17 +51,22 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the largest id of those whose texts differ at most in the case of A-Z."""
-    return _without(docs, exact_dedup.duplicate_groups(docs).where("NOT kept"))
+    rows = _numbered(docs)
+    return _one_of_each(rows, exact_dedup.duplicate_groups(rows, key=ROW), "keep_id", F.max(F.struct("doc_id", ROW)))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the smallest id of each group linked by 80 % equal five-word shingles."""
-    return _without(docs, near_dedup.near_duplicates(docs, words=5, percent=80).where("NOT kept"))
+    """Keeps the smallest id of each group linked by 80 % equal five-word shingles; a row without an id only if all are."""
+    rows = _numbered(docs)
+    return _one_of_each(rows, near_dedup.near_duplicates(rows, words=5, percent=80, key=ROW), "component_id",
+                        F.min(F.struct(F.isnull("doc_id"), "doc_id", ROW)))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the ``benchmark`` table."""
-    return _without(docs, decontaminate.find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    rows = _numbered(docs)
+    leaks = decontaminate.find_leaks(rows, read_table(spark, sf_dir, "benchmark"), key=ROW)
+    return rows.join(leaks.select(ROW).distinct(), ROW, "left_anti").drop(ROW)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

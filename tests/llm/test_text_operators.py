@@ -291,3 +291,18 @@ def test_pipeline_keeps_clean_documents(spark):
     assert {r.doc_id for r in seen.collect()} == {1, 2, 3, 4, 5, 90}
     packed = corpus_pipeline.STAGES[-1][1](spark, seen, folder)
     assert packed.select("doc_id").distinct().count() == 6
+
+
+def test_pipeline_judges_rows_with_equal_or_no_ids_by_their_texts(spark):
+    """Made-up texts, the benchmark passage included."""
+    import corpus_pipeline
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    item = max((r.text for r in spark.read.parquet(f"{folder}/benchmark.parquet").select("text").collect() if r.text), key=len)
+    near = prose(70, 80)
+    rows = [(1, prose(71, 80)), (1, prose(72, 80)), (2, prose(72, 80)), (3, prose(73, 80)), (3, prose(73, 80)), (None, prose(74, 80)),
+            (None, prose(73, 80)), (4, near), (None, near + " more"), (5, item), (5, prose(75, 80)), (None, item + " " + prose(76, 900))]
+    seen = spark.createDataFrame([(i, t, "en", None) for i, t in rows], SCHEMA)
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        seen = stage(spark, seen, folder)
+    want = [rows[k] for k in (0, 2, 3, 5, 7, 10)]
+    assert sorted(rows_of(seen), key=str) == sorted(want, key=str)
