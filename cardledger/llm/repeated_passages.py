@@ -42,6 +42,8 @@ GRAM = 24
 BLOCKS_PER_OWNER = 4
 #: Bytes whose anchors are computed at once.
 SPAN = 1 << 17
+#: Windows of one anchor that are compared at once, more or less.
+WINDOWS = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _POWER = {n: np.uint64(pow(int(_BASE), n, 1 << 64)) for n in (1, 2, 4, 8)}
 
@@ -209,10 +211,19 @@ def repeated_ranges(table: pa.Table) -> pa.Table:
     first = first[np.argsort(anchors[first], kind="stable")]
     for part in _groups(anchors[first], lengths[first]):
         own = first[part]
-        windows = lengths[own] - LENGTH + 1
-        segment = np.repeat(own, windows)
-        step = np.arange(len(segment)) - np.repeat(np.cumsum(windows) - windows, windows)
-        ranges.append(_earlier(np.frombuffer(data, np.uint8), begins[segment] + step, names[segment], rows[segment], starts[segment] + step))
+        windows = np.cumsum(lengths[own].astype(np.int64) - LENGTH + 1)
+        before = np.append(0, windows)[:-1]
+        gone = np.zeros(windows[-1], dtype=bool)
+        for chosen, place, step in _slices(np.frombuffer(data, np.uint8), begins[own], windows):
+            gone[chosen[_earlier(np.frombuffer(data, np.uint8), begins[own[place]] + step, names[own[place]])]] = True
+        # Neighbouring windows of a segment make one range.
+        change = np.append(True, gone[1:] != gone[:-1])
+        change[before] = True
+        start = np.flatnonzero(gone & change)
+        end = np.flatnonzero(gone & np.append(change[1:], True))
+        place = np.searchsorted(windows, start, side="right")
+        offset = starts[own[place]] - before[place]
+        ranges.append((rows[own[place]], offset + start, offset + end + LENGTH))
     row, start, end = map(np.concatenate, zip(*ranges))
     by_block = np.argsort(row, kind="stable")
     cuts = np.searchsorted(row[by_block], np.arange(len(blocks) + 1))
@@ -220,7 +231,7 @@ def repeated_ranges(table: pa.Table) -> pa.Table:
     return pa.table({"block": blocks, "ranges": pa.array([spans[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())})
 
 
-def _groups(anchors: np.ndarray, lengths: np.ndarray, most: int = 1 << 21) -> Iterator[slice]:
+def _groups(anchors: np.ndarray, lengths: np.ndarray, most: int = 1 << 20) -> Iterator[slice]:
     """Slices of whole anchors with about ``most`` bytes at once."""
     start = 0
     sums = np.cumsum(lengths.astype(np.int64))
@@ -231,8 +242,36 @@ def _groups(anchors: np.ndarray, lengths: np.ndarray, most: int = 1 << 21) -> It
         start = stop
 
 
-def _earlier(data: np.ndarray, places: np.ndarray, names: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> tuple:
-    """Windows that equal one of a smaller id.
+def _slices(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Number, segment and offset of every window, in slices of about ``WINDOWS``; equal windows are in the same slice.
+
+    ``ends`` has the sums of the segments' windows.
+    """
+    before = np.append(0, ends)[:-1]
+    total = int(ends[-1])
+
+    def located(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        segment = np.searchsorted(ends, windows, side="right")
+        return windows, segment, windows - before[segment]
+
+    count = -(-total // WINDOWS)
+    if count == 1:
+        yield located(np.arange(total))
+        return
+    number = np.empty(total, dtype=np.int32)
+    for start in range(0, total, WINDOWS):
+        _, segment, step = located(np.arange(start, min(total, start + WINDOWS)))
+        places = begins[segment] + step
+        hashed = np.zeros(len(places), dtype=np.uint64)
+        for k in range(LENGTH):
+            hashed = hashed * _BASE + data[places + k]
+        number[start:start + WINDOWS] = mix(hashed) % np.uint64(count)
+    for k in range(count):
+        yield located(np.flatnonzero(number == k))
+
+
+def _earlier(data: np.ndarray, places: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Which windows equal one of a smaller id.
 
     UTF-8 has no byte 255, so a byte is raised by one to keep zeros, which
     numpy drops at a string's end.
@@ -242,8 +281,7 @@ def _earlier(data: np.ndarray, places: np.ndarray, names: np.ndarray, rows: np.n
     order = np.lexsort((names, suffixes))
     equal = np.append(False, suffixes[order][1:] == suffixes[order][:-1])
     leader = np.maximum.accumulate(np.where(equal, 0, np.arange(len(order))))
-    later = order[names[order] > names[order][leader]]
-    return rows[later], starts[later], starts[later] + LENGTH
+    return order[names[order] > names[order][leader]]
 
 
 def remaining_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

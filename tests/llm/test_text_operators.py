@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -227,6 +228,31 @@ def test_repeated_passages(docs, no_docs):
     assert repeated_passages.remove_repeats(no_docs).count() == 0
 
 
+def test_repeats_around_one_passage_of_very_many_documents():
+    """Made-up segments: a shared passage, then text that only every second document repeats."""
+    n = 200_000
+    texts = [b"shared passage of 41 bytes, the same here%021d%c" % (i // 2, 97 + i % 2) for i in range(n)]
+    size = len(texts[0])
+    found = repeated_passages._pack(np.array([n]), np.full(n, 7, np.uint32), np.arange(n), np.arange(n, dtype=np.int32) * size, np.full(n, size, np.int32),
+                                    b"".join(texts))
+    table = pa.table({"owner": [0], "block": [0], "found": pa.array([found], pa.binary())})
+    tracemalloc.start()
+    ranges = np.frombuffer(repeated_passages.repeated_ranges(table)["ranges"][0].as_py(), np.int32).reshape(-1, 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    seen, want = set(), np.zeros(n * size, dtype=bool)
+    for i, text in enumerate(texts):
+        own = {text[p:p + 50]: p for p in range(size - 49)}
+        for p in [p for window, p in own.items() if window in seen]:
+            want[i * size + p:i * size + p + 50] = True
+        seen.update(own)
+    got = np.zeros(n * size, dtype=bool)
+    for a, b in ranges:
+        got[a:b] = True
+    assert (got == want).all()
+    assert peak < 1_500 * n, peak
+
+
 def test_quality(spark, docs, no_docs):
     rows = [(i, prose(i, 40) if i % 2 else " ".join(w + "$$$" for w in prose(i, 40).split()), None, None) for i in range(160)]
     df = spark.createDataFrame(rows, SCHEMA)
