@@ -15,9 +15,8 @@ leaves one *segment* of text for some fourteen windows.
    once, for its smallest id; that settles passages that very many documents share.
 4. Owners find repeats. Equal segments are settled by their smallest id. What
    remains are segments that differ but may overlap, at the ends of repeated passages.
-   Their windows are put in suffix order, ties by document. In that order the longest
-   previous factor of a window is given by the previous smaller document, and
-   the window goes if it reaches over all 50 bytes.
+   Their windows are sorted, ties by document, and a window goes if an equal one
+   has a smaller id.
 5. Blocks get back the byte ranges to remove.
 """
 
