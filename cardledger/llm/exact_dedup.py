@@ -14,7 +14,7 @@ Only DataFrame operations run here. Building the index takes three steps:
    task. Each bucket is then written by the task that owns it, with one row per
    distinct text.
 
-Documents find their group by bucket, hash and digest. Groups with more than a
+Documents find their group by hash and digest; the buckets only arrange the index in files. Groups with more than a
 thousandth of all documents (so fewer than a thousand) are looked up by a
 broadcast join, all others by a shuffled one; no task gets a large group.
 """
