@@ -9,8 +9,6 @@ date becomes NULL.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +18,8 @@ from ..schema import (AMOUNT_TYPE, BATCH_REF_DIGITS, CARD_NUMBER_WIDTH, CARD_TYP
 # \z is the very end; $ would also match before a final line break.
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 AMOUNT_SHAPE = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
-# Largest magnitude a decimal(18,2) holds, plus one cent.
-AMOUNT_LIMIT = 10 ** 16
+# Zero with any exponent, or a number with so small an exponent that it is below a cent.
+VANISHING = r"^\s*[+-]?[0.]+[eE]|[eE]-0*[1-9][0-9]{4,}\s*\z"
 
 
 def digits(col: Column, max_len: int) -> Column:
@@ -36,46 +34,15 @@ def strict_date(col: Column) -> Column:
     return F.when(ok, parsed)
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` of a value that is computed once, however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def _shifted(text: Column) -> Column:
-    """A number with an exponent as plain decimal text, cut after three decimals; NULL from 10^18 on.
-
-    The digits stay text throughout, so neither long fractions nor large exponents lose any.
-    """
-    sign, whole, fraction, down, power = [
-        F.regexp_extract(text, r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?)0*([0-9]*)\z", k) for k in range(1, 6)]
-    size = F.when(F.length(power) > 6, F.lit(999_999)).otherwise(F.coalesce(power.try_cast("int"), F.lit(0)))
-    parts = F.struct(sign.alias("sign"), F.ltrim(F.concat(whole, fraction), F.lit("0")).alias("figures"),
-                     (F.when(down == "-", -size).otherwise(size) - F.length(fraction)).alias("shift"))
-
-    def moved(n: Column) -> Column:
-        figures = n["figures"]
-        point = F.length(figures) + n["shift"]  # where the decimal point lies among the figures
-        before = F.when(point > 0, F.rpad(F.substr(figures, F.lit(1), point), point, F.lit("0"))).otherwise(F.lit("0"))
-        after = (F.when(point >= 0, F.substr(figures, point + 1, F.lit(3)))
-                 .otherwise(F.substr(F.concat(F.repeat(F.lit("0"), -point), figures), F.lit(1), F.lit(3))))
-        return (F.when((figures == "") | (point < -2), F.lit("0"))
-                .when(point <= 18, F.concat(n["sign"], before, F.lit("."), after)))
-
-    return _let(parts, moved)
-
-
 def amount(col: Column) -> Column:
     """Signed decimal text (exponent allowed, outer spaces ignored) rounded half away from zero to cents.
 
     NULL when the text is no number or the rounded value does not fit decimal(18,2).
+    The cast reads all digits and rounds once, so 1.00499 stays 1.00.
     """
     shaped = F.coalesce(F.regexp_like(col, F.lit(AMOUNT_SHAPE)), F.lit(False))
-    text = F.regexp_replace(col, r"^\s+|\s+$", "")
-    # Only the third decimal decides on rounding; cutting after it, not rounding, keeps 1.00499 at 1.00.
-    short = F.when(F.regexp_like(text, F.lit("[eE]")), _shifted(text)).otherwise(F.regexp_replace(text, r"(\.[0-9]{3})[0-9]+", "$1"))
-    exact = F.round(short.try_cast("decimal(38,3)"), 2)
-    fits = F.abs(exact) < F.lit(AMOUNT_LIMIT)
-    return F.when(shaped & fits, exact.cast(AMOUNT_TYPE))
+    zero = F.regexp_like(col, F.lit(VANISHING))
+    return F.when(shaped, F.when(zero, F.lit(0).cast(AMOUNT_TYPE)).otherwise(col.try_cast(AMOUNT_TYPE)))
 
 
 def enum_member(col: Column, members: tuple[str, ...]) -> Column:

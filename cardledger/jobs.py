@@ -130,15 +130,15 @@ def resolve_batch_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transactions table after appending the backlog's loaded records, tagged by their file.
 
-    The new rows are appended to a copy of the stored ledger, one partition
-    per import, and the table is read back.
+    The new rows are appended to a copy of the stored ledger, and the table is read back.
     """
     plan = _plan(spark, tables_dir, per_record=True)
     numbered = ip.NumberedImport(plan)
     store = _seeded_ledger(spark, tables_dir, "append")
     store.write("merchants", numbered.merchants)
     store.write("batches", numbered.batches)
-    store.write("transactions", numbered.transactions())
+    store.write("transactions", numbered.transactions(), load=2)
+    store.commit(ingest.imports_in(store.spark.read.parquet(store.path("transactions", 2))), 2)
     ledger = store.read()
     keys = ledger.batches.select(F.col("id").alias("batch_id"), F.col("batch_id").alias("batch_key"))
     return ledger.transactions.join(keys, "batch_id", "left").select(
@@ -335,6 +335,7 @@ def cascade_update(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_ledger_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the ledger into an embedded Derby database in bounded batches and read the counts back."""
     url = jdbc.derby_url(fresh_path(spark, "derby").removeprefix("file://"))
+    jdbc.create_tables(spark, url)
     jdbc.export_ledger(read_ledger(spark, tables_dir), url, jdbc.DERBY_PROPERTIES)
     return jdbc.read_back_counts(spark, url, jdbc.DERBY_PROPERTIES)
 
@@ -367,6 +368,23 @@ def match_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statements.match_refunds(read_ledger(spark, tables_dir))
 
 
+def late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import the backlog onto a copy of the stored ledger, then list the statements of closed months that it changed."""
+    store = _seeded_ledger(spark, tables_dir, "late-corrections")
+    ingest.import_backlog(store, read_reports(spark, tables_dir))
+    return statements.late_corrections(store.read(), store.table("import_log"))
+
+
+def settlement_gaps(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Periods of more than ``days`` days in which a merchant settled nothing."""
+    return statements.settlement_gaps(read_ledger(spark, tables_dir), days)
+
+
+def refund_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant and month: refunds without any sale behind them."""
+    return statements.refund_backlog(read_ledger(spark, tables_dir))
+
+
 def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the ledger as one report file per import and read the records back."""
     path = fresh_path(spark, "exported")

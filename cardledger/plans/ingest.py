@@ -1,10 +1,11 @@
 """Import jobs: change a stored ledger (see ``sources.stored_ledger``).
 
 An import checks headers before any write, then appends new merchants, new
-batches, transactions and rejects, and last its log and history. If a write
-fails, the import's transactions are removed and the error is raised again. A
-run that is stopped leaves an import without history, which :func:`resume`
-removes before it goes on; merchants and batches stay.
+batches, transactions, rejects and its log, and last its history, with which
+it takes effect. If a write fails, the import's transactions are removed and
+the error is raised again. What a stopped run left is removed when the next
+change begins, or by :func:`resume`; merchants and batches stay. Its files
+count as not handled, so the next run imports them.
 
 Files that a run has handled are remembered in the import log, loaded or
 failed, and later runs pass over them, also after a rollback. Asking for a
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from ..operators.cascade import cascade_delete as plan_cascade_delete
 from ..operators.cascade import cascade_update as plan_cascade_update
 from ..schema import LEDGER_SCHEMAS, TOTAL_TYPE
-from ..session import materialize, temporary_tables
+from ..session import materialize, path_exists, put_marker, temporary_tables
 from ..sources.stored_ledger import StoredLedger
 from ..sources.tables import Ledger, Reports
 from .import_plan import FOLDER, PAIR, SCOPE, SEQUENTIAL, ImportPlan, NumberedImport, file_import_ids
@@ -41,19 +42,37 @@ class ImportIdInUse(ValueError):
 def create_ledger(store: StoredLedger, seed: Ledger | None = None) -> DataFrame:
     """Create the ledger tables unless they exist; return each table's row count.
 
-    ``seed`` fills a new ledger (default: empty tables). Calling again on an
-    existing ledger changes nothing.
+    ``seed`` fills the tables that are missing (default: empty tables). Calling
+    again on an existing ledger changes nothing. Tables that lie in the folder
+    without a history, from whatever source, keep all their rows and get one.
     """
+    store.recover()
     if not store.exists():
-        for t in TABLES:
-            rows = getattr(seed, t) if seed is not None else store.spark.createDataFrame([], LEDGER_SCHEMAS[t])
-            store.write(t, rows.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMAS[t]]), mode="overwrite")
-        held = store.table("transactions")
-        store.record(_added(held), held.agg(F.max("id")).first()[0])
+        missing = [t for t in TABLES if not path_exists(store.spark, store.path(t))]
+        begun = f"{store.root}/being_created"
+        if path_exists(store.spark, begun):  # an earlier call was stopped: what it left is not whole
+            missing = list(TABLES)
+        rows = {t: _typed(getattr(seed, t), t) if seed is not None else store.spark.createDataFrame([], LEDGER_SCHEMAS[t]) for t in missing}
+        if len(missing) == len(TABLES):
+            put_marker(store.spark, begun)
+            for t in TABLES:
+                of = rows[t]
+                store.write(t, of, 1 if t == "transactions" else None, "overwrite", of.count() if t == "transactions" else 0)
+            held = rows["transactions"]
+            store.commit(imports_in(held), 1, held.agg(F.max("id")).first()[0])
+        else:
+            found = {t: store.spark.read.schema(LEDGER_SCHEMAS[t]).parquet(store.path(t)) for t in TABLES if t not in missing}
+            held = (rows | found)["transactions"]
+            store.replace(rows | found, imports_in(held), held.agg(F.max("id")).first()[0])
     return table_counts(store)
 
 
-def _added(transactions: DataFrame) -> DataFrame:
+def _typed(rows: DataFrame, table: str) -> DataFrame:
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMAS[table]])
+
+
+def imports_in(transactions: DataFrame) -> DataFrame:
+    """How many transactions each import added, as rows for the history."""
     return transactions.groupBy("import_id").agg(F.count("*").alias("transactions")).withColumn("change", F.lit("added"))
 
 
@@ -78,6 +97,8 @@ def _import(store: StoredLedger, reports: Reports, mode: str, files: DataFrame |
             step: str | None = None, import_ids: DataFrame | None = None) -> str:
     """Import the given files onto the ledger as it is now; returns the name of this step in the import log."""
     step = step or f"run-{time.time_ns()}"
+    store.recover()
+    load = store.version() + 1
     with temporary_tables(store.spark):
         plan = ImportPlan(reports, store.read(), mode, files)
         numbered = NumberedImport(plan)
@@ -91,6 +112,8 @@ def _import(store: StoredLedger, reports: Reports, mode: str, files: DataFrame |
             {"step": F.lit(step), "logged_at": F.current_timestamp()})
         log = materialize(log, "import-log")
         merchants, batches, last_id = numbered.merchants, numbered.batches, numbered.last_id
+        added = log.where("rows_loaded > 0").groupBy("import_id").agg(F.sum("rows_loaded").alias("transactions"))
+        size = added.agg(F.sum("transactions")).first()[0] or 0
 
         # The parents of transactions come first; they stay even if the transactions fail.
         store.write("new_merchants", merchants.join(plan.new_merchants.select("ext_merchant_id", "first_file_id"), "ext_merchant_id")
@@ -98,23 +121,16 @@ def _import(store: StoredLedger, reports: Reports, mode: str, files: DataFrame |
         store.write("merchants", merchants)
         store.write("batches", batches)
         try:
-            store.write("transactions", numbered.transactions(ids))
-            store.write("rejects", plan.rejected_rows.join(ids, "file_id"))
+            store.write("transactions", numbered.transactions(ids), load, size=size)
+            store.write("rejects", plan.rejected_rows.join(ids, "file_id"), load)
+            store.write("import_log", log, load)
+            store.commit(added.withColumn("change", F.lit("added")), load, last_id)
         except Exception:
-            discard_unfinished(store)
+            store.recover()
             raise
-        store.write("import_log", log)
-        added = log.where("rows_loaded > 0").groupBy("import_id").agg(F.sum("rows_loaded").alias("transactions"))
-        store.record(added.withColumn("change", F.lit("added")), last_id)
     return step
 
 
-def discard_unfinished(store: StoredLedger) -> None:
-    """Remove the transactions of imports that a stopped or failed run left behind."""
-    for import_id in store.unfinished_imports():
-        store.empty_import(import_id)
-
-
 def import_report(store: StoredLedger, reports: Reports, file_id: str) -> DataFrame:
     """Import one file; raises :class:`HeaderError` (writing nothing) if its header cannot be bound."""
     one = ImportPlan(reports, store.read(), SEQUENTIAL, [file_id]).headers.select("status", "missing_fields").collect()
@@ -165,39 +181,41 @@ def backlog_result(store: StoredLedger, reports: Reports) -> DataFrame:
 
 
 def resume(store: StoredLedger, reports: Reports) -> DataFrame:
-    """Finish a stopped run: remove what it left half written, then import every file not yet handled."""
-    discard_unfinished(store)
+    """Finish a stopped run: remove or complete what it left half written, then import every file not yet handled."""
+    store.recover()
     return import_backlog(store, reports)
 
 
 def rollback(store: StoredLedger, import_id: str) -> None:
     """Remove every transaction of exactly ``import_id``; merchants and batches stay, an unknown id changes nothing."""
+    store.recover()
     held = store.table("transactions").where(F.col("import_id") == F.lit(import_id)).count()
     if held:
-        store.empty_import(import_id)
-        store.record(store.spark.createDataFrame([("removed", import_id, held)], "change string, import_id string, transactions bigint"))
+        store.remove_import(import_id, store.spark.createDataFrame([("removed", import_id, held)], "change string, import_id string, transactions bigint"))
 
 
 def rewrite(store: StoredLedger, ledger: Ledger, tables: tuple[str, ...]) -> None:
-    """Put the given tables in place of the stored ones; changed imports are recorded."""
+    """Put the given tables in place of the stored ones, all or none; changed imports are recorded."""
     with temporary_tables(store.spark):
-        before = materialize(_added(store.table("transactions")), "imports-before")
-        rows = {t: materialize(getattr(ledger, t), f"new-{t}") for t in tables}
-        for t in tables:
-            store.write(t, rows[t], mode="overwrite")
+        rows = {t: getattr(ledger, t) for t in tables}
+        lost = store.spark.createDataFrame([], "change string, import_id string, transactions bigint")
         if "transactions" in tables:
-            after = _added(rows["transactions"]).select("import_id", F.col("transactions").alias("left"))
-            lost = before.join(after, "import_id", "left").withColumn("lost", F.col("transactions") - F.coalesce("left", F.lit(0)))
-            store.record(lost.where("lost > 0").select(F.lit("removed").alias("change"), "import_id", F.col("lost").alias("transactions")))
+            rows["transactions"] = materialize(rows["transactions"], "transactions-left")
+            after = imports_in(rows["transactions"]).select("import_id", F.col("transactions").alias("left"))
+            lost = imports_in(store.table("transactions")).join(after, "import_id", "left").select(
+                F.lit("removed").alias("change"), "import_id", (F.col("transactions") - F.coalesce("left", F.lit(0))).alias("transactions"))
+        store.replace(rows, materialize(lost.where("transactions > 0"), "imports-lost"))
 
 
 def cascade_delete(store: StoredLedger, merchant_ids: DataFrame) -> None:
     """Delete merchants with their batches and those batches' transactions."""
+    store.recover()
     rewrite(store, plan_cascade_delete(store.read(), merchant_ids), TABLES)
 
 
 def cascade_update(store: StoredLedger, id_map: DataFrame) -> None:
     """Change merchant ids (old_id -> new_id) and the batches referring to them; refuses collisions."""
+    store.recover()
     rewrite(store, plan_cascade_update(store.read(), id_map), ("merchants", "batches"))
 
 

@@ -16,7 +16,7 @@ from .ingest import rewrite
 
 def versions(store: StoredLedger) -> DataFrame:
     """Every change to the transactions: imports added or removed, and how many transactions there were after it."""
-    history = store.table("history")
+    history = store.stored("history").where("change IS NOT NULL").withColumnRenamed("load", "version")
     signed = F.when(F.col("change") == "added", F.col("transactions")).otherwise(-F.col("transactions"))
     per_version = history.groupBy("version").agg(F.sum(signed).alias("net"))  # one row per change to the ledger
     total = per_version.select("version", F.sum("net").over(Window.orderBy("version")).alias("total_txns"))
@@ -55,6 +55,7 @@ def double_loads(ledger: Ledger) -> DataFrame:
 
 def remove_double_loads(store: StoredLedger) -> DataFrame:
     """Remove the imports that :func:`double_loads` finds; returns them."""
+    store.recover()
     ledger = store.read()
     found = materialize(double_loads(ledger), "double-loads")
     if not found.isEmpty():

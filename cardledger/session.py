@@ -60,10 +60,34 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/cardledger-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path in its own form."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark reads."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+    files, target = _located(spark, path)
+    return files.exists(target)
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    files, target = _located(spark, path)
+    return sorted(f.getPath().getName() for f in files.listStatus(target)) if files.exists(target) else []
+
+
+def put_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    files, target = _located(spark, path)
+    files.create(target).close()
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself has written."""
+    files, target = _located(spark, path)
+    files.delete(target, True)
 
 
 # Intermediate tables written by the blocks of temporary_tables that are open.
@@ -83,8 +107,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _OPEN.remove(written)
         for path in written:
-            target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-            target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+            discard(spark, path)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

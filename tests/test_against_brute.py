@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from cardledger import jobs
@@ -229,3 +230,62 @@ def test_import_folder_counts_match_sequential(spark, tiny_dir):
             c = v["counts"]
             want[k] = ("loaded", c["rows_read"], c["rows_loaded"], c["rows_read"] - c["rows_loaded"])
     assert got == want
+
+
+def test_resolve_merchant_ids(spark, small_dir, model, backlog):
+    _, merchants, pairs = backlog
+    ids = {r.ext_merchant_id: r.id for r in jobs.merge_merchants(spark, small_dir).collect()}
+    want = {f"{mid}_{ref}_{day}": ids[mid] for (ref, day), mid in pairs.items() if (ref, day) not in model.pairs}
+    got = jobs.resolve_merchant_ids(spark, small_dir).collect()
+    assert len(got) == len(want) and {r.batch_id: r.merchant_id for r in got} == want
+    assert set(ids) == set(merchants)
+
+
+def test_late_corrections(spark, small_dir, model, backlog):
+    """Every statement month by month, once with and once without the transactions that came after it closed."""
+    loaded, _, _ = backlog
+    stored = {b["id"]: b for b in pq.read_table(f"{small_dir}/ledger_batches.parquet").to_pylist()}
+    mids = {m["id"]: m["ext_merchant_id"] for m in model.merchants.values()}
+    rows = [(mids[stored[t["batch_id"]]["merchant_id"]], f"{stored[t['batch_id']]['batch_date']:%Y-%m}", "", t["amount"])
+            for t in pq.read_table(f"{small_dir}/ledger_txns.parquet").to_pylist()]
+    for f in model.files:
+        for _, c in (loaded[f["file_id"]] or {"loaded": []})["loaded"]:
+            rows.append((c["mid"], f"{c['batch_date']:%Y-%m}", f"{f['received_at']:%Y-%m}", c["amount"]))
+    of = {}
+    for mid, month, arrived, amount in rows:
+        of.setdefault(mid, []).append((month, arrived, amount))
+    want = {}
+    for mid, own in of.items():
+        for month in {m for m, _, _ in own}:
+            upto = [(arrived, amount) for m, arrived, amount in own if m <= month]
+            late = [amount for arrived, amount in upto if arrived > month]
+            if late:
+                total = sum(amount for _, amount in upto)
+                want[mid, month] = (len(late), total - sum(late), total)
+    got = {(r.ext_merchant_id, r.month): (r.late_transactions, r.balance_before, r.balance_after) for r in jobs.late_corrections(spark, small_dir).collect()}
+    assert got == want and want
+
+
+def test_refund_backlog_and_settlement_gaps(spark, small_dir, model):
+    batches = {b["id"]: b for b in pq.read_table(f"{small_dir}/ledger_batches.parquet").to_pylist()}
+    mids = {m["id"]: m["ext_merchant_id"] for m in model.merchants.values()}
+    rows = [t | {"mid": mids[batches[t["batch_id"]]["merchant_id"]], "on": batches[t["batch_id"]]["batch_date"]}
+            for t in pq.read_table(f"{small_dir}/ledger_txns.parquet").to_pylist()]
+    sales, want, settled = {}, {}, {}
+    for t in rows:
+        settled.setdefault(t["mid"], set()).add(t["on"])
+        if t["type"] == "Sale" and t["card_number"] and t["transaction_date"]:
+            sales.setdefault((t["mid"], t["card_number"]), []).append((t["transaction_date"], t["amount"]))
+    for t in rows:
+        if t["type"] == "Refund" and t["amount"] < 0:
+            day, fitting = t["transaction_date"], sales.get((t["mid"], t["card_number"]), [])
+            if not day or not any(d <= day and a >= -t["amount"] for d, a in fitting):
+                n, total = want.get((t["mid"], f"{t['on']:%Y-%m}"), (0, 0))
+                want[t["mid"], f"{t['on']:%Y-%m}"] = (n + 1, total + t["amount"])
+    assert {(r.ext_merchant_id, r.month): (r.refunds, r.total) for r in jobs.refund_backlog(spark, small_dir).collect()} == want
+
+    last, gaps = max(max(days) for days in settled.values()), set()
+    for mid, days in settled.items():
+        days = [*sorted(days), None]
+        gaps |= {(mid, a, b, (b - a).days - 1 if b else (last - a).days) for a, b in zip(days, days[1:])}
+    assert {tuple(r) for r in jobs.settlement_gaps(spark, small_dir).collect()} == {g for g in gaps if g[3] > 30}

@@ -2,6 +2,7 @@
 
 import decimal
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -12,7 +13,7 @@ from cardledger.operators.cascade import IdCollision
 from cardledger.plans import ingest
 from cardledger.sources import jdbc
 from cardledger.sources.stored_ledger import StoredLedger
-from cardledger.sources.tables import Reports, read_ledger, read_reports
+from cardledger.sources.tables import Ledger, Reports, read_ledger, read_reports
 from tests.fixtures import F1, F2, F3_CHANGES, f3_lines, report_tables
 
 D = decimal.Decimal
@@ -113,20 +114,48 @@ def test_header_failure_writes_nothing(spark):
     assert store.table("import_log").count() == store.table("history").count() == 0
 
 
-def test_write_failure_removes_the_import(spark, monkeypatch):
+@pytest.fixture(scope="module")
+def two_files(spark):
+    files, lines = report_tables(spark, [("f1", F1), ("f2", F2)])
+    return Reports(files, lines)
+
+
+@pytest.fixture(scope="module")
+def both_store(spark, two_files):
     store = fresh_store(spark)
-    files, lines = report_tables(spark, [("f1", F1)])
+    ingest.import_backlog(store, two_files)
+    return store
+
+
+def copy_of(store):
+    return StoredLedger(store.spark, shutil.copytree(store.root, tempfile.mkdtemp(prefix="ledger-") + "/store"))
+
+
+@pytest.mark.parametrize("failing, cleans_up", [("merchants", False), ("transactions", True), ("transactions", False), ("import_log", False), ("history", False)])
+def test_a_failed_or_stopped_write_leaves_no_import(spark, monkeypatch, f1_store, two_files, failing, cleans_up):
+    """After a write of an import fails, or the process ends there, nothing of it counts, and a later run loads the file once."""
+    store = copy_of(f1_store)
     original = store.write
 
-    def failing(table, rows, mode="append"):
-        original(table, rows, mode)
-        if table == "transactions":
+    def failing_write(table, rows, *args, **options):
+        if table != "history":
+            original(table, rows, *args, **options)
+        if table == failing:
             raise OSError("disk full (made up for the test)")
 
-    monkeypatch.setattr(store, "write", failing)
-    with pytest.raises(OSError):
-        ingest.import_report(store, Reports(files, lines), "f1")
-    assert counts(store) == (3, 5, 0)
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "write", failing_write)
+        if not cleans_up:  # as if the process had ended
+            patched.setattr(store, "recover", lambda: None)
+        with pytest.raises(OSError):
+            ingest.import_report(store, two_files, "f2")
+    assert store.table("transactions").count() == 8
+    assert [r.file_id for r in store.table("import_log").collect()] == ["f1"]
+    assert plain_transactions(spark, store).count() == 8 or not cleans_up
+    ingest.resume(store, two_files)
+    assert counts(store) == (6, 6, 10)
+    assert plain_transactions(spark, store).count() == 10
+    assert sorted(r.file_id for r in store.table("import_log").collect()) == ["f1", "f2"]
 
 
 def plain_transactions(spark, store):
@@ -152,17 +181,54 @@ def test_rollback_removes_exactly_one_import(spark):
     assert plain_transactions(spark, store).count() == 16
 
 
-def test_resume_removes_a_half_written_import(spark):
-    from cardledger.plans.import_plan import ImportPlan, NumberedImport
+def delete_alpha(store):
+    ingest.cascade_delete(store, store.read().merchants.where("ext_merchant_id = '001'").select("id"))
 
-    store = fresh_store(spark)
-    files, lines = report_tables(spark, [("a", F1), ("b", F2)])
-    rep = Reports(files, lines)
-    ingest.import_files(store, rep, ["a"])
-    numbered = NumberedImport(ImportPlan(rep, store.read(), file_ids=["b"]))
-    store.write("transactions", numbered.transactions().limit(1))
-    ingest.resume(store, rep)
-    assert plain_transactions(spark, store).count() == counts(store)[2] == 10
+
+def roll_back_first(store):
+    ingest.rollback(store, store.table("import_log").where("file_id = 'f1'").first()["import_id"])
+
+
+@pytest.mark.parametrize("change, after", [(delete_alpha, (5, 4, 4)), (roll_back_first, (6, 6, 2))])
+def test_a_stopped_rewrite_loses_no_table(spark, monkeypatch, both_store, change, after):
+    """Whichever write fails, all tables are whole: as before the change or as after it."""
+    from pyspark.sql import DataFrameWriter
+
+    original, seen = DataFrameWriter.parquet, []
+    for allowed in range(20):
+        store, left = copy_of(both_store), [allowed]
+
+        def parquet(writer, path, *args, **options):
+            if path.startswith(store.root):
+                left[0] -= 1
+                if left[0] < 0:
+                    raise OSError("disk full (made up for the test)")
+            return original(writer, path, *args, **options)
+
+        with monkeypatch.context() as patched:
+            patched.setattr(DataFrameWriter, "parquet", parquet)
+            try:
+                change(store)
+                break
+            except OSError:
+                seen.append(counts(store))
+        store.recover()
+        assert plain_transactions(spark, store).count() == store.table("transactions").count() == seen[-1][2]
+    assert counts(store) == after
+    assert set(seen) == {(6, 6, 10), after}
+
+
+def test_tables_without_a_history_keep_their_rows(spark, tiny_dir):
+    led = read_ledger(spark, tiny_dir)
+    root = tempfile.mkdtemp(prefix="ledger-") + "/store"
+    led.merchants.write.parquet(f"{root}/merchants")
+    led.transactions.write.partitionBy("import_id").parquet(f"{root}/transactions")
+    store = StoredLedger(spark, root)
+    ingest.create_ledger(store, led)
+    assert counts(store) == (led.merchants.count(), led.batches.count(), led.transactions.count())
+    assert store.read().transactions.exceptAll(led.transactions.select(*store.read().transactions.columns)).isEmpty()
+    ingest.rollback(store, reports.last_import_id(store.read()))
+    assert 0 < plain_transactions(spark, store).count() < led.transactions.count()
 
 
 def test_import_folder_refuses_used_id(spark, tiny_dir):
@@ -192,7 +258,12 @@ def test_cascade_delete_and_update(spark, f1_store):
 def test_jdbc_round_trip(spark, tiny_dir):
     url = jdbc.derby_url(os.path.join(tempfile.mkdtemp(prefix="derby-"), "db"))
     led = read_ledger(spark, tiny_dir)
-    jdbc.export_ledger(led, url, jdbc.DERBY_PROPERTIES)
+    jdbc.create_tables(spark, url)
+    part = Ledger(led.merchants, led.batches.where("id % 3 = 0"), led.transactions)
+    added = jdbc.export_ledger(part, url, jdbc.DERBY_PROPERTIES)
+    assert 0 < added["transactions"] < led.transactions.count()
+    assert sum(jdbc.export_ledger(led, url, jdbc.DERBY_PROPERTIES).values()) + sum(added.values()) == sum(t.count() for t in led.tables().values())
+    assert set(jdbc.export_ledger(led, url, jdbc.DERBY_PROPERTIES).values()) == {0}
     got = {r.table_name: (r.row_count, r.amount_sum) for r in jdbc.read_back_counts(
         spark, url, jdbc.DERBY_PROPERTIES).collect()}
     total = led.transactions.agg(F.sum("amount")).first()[0]
@@ -207,7 +278,7 @@ def test_create_ledger_is_idempotent(spark, tiny_dir):
     assert {r.table_name: r.row_count for r in again.collect()} == {
         "merchants": led.merchants.count(), "batches": led.batches.count(),
         "transactions": led.transactions.count()}
-    assert store.table("history").select("version").distinct().count() == 1
+    assert store.version() == 1
 
 
 def test_custom_mapping_and_broken_mapping(spark):
