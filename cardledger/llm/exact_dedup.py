@@ -6,8 +6,9 @@ Only DataFrame operations run here. Building the index takes three steps:
    (id, hash, digest) is written to the index folder. Texts stay where they are.
 2. *Directory*: distinct hashes are counted by their leading bits. Starting
    from one bucket, every bucket with more than ``bucket_texts`` texts is split
-   in two by its next bit, which doubles the directory when needed. It has at
-   most ``2**MAX_DEPTH`` slots, however large the corpus is.
+   in two by its next bit, which doubles the directory when needed. The counts
+   go ``SPARE_BITS`` deeper than evenly spread hashes need, so the directory
+   grows with the corpus and every bucket can be split until it fits.
 3. *Buckets*: texts are grouped by hash and then byte by byte, so texts whose
    hashes collide stay apart as a chain. Copies within a task are merged before
    the shuffle, so a text that a third of all documents share is sent once a
@@ -21,6 +22,7 @@ broadcast join, all others by a shuffled one; no task gets a large group.
 
 from __future__ import annotations
 
+import math
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from .texts import read_documents
 
-MAX_DEPTH = 12
+SPARE_BITS = 4
 
 
 def ascii_lower(text: Column) -> Column:
@@ -39,7 +41,7 @@ def ascii_lower(text: Column) -> Column:
     return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def split_buckets(counts: dict[int, int], bucket_texts: int, max_depth: int = MAX_DEPTH) -> list[tuple[int, int, int]]:
+def split_buckets(counts: dict[int, int], bucket_texts: int, max_depth: int) -> list[tuple[int, int, int]]:
     """Buckets as (first slot, slots, depth), covering all ``2**max_depth`` slots.
 
     ``counts`` has the number of texts per slot. A bucket over ``bucket_texts``
@@ -68,11 +70,13 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", b
     spark = docs.sparkSession
     texts = docs.select(F.col(key).alias("__id"), ascii_lower(F.col(text)).alias("__text"))
     texts = texts.withColumn("__hash", F.xxhash64("__text"))
-    slot = F.shiftrightunsigned("__hash", 64 - MAX_DEPTH).cast("int")
 
     entries = materialize(texts.select("__id", "__hash", F.sha2("__text", 256).alias("__sha")), "hash-index-entries")
+    distinct = entries.agg(F.approx_count_distinct("__hash")).first()[0]
+    depth = SPARE_BITS + math.ceil(math.log2(max(1, distinct / bucket_texts)))
+    slot = F.shiftrightunsigned("__hash", 64 - depth).cast("int")
     counts = dict(entries.groupBy(slot.alias("slot")).agg(F.approx_count_distinct("__hash").alias("n")).collect())
-    buckets = split_buckets(counts, bucket_texts)
+    buckets = split_buckets(counts, bucket_texts, depth)
     directory = F.broadcast(spark.createDataFrame(
         [(s, b) for b, (first, slots, _) in enumerate(buckets) for s in range(first, first + slots)], "__slot int, __bucket int"))
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .texts import pieces, read_documents
+from .texts import pieces, read_documents, release_memory
 from .tokens import tokenizer_path, word_encoder
 
 #: A pool is refilled up to this many texts or tokens.
@@ -37,7 +37,7 @@ class Limits:
     """What one sequence may hold."""
 
     tokens: int = 4096
-    segments: int = 256
+    segments: int = 4096
     loss_tokens: int = 4096
 
 
@@ -138,8 +138,9 @@ def pack(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), key: str =
         held: dict[int, tuple] = {}
         n = 0
 
-        def sequences(until: int) -> Iterator[pa.RecordBatch]:
-            while packer.texts and (len(packer.texts) > until or packer.tokens > POOL_TOKENS):
+        def sequences(last: bool = False) -> Iterator[pa.RecordBatch]:
+            """Sequences from the pool, as long as enough is left to choose from and to fill them."""
+            while packer.texts and (last or packer.tokens > POOL_TOKENS or len(packer.texts) > POOL_TEXTS and packer.tokens >= limits.tokens):
                 rows = []
                 for p in packer.fill():
                     name, ids = held[p.text]
@@ -165,10 +166,14 @@ def pack(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), key: str =
                 held[n] = name, ids
                 packer.add([n], [len(ids) // 4], [len(lead) // 4])
                 n += 1
-            yield from sequences(POOL_TEXTS)
-        yield from sequences(0)
+                if n % POOL_TEXTS == 0:
+                    yield from sequences()
+            yield from sequences()
+        yield from sequences(last=True)
         if done:
             yield batch_of(done)
+        encoder.forget()
+        release_memory()
 
     return source.mapInArrow(run, schema)
 

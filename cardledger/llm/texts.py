@@ -8,7 +8,9 @@ Python loop over words or documents.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,6 @@ from ..sources.tables import read_table
 PIECE_BYTES = 4 << 20
 #: Bytes hashed at once; a longer word still is hashed whole.
 BLOCK_BYTES = 1 << 18
-_TEXT = "__text"
 
 # Space, tab, line feed, vertical tab, form feed and carriage return separate words.
 _KIND = np.ones(256, dtype=np.uint8)
@@ -42,7 +43,14 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+def release_memory() -> None:
+    """Give back what a finished task no longer needs: Spark keeps its Python workers, and they keep their memory."""
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError):  # only some C libraries can do this
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def pieces(batches: Iterator[pa.RecordBatch], column: str | int, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of ``column``."""
     for batch in batches:
         if not batch.num_rows:
@@ -84,12 +92,13 @@ def map_texts(docs: DataFrame, compute: Callable[..., list], fields: list[T.Stru
     names = [f.name for f in schema]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, _TEXT):
+        for piece in pieces(batches, len(keep)):
             columns = [piece.column(i) for i in range(len(keep))]
             columns += [c if isinstance(c, pa.Array) else pa.array(c) for c in compute(*piece.columns[len(keep):])]
             yield pa.RecordBatch.from_arrays(columns, names=names)
+        release_memory()
 
-    source = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(text).cast("string").alias(_TEXT),
+    source = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(text).cast("string").alias("__text"),
                          *[F.col(c).alias(f"__{i}") for i, c in enumerate(also)])
     return source.mapInArrow(run, schema)
 

@@ -13,8 +13,8 @@ import sys
 from array import array
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words remembered by one task; beyond that it starts over.
-REMEMBERED = 1_000_000
+#: Bytes of words and ids that a process remembers; beyond that it starts over. Each word takes some 200 bytes more.
+REMEMBERED_BYTES = 4 << 20
 #: Punctuation after a word is a unit of its own; an apostrophe may start a contraction instead.
 _PUNCTUATION = string.punctuation.replace("'", "").encode()
 
@@ -38,6 +38,7 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.held = 0
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         # Byte-level BPE shows bytes as characters: printable ones as themselves, the others from U+0100 on.
@@ -46,16 +47,22 @@ class WordEncoder(dict):
         self.shown = {b: 0x100 + i for i, b in enumerate(hidden)}
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
+        if self.held > REMEMBERED_BYTES:
+            self.forget()
         stem = word.rstrip(_PUNCTUATION)
         if stem != word and stem.isalpha():
             ids = self[stem] + self._any(word[len(stem):])
         else:
             ids = self._plain(word) or self._any(word)
+        self.held += len(word) + len(ids)
         self[word] = ids
         return ids
 
+    def forget(self) -> None:
+        """Drop all words, as when a task ends: Spark keeps its Python workers for other work."""
+        self.clear()
+        self.held = 0
+
     def _plain(self, word: bytes) -> bytes | None:
         """Ids of a word of Latin letters only, which is one unit for the BPE model."""
         if not word.isalpha():

@@ -332,3 +332,22 @@ def test_pipeline_judges_rows_with_equal_or_no_ids_by_their_texts(spark):
         seen = stage(spark, seen, folder)
     want = [rows[k] for k in (0, 2, 3, 5, 7, 10)]
     assert sorted(rows_of(seen), key=str) == sorted(want, key=str)
+
+
+def test_short_texts_fill_their_sequences(spark):
+    """Texts of a few tokens: what is left at the end of each of the two tasks goes into ever smaller powers of two, the rest is full."""
+    df = spark.createDataFrame([(i, f"word {i % 7}") for i in range(30_000)], "doc_id long, text string").repartition(2)
+    rows = packing.pack(df, tokenizer_path()).groupBy("sequence_id").agg(F.sum("length").alias("tokens")).collect()
+    padding = sum(4096 - r.tokens for r in rows if r.tokens & (r.tokens - 1))
+    assert padding < 0.01 * sum(r.tokens for r in rows)
+    assert sum(r.tokens < 4096 for r in rows) <= 2 * 12
+
+
+def test_remembered_words_stay_bounded(monkeypatch):
+    encoder = word_encoder(tokenizer_path())
+    monkeypatch.setattr("cardledger.llm.tokens.REMEMBERED_BYTES", 2000)
+    texts = [f"word{i} stone{i % 9}".encode() for i in range(500)]
+    encoded = [encoder.encode(t) for t in texts]
+    assert encoder.held < 2100 and len(encoder) < 300
+    encoder.forget()
+    assert [encoder.encode(t) for t in texts] == encoded
