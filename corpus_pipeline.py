@@ -17,56 +17,63 @@ from pyspark.sql import functions as F
 from cardledger.llm import decontaminate, exact_dedup, language_id, near_dedup, packing
 from cardledger.llm.texts import read_documents
 from cardledger.llm.tokens import tokenizer_path
-from cardledger.session import materialize
+from cardledger.session import discard, fresh_path, materialize, temporary_tables
 from cardledger.sources.tables import read_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-ROW = "__row"
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, written so that every later read finds the same numbers."""
-    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, written so that every later read finds the same numbers, and that column's name."""
+    row = _unused(docs, "row_number")
+    return materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents"), row
 
 
-def _one_of_each(rows: DataFrame, members: DataFrame, group: str, best: Column) -> DataFrame:
+def _one_of_each(rows: DataFrame, row: str, members: DataFrame, group: str, best: Column) -> DataFrame:
     """Of the numbered ``rows``, the one that the aggregate ``best`` (a struct with its number) chooses in each ``group``."""
-    chosen = members.select(ROW, group).join(rows.select(ROW, "doc_id"), ROW).groupBy(group).agg(best.alias("best"))
-    return rows.join(chosen.select(f"best.{ROW}"), ROW, "left_semi").drop(ROW)
+    chosen = members.select(row, group).join(rows.select(row, "doc_id"), row).groupBy(group).agg(best.alias("best"))
+    return rows.join(chosen.select(f"best.{row}"), row, "left_semi").drop(row)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts without a language: those without a letter, and null ones.
 
-    Where no row names its language, none can be learned and all rows stay.
+    Where no row names its language, none can be learned, and the letters alone decide.
     """
     model = language_id.fit(docs)
     if not model.languages:
-        return docs
-    found = language_id.identify(docs, model, keep=docs.columns, names=("__lang", "__score"))
-    return found.where(F.col("__lang") != language_id.UNKNOWN).drop("__lang", "__score")
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
+    names = _unused(docs, "language_found"), _unused(docs, "language_score")
+    found = language_id.identify(docs, model, keep=docs.columns, names=names)
+    return found.where(F.col(names[0]) != language_id.UNKNOWN).drop(*names)
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the largest id of those whose texts differ at most in the case of A-Z."""
-    rows = _numbered(docs)
-    return _one_of_each(rows, exact_dedup.duplicate_groups(rows, key=ROW), "keep_id", F.max(F.struct("doc_id", ROW)))
+    rows, row = _numbered(docs)
+    return _one_of_each(rows, row, exact_dedup.duplicate_groups(rows, key=row), "keep_id", F.max(F.struct("doc_id", row)))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the smallest id of each group linked by 80 % equal five-word shingles; a row without an id only if all are."""
-    rows = _numbered(docs)
-    return _one_of_each(rows, near_dedup.near_duplicates(rows, words=5, percent=80, key=ROW), "component_id",
-                        F.min(F.struct(F.isnull("doc_id"), "doc_id", ROW)))
+    rows, row = _numbered(docs)
+    return _one_of_each(rows, row, near_dedup.near_duplicates(rows, words=5, percent=80, key=row), "component_id",
+                        F.min(F.struct(F.isnull("doc_id"), "doc_id", row)))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the ``benchmark`` table."""
-    rows = _numbered(docs)
-    leaks = decontaminate.find_leaks(rows, read_table(spark, sf_dir, "benchmark"), key=ROW)
-    return rows.join(leaks.select(ROW).distinct(), ROW, "left_anti").drop(ROW)
+    rows, row = _numbered(docs)
+    leaks = decontaminate.find_leaks(rows, read_table(spark, sf_dir, "benchmark"), key=row)
+    return rows.join(leaks.select(row).distinct(), row, "left_anti").drop(row)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,8 +91,13 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table; each stage's rows are written before the next reads them."""
-    docs = read_documents(spark, sf_dir)
+    """All stages over the ``documents`` table; each stage's rows are written before the next reads them, and deleted after that."""
+    docs, before = read_documents(spark, sf_dir), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        path = fresh_path(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        if before:
+            discard(spark, before)
+        docs, before = spark.read.parquet(path), path
     return docs
