@@ -172,7 +172,6 @@ def pack(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), key: str =
         yield from sequences(last=True)
         if done:
             yield batch_of(done)
-        encoder.forget()
         release_memory()
 
     return source.mapInArrow(run, schema)

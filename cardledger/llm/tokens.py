@@ -13,8 +13,9 @@ import sys
 from array import array
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Bytes of words and ids that a process remembers; beyond that it starts over. Each word takes some 200 bytes more.
-REMEMBERED_BYTES = 4 << 20
+#: Bytes of words and ids that a process remembers, from one task to the next; beyond that it starts over.
+#: That is some 600,000 words, which take about 100 MB in all.
+REMEMBERED_BYTES = 16 << 20
 #: Punctuation after a word is a unit of its own; an apostrophe may start a contraction instead.
 _PUNCTUATION = string.punctuation.replace("'", "").encode()
 
@@ -59,7 +60,7 @@ class WordEncoder(dict):
         return ids
 
     def forget(self) -> None:
-        """Drop all words, as when a task ends: Spark keeps its Python workers for other work."""
+        """Drop all words."""
         self.clear()
         self.held = 0
 
