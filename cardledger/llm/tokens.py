@@ -13,7 +13,7 @@ import sys
 from array import array
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Bytes of words and ids that a process remembers, from one task to the next; beyond that it starts over.
+#: Bytes of words and ids that a process remembers, from one task to the next; beyond that it drops half.
 #: That is some 600,000 words, which take about 100 MB in all.
 REMEMBERED_BYTES = 16 << 20
 #: Punctuation after a word is a unit of its own; an apostrophe may start a contraction instead.
@@ -49,7 +49,7 @@ class WordEncoder(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         if self.held > REMEMBERED_BYTES:
-            self.forget()
+            self.make_room()
         stem = word.rstrip(_PUNCTUATION)
         if stem != word and stem.isalpha():
             ids = self[stem] + self._any(word[len(stem):])
@@ -59,10 +59,11 @@ class WordEncoder(dict):
         self[word] = ids
         return ids
 
-    def forget(self) -> None:
-        """Drop all words."""
-        self.clear()
-        self.held = 0
+    def make_room(self) -> None:
+        """Drop the half of the words that came last: frequent ones come early."""
+        words = list(self)
+        for word in words[len(words) // 2:]:
+            self.held -= len(word) + len(self.pop(word))
 
     def _plain(self, word: bytes) -> bytes | None:
         """Ids of a word of Latin letters only, which is one unit for the BPE model."""

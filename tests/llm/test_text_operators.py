@@ -349,5 +349,6 @@ def test_remembered_words_stay_bounded(monkeypatch):
     texts = [f"word{i} stone{i % 9}".encode() for i in range(500)]
     encoded = [encoder.encode(t) for t in texts]
     assert encoder.held < 2100 and len(encoder) < 300
-    encoder.forget()
+    encoder.make_room()
+    assert encoder.held == sum(len(w) + len(ids) for w, ids in encoder.items())
     assert [encoder.encode(t) for t in texts] == encoded
