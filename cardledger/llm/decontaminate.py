@@ -33,6 +33,8 @@ from .texts import hash_words, mix, pieces, read_documents
 
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
 WINDOW, SHORTEST, PERCENT = 13, 5, 80
+#: Positions that the seeds of one region may span, so that a region stays small where seeds follow each other without end.
+REGION = 256
 #: Slots of the bitmap; each seed fills three.
 SLOT_BITS = 21
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -99,8 +101,8 @@ def regions(docs: DataFrame, bitmap, key: str, text: str) -> DataFrame:
             order = np.argsort(places, kind="stable")
             hashes, places = hashes[order], places[order]
             row = np.searchsorted(at, places, side="right") - 1
-            # Hits whose surroundings overlap share a region.
-            cut = np.flatnonzero((np.diff(places) > 2 * WINDOW) | (np.diff(row) > 0)) + 1
+            # Hits whose surroundings overlap share a region, up to its size; each has all windows around its own hits.
+            cut = np.flatnonzero((np.diff(places) > 2 * WINDOW) | (np.diff(row) > 0) | (np.diff((places - at[row]) // REGION) != 0)) + 1
             out = []
             for hits in np.split(np.arange(len(places)), cut):
                 r = row[hits[0]]
@@ -119,6 +121,17 @@ def regions(docs: DataFrame, bitmap, key: str, text: str) -> DataFrame:
     return source.where("doc IS NOT NULL AND text IS NOT NULL").mapInArrow(run, schema)
 
 
+def common_shifts(hashes: np.ndarray, places: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """How far ``item`` must move for one of its seeds to lie on an equal one of a region."""
+    own, at = seeds(item, np.array([0, len(item)]))
+    order = np.argsort(own)
+    start, stop = (np.searchsorted(own[order], hashes, side=side) for side in ("left", "right"))
+    # Every region seed meets the run of equal item seeds from start to stop.
+    n = stop - start
+    partner = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
+    return np.unique(np.repeat(places, n) - at[order][partner])
+
+
 def best_window(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int] | None:
     """(matching words, first word in ``text``) of the best window when item word i meets text word i + ``shift``.
 
@@ -149,24 +162,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     flags[stored.select(one.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
     near = materialize(regions(docs, docs.sparkSession.sparkContext.broadcast(flags), key, text), "benchmark-regions")
 
-    hits = near.select("doc", "first", F.explode(F.arrays_zip("seeds", "places")).alias("hit"))
-    hits = hits.select("doc", "first", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("at"))
-    shifts = (hits.join(stored.select("seed", "place", "item").distinct(), "seed")
-              .select("doc", "first", "item", (F.col("at") - F.col("place")).alias("shift")).distinct())
-    pairs = (shifts.join(near.select("doc", "first", F.col("words").alias("text")), ["doc", "first"])
+    hits = near.select("doc", "first", F.explode(F.array_distinct("seeds")).alias("seed"))
+    met = hits.join(stored.select("seed", "item").distinct(), "seed").select("doc", "first", "item").distinct()
+    pairs = (met.join(near.withColumnRenamed("words", "text"), ["doc", "first"])
              .join(stored.select("item", F.col("words").alias("body")).distinct(), "item")
-             .select("doc", "item", "first", "shift", "text", "body"))
+             .select("doc", "item", "first", "seeds", "places", "text", "body"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = [], []
-            columns = [batch.column(c).to_pylist() for c in ("first", "shift", "text", "body")]
-            for i, (first, shift, body, other) in enumerate(zip(*columns)):
-                words = np.frombuffer(other, "<u8")
-                best = best_window(np.frombuffer(body, "<u8"), words, shift)
-                if best:
+            columns = [batch.column(c).to_pylist() for c in ("first", "text", "body")]
+            for i, (first, body, other) in enumerate(zip(*columns)):
+                region, words = np.frombuffer(body, "<u8"), np.frombuffer(other, "<u8")
+                hashes, places = (batch.column(c)[i].values.to_numpy() for c in ("seeds", "places"))
+                windows = [w for shift in common_shifts(hashes.view(np.uint64), places, words) if (w := best_window(region, words, shift))]
+                if windows:
+                    matches, start = max(windows, key=lambda w: (w[0], -w[1]))
                     rows.append(i)
-                    found.append((best[0], min(WINDOW, len(words)), first + best[1]))
+                    found.append((matches, min(WINDOW, len(words)), first + start))
             numbers = np.array(found, dtype=np.int64).reshape(-1, 3)
             chosen = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("doc").take(chosen), batch.column("item").take(chosen),

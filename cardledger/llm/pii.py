@@ -2,7 +2,7 @@
 
 One pass of the automaton over a text yields its anchors: at-signs, digits,
 plus signs before digits, address schemes and words that announce an account
-("IBAN", "account no"). Each anchor is then expanded by a parser for its kind
+("IBAN", "account no") or a secret ("token", "password"). Each anchor is then expanded by a parser for its kind
 that looks only at the characters around it and decides where the item starts
 and ends and whether it is valid.
 
@@ -17,6 +17,14 @@ Kinds found from what announces them:
 
 * ``account``: an IBAN with valid check digits, or 6 to 17 digits, after a cue word
 * ``url``: a web address that carries a user name or an e-mail address
+* ``secret``: the value assigned to a cue word by ``=`` or ``:``, as in ``token = "..."``;
+  without quotes it needs 12 characters and a digit
+
+A further kind follows from its layout alone:
+
+* ``local_phone``: ten digits written as ``(555) 010-9999`` or ``555-010-9999`` without a country code
+
+Every row gets its own spans, repeated rows too.
 """
 
 from __future__ import annotations
@@ -32,9 +40,11 @@ from pyspark.sql import types as T
 
 from .texts import map_texts, read_documents
 
-KINDS = ("email", "ip", "card", "phone", "account", "url")
+KINDS = ("email", "ip", "card", "phone", "account", "url", "secret", "local_phone")
 BASE_KINDS = KINDS[:4]
 ACCOUNT_CUES = ("iban", "account number", "account no", "acct no", "kontonummer", "numéro de compte", "número de cuenta")
+SECRET_CUES = ("token", "secret", "password", "passwd", "api key", "api_key", "api-key", "apikey", "access key", "access_key",
+               "private key", "private_key", "passwort", "mot de passe", "contraseña")
 SCHEMES = ("http://", "https://", "ftp://")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -44,6 +54,8 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ACCOUNT = re.compile(r"[ .:#=]{0,3}((?:[A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]{4}){2,7}(?: ?[A-Za-z0-9]{1,3})?)|[0-9](?:[ -]?[0-9]){5,16})(?![A-Za-z0-9])")
+_SECRET = re.compile(r"[\"']?[ \t]{0,3}[=:][ \t]{0,3}(?:\"([^\"\s]{6,})\"|'([^'\s]{6,})'|((?=[^\s0-9]*[0-9])[A-Za-z0-9_+/=.~-]{12,}))")
+_LOCAL_PHONE = re.compile(r"(?<![\w+.-])(?<![0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}([ .-]))[0-9]{3}(?(1)\1|[ .-])[0-9]{4}(?![ .-]?[0-9]|\w)")
 _URL = re.compile(r"[^\s<>\"']+")
 
 Span = tuple[int, int]
@@ -61,9 +73,10 @@ def anchors():
         automaton.add_word("+" + digit, ("plus", 2))
     for scheme in SCHEMES:
         automaton.add_word(scheme, ("scheme", len(scheme)))
-    for cue in ACCOUNT_CUES:
-        for form in {cue, cue.upper(), cue.capitalize(), cue.title()}:
-            automaton.add_word(form, ("cue", len(form)))
+    for kind, cues in (("cue", ACCOUNT_CUES), ("secret", SECRET_CUES)):
+        for cue in cues:
+            for form in {cue, cue.upper(), cue.capitalize(), cue.title()}:
+                automaton.add_word(form, (kind, len(form)))
     automaton.make_automaton()
     return automaton
 
@@ -102,6 +115,11 @@ def find_spans(text: str) -> dict[str, list[Span]]:
                         found["ip"].append(numbers.span())
                 else:
                     done["ip"] = _skip(text, at)
+            if at >= done["local_phone"]:
+                number = _LOCAL_PHONE.match(text, at - 1 if text[at - 1:at] == "(" else at)
+                if number and not (found["phone"] and found["phone"][-1][1] > at):
+                    found["local_phone"].append(number.span())
+                    done["local_phone"] = number.end()
         elif kind == "@":
             domain = _DOMAIN.match(text, at + 1)
             start = at
@@ -119,6 +137,11 @@ def find_spans(text: str) -> dict[str, list[Span]]:
             if account and (account.group(1)[0] in _DIGITS or valid_iban(account.group(1))):
                 found["account"].append(account.span(1))
                 done["account"] = account.end()
+        elif kind == "secret" and at >= done["secret"]:
+            value = _SECRET.match(text, last + 1)
+            if value:
+                found["secret"].append(value.span(value.lastindex))
+                done["secret"] = value.end()
         elif kind == "scheme" and at >= done["url"]:
             address = _URL.match(text, at)
             done["url"] = address.end()

@@ -87,6 +87,30 @@ def test_personal_data_matches_the_plain_patterns(docs):
     assert all(r.found == [] for r in pii.find_personal_data(docs, ["doc_id"]).collect())
 
 
+def test_secrets_and_phone_numbers_without_a_country_code():
+    """The secrets and numbers are made up for the test."""
+    cases = {'token = "0a1b2c3d4e5f"': "0a1b2c3d4e5f", "{'api_key': 'made-up-value'}": "made-up-value", "PASSWORD=notreal12345, next": "notreal12345",
+             "Secret: x7Y-notreal-0 end": "x7Y-notreal-0", "the token: it was a round coin": None, "tokens = 12 and secrets": None,
+             "password: unforgettable": None, "token": None, 'token = "': None}
+    for text, secret in cases.items():
+        assert [text[a:b] for a, b in pii.find_spans(text)["secret"]] == ([secret] if secret else []), text
+    cases = {"call (555) 010-9999 now": "(555) 010-9999", "555-010-9999": "555-010-9999", "555.010.9999.": "555.010.9999", "+1 (555) 010-9999": None,
+             "4111 555 010 9999": None, "555-010-99990": None, "555-010 9999": None, "x555-010-9999": None, "555 010 9999 1": None}
+    for text, number in cases.items():
+        assert [text[a:b] for a, b in pii.find_spans(text)["local_phone"]] == ([number] if number else []), text
+
+
+def test_personal_data_columns_follow_their_rules(spark, tmp_path):
+    """Counts and the checksum cover the four basic kinds; ``spans`` lists all."""
+    text = 'é joe@host.example 10.0.0.1 token = "0a1b2c3d4e5f" ann@host.example'
+    spark.createDataFrame([(1, text), (2, None), (2, text)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = sorted(pii.document_personal_data(spark, str(tmp_path)).collect(), key=lambda r: (r.doc_id, r.n_email))
+    base = "email:2:18,email:51:67,ip:19:27"
+    assert [(r.doc_id, r.n_email, r.n_ip, r.n_card, r.n_phone) for r in got] == [(1, 2, 1, 0, 0), (2, 0, 0, 0, 0), (2, 2, 1, 0, 0)]
+    assert [r.base_sha256 for r in got] == [hashlib.sha256(t.encode()).hexdigest() for t in (base, "", base)]
+    assert [r.spans for r in got] == [base + ",secret:37:49", "", base + ",secret:37:49"]
+
+
 def test_exact_duplicates(docs, no_docs):
     got = sorted(((r.doc_id or 0, r.keep_id, r.group_size, r.kept, r.text_sha256) for r in exact_dedup.duplicate_groups(docs, bucket_texts=3).collect()))
     lower = [(i, re.sub("[A-Z]", lambda m: m[0].lower(), t)) for i, t in rows_of(docs)]
@@ -165,6 +189,11 @@ def test_benchmark_passages(spark, docs, no_docs):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (2, 7), (4, 7)}
     assert {r.doc_id: r.first_word for r in found}[1] == 50
     assert decontaminate.find_leaks(docs, benchmark).count() == decontaminate.find_leaks(no_docs, benchmark).count() == 0
+    # A text of one repeated word has a seed at each place, and all of them fit.
+    same = spark.createDataFrame([(1, "again " * 200_000 + prose(35, 20)), (2, "start " + "again " * 12 + "end")], "doc_id long, text string")
+    item = spark.createDataFrame([(1, "again " * 13), (2, "again " * 40)], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.matches, r.first_word) for r in decontaminate.find_leaks(same, item).collect()) == [
+        (1, 1, 13, 0), (1, 2, 13, 0), (2, 1, 12, 0), (2, 2, 12, 0)]
     # However the allowed replaced words lie in a window, a mask finds five untouched ones.
     from itertools import combinations
     for size in range(decontaminate.SHORTEST, decontaminate.WINDOW + 1):
