@@ -1,4 +1,4 @@
-"""Looking after a stored ledger: its history, its rejects, and imports loaded twice."""
+"""Looking after a stored ledger: its history, its rejects, imports loaded twice, and very many small ones."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.audits import CONTENT_COLUMNS
+from ..schema import TOTAL_TYPE
 from ..session import materialize
-from ..sources.stored_ledger import StoredLedger
+from ..sources.stored_ledger import PART_ROWS, StoredLedger
 from ..sources.tables import Ledger
 from .ingest import rewrite
 
@@ -30,6 +31,31 @@ def quarantine(store: StoredLedger) -> DataFrame:
     return rejects.join(counts, ["import_id", "reason"]).select("import_id", "record_no", "reason", "reason_records", "text")
 
 
+def compact(store: StoredLedger) -> bool:
+    """Store the transactions of many small imports together; returns whether there was anything to gain.
+
+    Each change to the ledger adds files of its own, so reading slows down as
+    imports add up. This writes all transactions anew in as few partitions as
+    their number needs, with every value kept; a stop at any point loses none.
+    Single imports can be rolled back as before. The whole table is
+    rewritten, so run it once many changes have come in, not after each.
+    """
+    store.recover()
+    held = store.stored("transactions")
+    now = held.groupBy("load", "part").count().agg(F.count("*").alias("parts"), F.sum("count").alias("size")).first()
+    # Imports are dealt by hash, so some of the partitions may stay empty.
+    if now["parts"] <= (now["size"] or 0) // PART_ROWS + 1:
+        return False
+    unchanged = store.spark.createDataFrame([], "change string, import_id string, transactions bigint")
+    store.replace({"transactions": held.drop("load", "part")}, unchanged)
+    return True
+
+
+def import_totals(ledger: Ledger) -> DataFrame:
+    """Transactions and their signed total for each import in the ledger."""
+    return ledger.transactions.groupBy("import_id").agg(F.count("*").alias("transactions"), F.sum("amount").cast(TOTAL_TYPE).alias("total"))
+
+
 def double_loads(ledger: Ledger) -> DataFrame:
     """Imports whose transactions another import holds at least as often: ``import_id`` and ``held_by``.
 
