@@ -9,10 +9,14 @@ equal anchors finds every repeat. Neighbouring windows mostly share theirs, whic
 leaves one *segment* of text for some fourteen windows.
 
 1. Texts are stored as compressed blocks of a few megabytes.
-2. Each block sends its distinct anchors to the tasks that own their hash
-   ranges, and gets back those that other blocks have, too.
+2. Each block sends its anchors to the tasks that own their hashes, and gets
+   back those that several segments have. It sends at most one row per
+   anchor, however many owners there are.
 3. Only segments with a shared anchor are sent on. A block sends equal segments
    once, for its smallest id; that settles passages that very many documents share.
+   At the ends of such a passage the text around it differs from document to
+   document. The many segments there are sent window by window, each to the
+   owner of its own hash, so that no task gets all of them.
 4. Owners find repeats. Equal segments are settled by their smallest id. What
    remains are segments that differ but may overlap, at the ends of repeated passages.
    Their windows are sorted, ties by document, and a window goes if an equal one
@@ -23,7 +27,7 @@ leaves one *segment* of text for some fourteen windows.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +45,8 @@ GRAM = 24
 BLOCKS_PER_OWNER = 4
 #: Bytes whose anchors are computed at once.
 SPAN = 1 << 17
+#: Different segments around one anchor beyond which their windows are dealt to many tasks.
+CROWD = 4096
 #: Windows of one anchor that are compared at once, more or less.
 WINDOWS = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -80,8 +86,13 @@ def _segments(data: np.ndarray, at: np.ndarray, offset: int) -> tuple[np.ndarray
     return mix(least[starts]), starts + offset, ends + offset
 
 
+@cache
+def _compressor(level: int) -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=level)
+
+
 def _pack(*arrays: np.ndarray | bytes, level: int = 5) -> bytes:
-    return zstandard.ZstdCompressor(level=level).compress(b"".join(a if isinstance(a, bytes) else a.tobytes() for a in arrays))
+    return _compressor(level).compress(b"".join(a if isinstance(a, bytes) else a.tobytes() for a in arrays))
 
 
 def _unpack(blob: bytes) -> bytes:
@@ -119,59 +130,110 @@ def _opened(batch: pa.RecordBatch, i: int) -> tuple[int, np.ndarray, np.ndarray,
     return block, np.frombuffer(ids, np.int64), np.frombuffer(ends, np.int64), np.frombuffer(_unpack(texts), np.uint8)
 
 
-def _owner(anchors: np.ndarray, owners: int) -> np.ndarray:
-    return (anchors % np.uint64(owners)).astype(np.int64)
+def _keys(anchors: np.ndarray, owners: int) -> np.ndarray:
+    """The owner of each anchor in the upper 32 bits, and half of the anchor below."""
+    return anchors % np.uint64(owners) << np.uint64(32) | anchors >> np.uint64(32)
+
+
+def _parts(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each owner in ascending keys, and its part of them."""
+    owner = (keys >> np.uint64(32)).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(owner, prepend=-1)).tolist()
+    for start, stop in zip(cuts, [*cuts[1:], len(keys)]):
+        yield int(owner[start]), slice(start, stop)
 
 
 def block_anchors(batches: Iterator[pa.RecordBatch], owners: int) -> Iterator[pa.RecordBatch]:
-    """Per block and owner, the distinct anchors, each cut to 32 bits."""
+    """Per block and owner, the anchors, each cut to 32 bits and listed once for every different segment around it."""
     for batch in batches:
         for i in range(batch.num_rows):
             block, _, at, data = _opened(batch, i)
-            anchors = segments(data, at)[0]
-            owner, short = _owner(anchors, owners), (anchors >> np.uint64(32)).astype(np.uint32)
-            keys = [_pack_sorted(np.unique(short[owner == k])) for k in range(owners)]
-            yield pa.RecordBatch.from_pydict({"owner": list(range(owners)), "block": [block] * owners, "anchors": keys})
-
-
-def shared_anchors(table: pa.Table) -> pa.Table:
-    """Of one owner's anchors, those that several blocks have, again per block."""
+            anchors, starts, ends = segments(data, at)
+            _, place, counts = np.unique(anchors, return_inverse=True, return_counts=True)
+            several, text = np.flatnonzero(counts[place] > 1), data.tobytes()
+            different = {hash(text[a:b]): j for j, a, b in zip(several.tolist(), starts[several].tolist(), ends[several].tolist())}
+            listed = np.append(np.flatnonzero(counts[place] == 1), np.array(list(different.values()), dtype=np.int64))
+            keys = np.sort(_keys(anchors[listed], owners))
+            rows = [(owner, _pack_sorted(keys[part].astype(np.uint32))) for owner, part in _parts(keys)]
+            if rows:
+                sent_to, packed = zip(*rows)
+                yield pa.RecordBatch.from_pydict({"owner": list(sent_to), "block": [block] * len(rows), "anchors": list(packed)})
+
+
+def shared_anchors(table: pa.Table, crowd: int) -> pa.Table:
+    """Of one owner's anchors, those with several segments, again per block; ``crowded`` has those with more than ``crowd``."""
     lists = [_unpack_sorted(b) for b in table["anchors"].to_pylist()]
     found, counts = np.unique(np.concatenate(lists), return_counts=True)
-    found = found[counts > 1]
-    kept = [_pack_sorted(own[np.isin(own, found, assume_unique=True)]) for own in lists]
-    return pa.table({"owner": table["owner"], "block": table["block"], "anchors": pa.array(kept, pa.binary())})
+    several, many = found[counts > 1], found[counts > crowd]
+    own = [np.unique(x) for x in lists]
+    return pa.table({"owner": table["owner"], "block": table["block"],
+                     "anchors": pa.array([_pack_sorted(np.intersect1d(x, several, assume_unique=True)) for x in own], pa.binary()),
+                     "crowded": pa.array([np.intersect1d(x, many, assume_unique=True).tobytes() for x in own], pa.binary())})
+
+
+def _hashes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A hash of the 50 bytes from each place on."""
+    hashed = np.zeros(len(places), dtype=np.uint64)
+    for k in range(LENGTH):
+        hashed = hashed * _BASE + data[places + k]
+    return mix(hashed)
+
+
+def _windows(data: np.ndarray, owners: int, names: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """Every window of the segments as a segment of its own, whose anchor is its hash."""
+    counts = ends - starts - LENGTH + 1
+    before = np.cumsum(counts) - counts
+    places = np.arange(counts.sum()) + np.repeat(starts - before, counts)
+    return [_keys(_hashes(data, places), owners), np.repeat(names, counts), places, places + LENGTH]
+
+
+def _first_copies(text: bytes, keys: np.ndarray, names: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """Which segments no smaller id has, and the starts and ends of the others."""
+    order = np.lexsort((names, keys))
+    kept, settled = [], []
+    key, seen = None, {}
+    for first in range(0, len(order), SPAN):
+        part = order[first:first + SPAN]
+        for j, own, name, a, b in zip(part.tolist(), *(x[part].tolist() for x in (keys, names, starts, ends))):
+            if own != key:
+                key, seen = own, {}
+            if seen.setdefault(text[a:b], name) < name:
+                settled += (a, b)
+            else:
+                kept.append(j)
+    return np.array(kept, dtype=np.int64), settled
 
 
 def shared_segments(batches: Iterator[pa.RecordBatch], owners: int) -> Iterator[pa.RecordBatch]:
     """Per block and owner, the segments with a shared anchor: anchors, ids, starts, lengths and bytes.
 
-    Ranges that the block has settled itself go along under a negative owner.
+    Segments of a crowded anchor go window by window, so that many tasks share
+    them. Ranges that the block has settled itself go along under a negative owner.
     """
     for batch in batches:
         for i in range(batch.num_rows):
             block, ids, at, data = _opened(batch, i)
             anchors, starts, ends = segments(data, at)
-            owner, short = _owner(anchors, owners), (anchors >> np.uint64(32)).astype(np.uint32)
-            keys = {r["owner"]: _unpack_sorted(r["anchors"]) for r in batch.column("shared")[i].as_py() or []}
-            names = ids[np.searchsorted(at, starts, side="right") - 1]
-            text, settled, out = data.tobytes(), [], []
-            for k in range(owners):
-                mine = np.flatnonzero(owner == k)
-                _, place, counts = np.unique(short[mine], return_inverse=True, return_counts=True)
-                mine = mine[(counts[place] > 1) | np.isin(short[mine], keys.get(k, short[:0]))]
-                seen: dict[bytes, int] = {}
-                sent = []
-                for j, a, b, name in zip(mine.tolist(), starts[mine].tolist(), ends[mine].tolist(), names[mine].tolist()):
-                    if seen.setdefault(text[a:b], name) < name:
-                        settled += (a, b)
-                    else:
-                        sent.append(j)
-                lengths = (ends[sent] - starts[sent]).astype(np.int32)
-                body = b"".join([text[a:b] for a, b in zip(starts[sent].tolist(), ends[sent].tolist())])
-                if sent:
-                    out.append((k, _pack(np.array([len(sent)]), short[sent], names[sent], starts[sent].astype(np.int32), lengths, body)))
-            out.append((-1 - block % owners, np.array(settled, dtype=np.int32).tobytes()))
+            keys, text = _keys(anchors, owners), data.tobytes()
+            lists = batch.column("shared")[i].as_py() or []
+            shared, crowded = (np.concatenate([np.empty(0, np.uint64), *[np.uint64(r["owner"] << 32) | read(r[c]).astype(np.uint64) for r in lists if r[c]]])
+                               for c, read in (("anchors", _unpack_sorted), ("crowded", partial(np.frombuffer, dtype=np.uint32))))
+            _, place, counts = np.unique(keys, return_inverse=True, return_counts=True)
+            mine = np.flatnonzero((counts[place] > 1) | np.isin(keys, shared))
+            found = [keys[mine], ids[np.searchsorted(at, starts[mine], side="right") - 1], starts[mine], ends[mine]]
+            kept, settled = _first_copies(text, *found)
+            found = [x[kept] for x in found]
+            split = np.isin(found[0], crowded)
+            single = _windows(data, owners, *[x[split] for x in found[1:]])
+            kept, more = _first_copies(text, *single)
+            found = [np.append(x[~split], y[kept]) for x, y in zip(found, single)]
+            order = np.argsort(found[0], kind="stable")
+            keys, names, starts, ends = (x[order] for x in found)
+            out = [(-1 - block % owners, np.array(settled + more, dtype=np.int32).tobytes())]
+            for owner, part in _parts(keys):
+                body = b"".join([text[a:b] for a, b in zip(starts[part].tolist(), ends[part].tolist())])
+                out.append((owner, _pack(np.array([part.stop - part.start]), keys[part].astype(np.uint32), names[part], starts[part].astype(np.int32),
+                                         (ends[part] - starts[part]).astype(np.int32), body)))
             sent_to, blobs = zip(*out)
             yield pa.RecordBatch.from_pydict({"owner": pa.array(sent_to, pa.int64()), "block": [block] * len(out), "found": list(blobs)})
 
@@ -260,11 +322,7 @@ def _slices(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> Iterator[
     number = np.empty(total, dtype=np.int32)
     for start in range(0, total, WINDOWS):
         _, segment, step = located(np.arange(start, min(total, start + WINDOWS)))
-        places = begins[segment] + step
-        hashed = np.zeros(len(places), dtype=np.uint64)
-        for k in range(LENGTH):
-            hashed = hashed * _BASE + data[places + k]
-        number[start:start + WINDOWS] = mix(hashed) % np.uint64(count)
+        number[start:start + WINDOWS] = _hashes(data, begins[segment] + step) % np.uint64(count)
     for k in range(count):
         yield located(np.flatnonzero(number == k))
 
@@ -305,18 +363,20 @@ def remaining_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 "kept": pa.array([kept[a:b] for a, b in zip(left[:-1], left[1:])], pa.binary())})
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", crowd: int = CROWD) -> DataFrame:
     """``key``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the UTF-8 bytes left.
 
     ``key`` is an integer. Null texts are empty. Rows with equal ids do not
     remove each other's passages; rows with a null id neither lose nor remove any.
+    Anchors with more than ``crowd`` different segments are shared out among tasks;
+    the result is the same for every ``crowd``.
     """
     source = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     blocks = materialize(store_blocks(source.where("id IS NOT NULL")), "text-blocks")
     owners = max(16, blocks.count() // BLOCKS_PER_OWNER)
     anchors = blocks.mapInArrow(partial(block_anchors, owners=owners), "owner long, block long, anchors binary")
-    shared = (anchors.groupBy("owner").applyInArrow(shared_anchors, "owner long, block long, anchors binary")
-              .groupBy("block").agg(F.collect_list(F.struct("owner", "anchors")).alias("shared")))
+    shared = (anchors.groupBy("owner").applyInArrow(lambda table: shared_anchors(table, crowd), "owner long, block long, anchors binary, crowded binary")
+              .groupBy("block").agg(F.collect_list(F.struct("owner", "anchors", "crowded")).alias("shared")))
     found = blocks.join(shared, "block", "left").mapInArrow(
         partial(shared_segments, owners=owners), "owner long, block long, found binary")
     ranges = found.groupBy("owner").applyInArrow(repeated_ranges, "block long, ranges binary")

@@ -252,11 +252,23 @@ def test_repeated_passages(docs, no_docs):
                 gone[p:p + 50] = True
         kept = bytes(np.frombuffer(body, np.uint8)[~gone[:-1]])
         want.append((i or 0, len(body), int(gone.sum()), int((gone[:-1] & ~np.append(False, gone[:-2])[:len(body)]).sum()), kept))
-    got = [(r.doc_id or 0, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeated_passages.remove_repeats(docs).collect()]
-    assert sorted(got) == sorted(want)
+    for crowd in (repeated_passages.CROWD, 2):
+        got = [(r.doc_id or 0, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeated_passages.remove_repeats(docs, crowd=crowd).collect()]
+        assert sorted(got) == sorted(want)
     assert repeated_passages.remove_repeats(no_docs).count() == 0
 
 
+def test_rows_of_a_block_do_not_grow_with_the_owners():
+    """Made-up block of random letters: at most one row per anchor, whatever the number of owners."""
+    text = np.random.default_rng(5).integers(97, 123, 100_000).astype(np.uint8)
+    block = pa.RecordBatch.from_pydict({"block": [0], "ids": [np.array([1]).tobytes()], "ends": [np.array([0, len(text)]).tobytes()],
+                                        "texts": [repeated_passages._pack(text)]})
+    anchors = len(np.unique(repeated_passages.segments(text, np.array([0, len(text)]))[0]))
+    for owners in (16, 1_000_000_000):
+        rows = sum(b.num_rows for b in repeated_passages.block_anchors(iter([block]), owners))
+        assert rows <= min(owners, anchors)
+
+
 def test_repeats_around_one_passage_of_very_many_documents():
     """Made-up segments: a shared passage, then text that only every second document repeats."""
     n = 200_000
