@@ -57,17 +57,34 @@ def merchant_card_mix(ledger: Ledger) -> DataFrame:
 def match_refunds(ledger: Ledger) -> DataFrame:
     """For every refund, the latest earlier sale on the same card that covers it; NULLs where there is none.
 
-    Refunds meet the sales of the same merchant and card, and each keeps only its best one while they are joined.
+    Very many transactions may share one masked card number, so refunds never
+    meet single sales. They find the day first, by the largest sale of each day in
+    the refund's month or else of each month before it. Within that day, sales and
+    refunds are ordered by amount, and the largest id so far is the sale.
     """
-    b = ledger.batches.select(F.col("id").alias("batch_id"), "merchant_id")
-    t = ledger.transactions.join(b, "batch_id")
-    refunds = t.where("type = 'Refund' AND amount < 0").select("id", "merchant_id", "card_number", "amount", F.col("transaction_date").alias("day"))
+    t = ledger.transactions.join(ledger.batches.select(F.col("id").alias("batch_id"), "merchant_id"), "batch_id")
+    card, asked = ["merchant_id", "card_number"], ["merchant_id", "card_number", "day", "needed"]
+    refunds = t.where("type = 'Refund' AND amount < 0").select("id", *card, "amount", F.col("transaction_date").alias("day"), (-F.col("amount")).alias("needed"))
     sales = (t.where("type = 'Sale' AND card_number <> '' AND transaction_date IS NOT NULL AND amount > 0")
-             .select("merchant_id", "card_number", F.col("id").alias("sale_id"), F.col("amount").alias("sale_amount"), F.col("transaction_date").alias("sale_day")))
-    pairs = refunds.join(sales, ["merchant_id", "card_number"]).where("sale_day <= day AND sale_amount >= -amount")
-    best = pairs.groupBy("id").agg(F.max(F.struct("sale_day", "sale_id", "sale_amount")).alias("sale"))
-    return refunds.join(best, "id", "left").join(_merchants(ledger), "merchant_id").select(
-        "id", "ext_merchant_id", "amount", "sale.sale_id", "sale.sale_amount", F.datediff("day", "sale.sale_day").alias("days_between"))
+             .groupBy(*card, F.col("transaction_date").alias("sale_day"), F.col("amount").alias("sale_amount")).agg(F.max("id").alias("sale_id")))
+    days = sales.groupBy(*card, "sale_day").agg(F.max("sale_amount").alias("largest")).withColumn("month", F.trunc("sale_day", "month"))
+    months = days.groupBy(*card, F.col("month").alias("sale_month")).agg(F.max("largest").alias("largest"))
+
+    wanted = refunds.where("card_number <> '' AND day IS NOT NULL").select(*asked).distinct().withColumn("month", F.trunc("day", "month"))
+    same = wanted.join(days, [*card, "month"]).where("sale_day <= day AND largest >= needed").groupBy(*asked).agg(F.max("sale_day").alias("sale_day"))
+    before = (wanted.join(same, asked, "left_anti").join(months, card).where("sale_month < month AND largest >= needed")
+              .groupBy(*asked).agg(F.max("sale_month").alias("month"))
+              .join(days, [*card, "month"]).where("largest >= needed").groupBy(*asked).agg(F.max("sale_day").alias("sale_day")))
+    found = same.unionByName(before)
+
+    places = found.select(*card, "sale_day", F.col("needed").alias("sale_amount")).distinct().withColumn("sale", F.lit(None).cast("struct<sale_id:bigint,sale_amount:decimal(18,2)>"))
+    by_amount = Window.partitionBy(*card, "sale_day").orderBy(F.desc("sale_amount")).rangeBetween(Window.unboundedPreceding, 0)
+    sold = (sales.select(*card, "sale_day", "sale_amount", F.struct("sale_id", "sale_amount").alias("sale")).unionByName(places)
+            .select(*card, "sale_day", F.col("sale_amount").alias("needed"), F.col("sale").isNull().alias("place"), F.max("sale").over(by_amount).alias("sale"))
+            .where("place").drop("place"))
+    best = found.join(sold, [*card, "sale_day", "needed"])
+    return refunds.join(best, asked, "left").join(_merchants(ledger), "merchant_id").select(
+        "id", "ext_merchant_id", "amount", "sale.sale_id", "sale.sale_amount", F.datediff("day", "sale_day").alias("days_between"))
 
 
 def late_corrections(ledger: Ledger, import_log: DataFrame) -> DataFrame:

@@ -1,15 +1,20 @@
 """History, rejects, double loads, exports and statements of a stored ledger, on small made-up files."""
 
+import datetime as dt
+import random
 import tempfile
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cardledger import jobs
 from cardledger.operators.exports import export_reports, read_exported
+from cardledger.operators.statements import match_refunds
 from cardledger.plans import ingest, upkeep
-from cardledger.sources.tables import Reports, read_ledger
+from cardledger.schema import BATCHES_SCHEMA, MERCHANTS_SCHEMA, TRANSACTIONS_SCHEMA
+from cardledger.sources.tables import Ledger, Reports, read_ledger
 from tests.fixtures import F1, F2, report_tables
 from tests.test_ingest import counts, fresh_store
 
@@ -53,6 +58,22 @@ def test_exported_files_restore_the_ledger(spark, tiny_dir):
     assert len(total) == 1
 
 
+def test_refunds_of_one_shared_card_number(spark):
+    """Made-up transactions of one merchant that all have the same masked card number."""
+    rng, start = random.Random(3), dt.date(2023, 1, 20)
+    rows = [(i, 1, start + dt.timedelta(rng.randrange(120)) if rng.random() < 0.97 else None, "Refund" if i % 3 == 0 else "Sale",
+             "VI", rng.choice(["****", "****", "****", ""]), Decimal(rng.randrange(1, 60)) * (-1 if i % 3 == 0 else 1), "x") for i in range(900)]
+    ledger = Ledger(spark.createDataFrame([(1, "m", "M")], MERCHANTS_SCHEMA), spark.createDataFrame([(1, "m_1", 1, "1", start)], BATCHES_SCHEMA),
+                    spark.createDataFrame(rows, TRANSACTIONS_SCHEMA))
+    want = {}
+    for i, _, day, kind, _, card, amount, _ in rows:
+        if kind == "Refund":
+            fits = [(r[2], r[0], r[6]) for r in rows if r[3] == "Sale" and r[5] == card != "" and day and r[2] and r[2] <= day and r[6] >= -amount]
+            sale = max(fits, default=None)
+            want[i] = (sale[1], sale[2], (day - sale[0]).days) if sale else (None, None, None)
+    assert {r.id: (r.sale_id, r.sale_amount, r.days_between) for r in match_refunds(ledger).collect()} == want
+
+
 def test_refunds_and_balances(spark, small_dir):
     merchant = {b["id"]: b["merchant_id"] for b in pq.read_table(f"{small_dir}/ledger_batches.parquet").to_pylist()}
     rows = pq.read_table(f"{small_dir}/ledger_txns.parquet").to_pylist()
