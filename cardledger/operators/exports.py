@@ -20,9 +20,11 @@ def export_reports(ledger: Ledger, path: str) -> None:
     m = ledger.merchants.select(F.col("id").alias("merchant_id"), F.col("ext_merchant_id").alias("mid"), F.col("name").alias("dba"))
     values = {"trans_date": "transaction_date", "trans_type": "type", "trans_card_type": "card_type", "trans_card_num": "card_number",
               "trans_amount": "amount"}
-    rows = ledger.transactions.join(b, "batch_id").join(m, "merchant_id")
+    rows = ledger.transactions.join(b.join(m, "merchant_id"), "batch_id")
+    # A fixed number of tasks: imports are small, and few tasks would write very many files one after another.
+    tasks = int(ledger.transactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fields = [F.coalesce(F.col(values.get(f, f)).cast("string"), F.lit("")).alias(DEFAULT_MAPPING[f]) for f in FIELDS]
-    (rows.repartition("import_id").sortWithinPartitions("import_id", "batch_id", "id").select("import_id", *fields)
+    (rows.repartition(tasks, "import_id").sortWithinPartitions("import_id", "batch_id", "id").select("import_id", *fields)
      .write.partitionBy("import_id").options(**CSV, emptyValue="").csv(path))
 
 

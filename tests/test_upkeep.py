@@ -58,6 +58,19 @@ def test_exported_files_restore_the_ledger(spark, tiny_dir):
     assert len(total) == 1
 
 
+def test_exported_files_are_written_by_many_tasks(spark):
+    """Made-up transactions of 40 small imports."""
+    day = dt.date(2023, 1, 20)
+    rows = [(i, 1, day, "Sale", "VI", "****", Decimal(i), f"import-{i % 40}") for i in range(80)]
+    ledger = Ledger(spark.createDataFrame([(1, "m", "M")], MERCHANTS_SCHEMA), spark.createDataFrame([(1, "m_1", 1, "1", day)], BATCHES_SCHEMA),
+                    spark.createDataFrame(rows, TRANSACTIONS_SCHEMA))
+    folder = tempfile.mkdtemp(prefix="exported-") + "/files"
+    export_reports(ledger, folder)
+    files = spark.read.text(f"{folder}/*/*.csv").inputFiles()
+    assert len(files) == 40
+    assert len({f.rpartition("/")[2].split("-")[1] for f in files}) > 1
+
+
 def test_refunds_of_one_shared_card_number(spark):
     """Made-up transactions of one merchant that all have the same masked card number."""
     rng, start = random.Random(3), dt.date(2023, 1, 20)
