@@ -73,7 +73,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Drops documents that hold a passage of the ``benchmark`` table."""
     rows, row = _numbered(docs)
     leaks = decontaminate.find_leaks(rows, read_table(spark, sf_dir, "benchmark"), key=row)
-    return rows.join(leaks.select(row).distinct(), row, "left_anti").drop(row)
+    # Stored first: once their number is known to be small, they are broadcast and no text is shuffled.
+    leaking = materialize(leaks.select(row).distinct(), "leaking-documents")
+    return rows.join(leaking, row, "left_anti").drop(row)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -126,3 +126,14 @@ def test_base_scores_follow_their_formula(spark, tiny_dir, texts):
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in body), rel_tol=1e-6)
     held_out = [r for r in rows if r.held_out]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+
+
+def test_documents_without_benchmarks_are_not_shuffled(spark, tmp_path):
+    """Made-up documents, one of which holds the made-up benchmark item."""
+    import corpus_pipeline
+    item = " ".join(f"word{i}" for i in range(60))
+    spark.createDataFrame([("b1", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, f"before {item} after"), (2, "a text of its own"), (3, None)], "doc_id long, text string")
+    left = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in left.collect()) == [2, 3]
+    assert "hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
