@@ -59,19 +59,30 @@ def import_totals(ledger: Ledger) -> DataFrame:
 def double_loads(ledger: Ledger) -> DataFrame:
     """Imports whose transactions another import holds at least as often: ``import_id`` and ``held_by``.
 
-    Of imports with the same transactions, the first stays. An import is only
+    Of imports with the same transactions, the first stays. An import with a
+    transaction that no other has is held by none; short hashes find nearly all
+    of these, so few transactions are compared in full. Another import is only
     compared with those that have its rarest transaction.
     """
-    rows = ledger.transactions.withColumn("content", F.struct(*CONTENT_COLUMNS))
+    rows = ledger.transactions.withColumn("print", F.xxhash64(*CONTENT_COLUMNS))
+    imports = materialize(rows.groupBy("import_id").agg(F.count("*").alias("other_size"), F.min("id").alias("other_first"))
+                          .withColumn("number", F.monotonically_increasing_id()), "imports")
+    prints = rows.join(imports.select("import_id", "number"), "import_id").groupBy("print").agg(
+        F.min("number").alias("number"), F.max("number").alias("last"))
+    alone = prints.where("number = last").select("number").distinct()
+    doubtful = materialize(imports.join(alone, "number", "left_anti").select("import_id"), "doubtful-imports")
+    shared_prints = materialize(rows.join(doubtful, "import_id", "left_semi").select("print").distinct(), "shared-prints")
+
+    rows = rows.join(shared_prints, "print", "left_semi").withColumn("content", F.struct(*CONTENT_COLUMNS))
     rows = rows.withColumn("content", F.sha2(F.to_json("content", {"ignoreNullFields": "false"}), 256))
     counts = materialize(rows.groupBy("import_id", "content").agg(F.count("*").alias("n"), F.min("id").alias("first")), "import-contents")
     shared = counts.groupBy("content").agg(F.count("*").alias("imports"))
-    sizes = counts.join(shared, "content").groupBy("import_id").agg(
+    sizes = counts.join(doubtful, "import_id", "left_semi").join(shared, "content").groupBy("import_id").agg(
         F.count("*").alias("distinct"), F.sum("n").alias("size"), F.min("first").alias("first"),
         F.min_by("content", F.struct("imports", "content")).alias("rarest"), F.min("imports").alias("imports"))
     other = counts.select("content", F.col("import_id").alias("held_by"))
     pairs = (sizes.where("imports > 1").join(other, F.col("rarest") == F.col("content")).where("import_id <> held_by")
-             .join(sizes.select(F.col("import_id").alias("held_by"), F.col("size").alias("other_size"), F.col("first").alias("other_first")), "held_by")
+             .join(imports.select(F.col("import_id").alias("held_by"), "other_size", "other_first"), "held_by")
              .where("other_size > size OR other_size = size AND other_first < first").select("import_id", "held_by", "distinct"))
     theirs = counts.select(F.col("import_id").alias("held_by"), "content", F.col("n").alias("held"))
     matched = (pairs.join(counts.select("import_id", "content", "n"), "import_id").join(theirs, ["held_by", "content"]).where("held >= n")
