@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.keys import assign_new_ids, max_id, with_dense_index
-from ..schema import TOTAL_TYPE
+from ..operators.keys import assign_new_ids, distinct_numbers, max_id, with_dense_index
+from ..schema import LEDGER_SCHEMAS, TOTAL_TYPE
 from ..session import fresh_path, materialize, temporary_tables
 from ..sources.stored_ledger import StoredLedger
 from ..sources.tables import Ledger
@@ -57,31 +57,43 @@ def merge_ledger(store: StoredLedger, other: Ledger) -> DataFrame:
          .select("ext_merchant_id", *PAIR, "held_by", F.coalesce("transactions", F.lit(0)).cast("bigint").alias("transactions"))
          .write.parquet(left_out))
 
-        moved = other.transactions.join(places.where("new_id IS NOT NULL").select("batch_id", "new_id"), "batch_id")
-        moved = moved.drop("batch_id").withColumnRenamed("new_id", "batch_id")
-        last = max(ledger.last_id or 0, max_id(ledger.transactions))
-        rows = with_dense_index(moved.withColumnRenamed("id", "their_id"), ["their_id"], "id", start=last + 1).drop("their_id")
-        rows = materialize(_with_free_import_ids(rows, ledger.transactions), "merged-transactions")
-        added = materialize(imports_in(rows), "merged-imports")
-        size = added.agg(F.sum("transactions")).first()[0] or 0
+        size = other.transactions.count()
+        rows, last = _with_new_ids(other.transactions, size, max(ledger.last_id or 0, max_id(ledger.transactions)))
+        rows = _with_free_import_ids(rows, ledger.transactions).join(
+            places.where("new_id IS NOT NULL").select("batch_id", "new_id"), "batch_id").drop("batch_id").withColumnRenamed("new_id", "batch_id")
 
         store.write("merchants", merchants)
         store.write("batches", batches)
         try:
             store.write("transactions", rows, load, size=size)
-            store.commit(added, load, last + size)
+            written = spark.read.schema(LEDGER_SCHEMAS["transactions"]).parquet(store.path("transactions", load))
+            store.commit(imports_in(written), load, last)
         except Exception:
             store.recover()
             raise
     return spark.read.parquet(left_out)
 
 
+def _with_new_ids(rows: DataFrame, size: int, last: int) -> tuple[DataFrame, int]:
+    """``rows`` with ids above ``last`` in the order of their own, and the largest id given out.
+
+    Ids that occur once each all move up by the same number, which needs no sorting. Others are numbered anew.
+    """
+    low, high = rows.agg(F.min("id"), F.max("id")).first()
+    if size and distinct_numbers(rows, "id").first()[0] == size:
+        shift = last + 1 - low
+        if max(shift, high + shift) < 2 ** 63:
+            return rows.withColumn("id", F.col("id") + F.lit(shift).cast("bigint")), high + shift
+    numbered = with_dense_index(rows.withColumnRenamed("id", "their_id"), ["their_id"], "id", start=last + 1)
+    return numbered.drop("their_id"), last + size
+
+
 def _with_free_import_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """``rows`` with new import ids in place of those that ``stored`` transactions use."""
     taken = rows.select("import_id").distinct().join(stored.select("import_id").distinct(), "import_id", "left_semi")
     numbered = with_dense_index(taken, ["import_id"], "number", start=1)
     prefix = new_prefix(stored.select("import_id").union(rows.select("import_id")))
-    renamed = numbered.select("import_id", F.format_string(f"{prefix}.%08d", "number").alias("free_id"))
+    renamed = materialize(numbered.select("import_id", F.format_string(f"{prefix}.%08d", "number").alias("free_id")), "free-import-ids")
     return rows.join(renamed, "import_id", "left").withColumn("import_id", F.coalesce("free_id", "import_id")).drop("free_id")
 
 

@@ -54,6 +54,19 @@ def test_merged_ledger(spark, ours, theirs):
     assert Counter(r.amount for r in store.read().transactions.collect()) == {Decimal(3): 1, Decimal(4): 2, Decimal(5): 2}
 
 
+def test_merged_ids_move_up_together(spark, ours):
+    """Ids used once keep their distances, so nothing is sorted; repeated and missing ones are numbered anew."""
+    rows = [(4, 1, 1, "p"), (90, 1, 2, "p"), (70, 1, 3, "q")]
+    apart = ledger(spark, [(1, "D", "Di")], [(1, 1, "r9")], rows)
+    store = fresh_store(spark, ours)
+    merge.merge_ledger(store, apart)
+    assert {r.id: int(r.amount) for r in store.read().transactions.where("id > 9").collect()} == {10: 1, 76: 3, 96: 2}
+    assert store.read().last_id == 96
+    mixed = ledger(spark, [(1, "D", "Di")], [(1, 1, "r9")], [*rows, (4, 1, 5, "s"), (None, 1, 6, "s")])
+    merge.merge_ledger(store, mixed)
+    assert sorted(r.id for r in store.read().transactions.where("id > 96").collect()) == [97, 98, 99, 100, 101]
+
+
 def test_merge_with_empty_ledgers(spark, ours):
     none = ledger(spark, [], [], [])
     store = fresh_store(spark)

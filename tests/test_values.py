@@ -9,6 +9,7 @@ from cardledger import jobs
 from cardledger.functions.conform import amount, digits, strict_date
 from cardledger.functions.parsing import dialect_columns, split_record
 from cardledger.operators.audits import ledger_integrity
+from cardledger.operators.keys import distinct_numbers
 from cardledger.schema import LEDGER_SCHEMAS
 from cardledger.sources.tables import Ledger
 from tests.brute import Model
@@ -80,3 +81,9 @@ def test_sender_reports(spark, tiny_dir, model):
             rejects[(*key, reason)] += 1
     assert {(r.sender, r.month): [r.files, r.failed_files, r.rows_read, r.rows_loaded] for r in jobs.sender_volume(spark, tiny_dir).collect()} == files
     assert {(r.sender, r.month, r.reason): r.rejects for r in jobs.reject_summary(spark, tiny_dir).collect()} == rejects
+
+
+def test_distinct_numbers(spark):
+    rows = [("a", n) for n in (0, 1, 1, 63, 64, 64, 2 ** 40, -1, -1, None)] + [("b", None)]
+    got = distinct_numbers(spark.createDataFrame(rows, "k string, n bigint"), "n", "k").collect()
+    assert {r.k: r.distinct for r in got} == {"a": 6, "b": 0}
