@@ -29,6 +29,18 @@ def test_ids_and_dates_end_where_the_value_ends(spark):
     assert [tuple(r) for r in got] == [(False, False), (True, True)]
 
 
+def test_quoted_and_plain_records_split_alike(spark):
+    # Made-up records; ~ stands for the delimiter.
+    want = {'"a"~"b"': ["a", "b"], '""~""~""': ["", "", ""], '"a~b"~"c"': ["a~b", "c"], '"a""b"~"c"': ['a"b', "c"], '"a"~"b"~c"~"d"': ["a", "b", 'c"', "d"],
+            '"a"~b~"c"': ["a", "b", "c"], '"~"~"': ["~", '"'], '"': [""], '""': [""], 'a"b~c': ['a"b', "c"], 'a~"b~c"': ["a", "b~c"], "a~~": ["a", "", ""]}
+    rows = [(t.replace("~", d), d, '"', [f.replace("~", d) for f in w]) for t, w in want.items() for d in ",|\t\\.^a1é" if d not in "ab" or "a" not in t]
+    df = spark.createDataFrame(rows, "t string, delimiter string, quote string, want array<string>")
+    df = df.select("*", *dialect_columns(F.col("delimiter"), F.col("quote"))).withColumn("got", split_record(F.col("t"), F.col("quote")))
+    assert [r.t for r in df.collect() if r.got != r.want] == []
+    # Java compiles no pattern for these.
+    assert {r[0] for r in df.where("delimiter IN (',', '|')").select("_split_re").distinct().collect()} == {",", "\\|"}
+
+
 def test_unterminated_quotes(spark):
     want = {'a,"bc,': ["a", "bc,"], '"a""b",': ['a"b', ""], ",": ["", ""], '"a,b"c,d': ["a,bc", "d"], '"': [""], 'x"y,z': ['x"y', "z"]}
     df = spark.createDataFrame([(t, ",", '"') for t in want], "t string, delimiter string, quote string")
