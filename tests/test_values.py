@@ -32,7 +32,7 @@ def test_ids_and_dates_end_where_the_value_ends(spark):
 def test_quoted_and_plain_records_split_alike(spark):
     # Made-up records; ~ stands for the delimiter.
     want = {'"a"~"b"': ["a", "b"], '""~""~""': ["", "", ""], '"a~b"~"c"': ["a~b", "c"], '"a""b"~"c"': ['a"b', "c"], '"a"~"b"~c"~"d"': ["a", "b", 'c"', "d"],
-            '"a"~b~"c"': ["a", "b", "c"], '"~"~"': ["~", '"'], '"': [""], '""': [""], 'a"b~c': ['a"b', "c"], 'a~"b~c"': ["a", "b~c"], "a~~": ["a", "", ""]}
+            '"a"~b~"c"': ["a", "b", "c"], '"~"~"': ["~", ""], '"': [""], '""': [""], 'a"b~c': ['a"b', "c"], 'a~"b~c"': ["a", "b~c"], "a~~": ["a", "", ""]}
     rows = [(t.replace("~", d), d, '"', [f.replace("~", d) for f in w]) for t, w in want.items() for d in ",|\t\\.^a1é" if d not in "ab" or "a" not in t]
     df = spark.createDataFrame(rows, "t string, delimiter string, quote string, want array<string>")
     df = df.select("*", *dialect_columns(F.col("delimiter"), F.col("quote"))).withColumn("got", split_record(F.col("t"), F.col("quote")))
